@@ -157,3 +157,39 @@ FROM f GROUP BY ROLLUP (year, quarter, month_num)
 HAVING count(*) > 0
 ORDER BY year NULLS LAST, quarter NULLS LAST, month_num NULLS LAST
 """
+
+
+def sales_reconciliation(order_header: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month: completed orders' net totals beside the fact's gross revenue and rows.
+
+    Both sides are aggregated to one row per month before the (full outer) join.
+    """
+    done = order_header.filter(F.col("status") == "completed")
+    orders = (done.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month_num"))
+              .agg(F.count(F.lit(1)).alias("completed_orders"), F.sum("total_amount").alias("orders_net")))
+    fact = (facts.groupBy("year", F.month("sale_date").alias("month_num"))
+            .agg(F.count(F.lit(1)).alias("fact_rows"), revenue_sum().alias("fact_revenue")))
+    out = (orders.join(fact, ["year", "month_num"], "full")
+           .fillna(0, ["completed_orders", "orders_net", "fact_rows", "fact_revenue"])
+           .withColumn("gap", F.col("fact_revenue") - F.col("orders_net")))
+    return conform(out.orderBy("year", "month_num"),
+                   "year INT, month_num INT, completed_orders BIGINT, orders_net DECIMAL(18,2), "
+                   "fact_rows BIGINT, fact_revenue DECIMAL(18,2), gap DECIMAL(18,2)")
+
+
+SALES_RECONCILIATION_SQL = f"""
+WITH o AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month_num,
+         count(*) AS completed_orders, CAST(sum(total_amount) AS DECIMAL(18,2)) AS orders_net
+  FROM order_header WHERE status = 'completed' GROUP BY 1, 2),
+f AS (
+  SELECT year, CAST(month(sale_date) AS INTEGER) AS month_num, count(*) AS fact_rows,
+         CAST(sum(total_revenue) AS DECIMAL(18,2)) AS fact_revenue
+  FROM ({FACTS_SQL}) GROUP BY 1, 2)
+SELECT coalesce(o.year, f.year) AS year, coalesce(o.month_num, f.month_num) AS month_num,
+       coalesce(completed_orders, 0) AS completed_orders, coalesce(orders_net, 0) AS orders_net,
+       coalesce(fact_rows, 0) AS fact_rows, coalesce(fact_revenue, 0) AS fact_revenue,
+       CAST(coalesce(fact_revenue, 0) - coalesce(orders_net, 0) AS DECIMAL(18,2)) AS gap
+FROM o FULL JOIN f ON o.year = f.year AND o.month_num = f.month_num
+ORDER BY 1, 2
+"""

@@ -29,6 +29,12 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same tables with some replaced by other DataFrames (e.g. new snapshots)."""
+        other = Tables(self.spark, self.root, self.fmt, self.options)
+        other._open = {**self._open, **tables}
+        return other
+
     def read(self, name: str) -> DataFrame:
         if name not in self._open:
             self._open[name] = read_table(self.spark, self.path(name), name, self.fmt, self.options)
