@@ -41,12 +41,12 @@ def norm(v):
         return v
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, dict):
         return json.dumps({k: norm(x) for k, x in v.items()}, sort_keys=True)
     if isinstance(v, (list, tuple)):
         return json.dumps([norm(x) for x in v])
-    if hasattr(v, "asDict"):
-        return norm(v.asDict(recursive=True))
     return v
 
 

@@ -3,6 +3,7 @@ row numbering, and the shared work folder."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,10 +23,19 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session (``local`` master) without the setting gets a
+    fresh folder of its own; on a cluster the setting is required, since a
+    machine-local folder is not visible to the other executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; pass an output folder explicitly")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -47,6 +57,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "no",
     number of rows in the partitions before it.  Rows come out in ``order``.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id())

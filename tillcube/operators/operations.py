@@ -257,3 +257,110 @@ def home_overview(order_header: DataFrame, ingredient: DataFrame, stock_supplier
     return conform(out, "as_of DATE, total_orders BIGINT, total_revenue DECIMAL(18,2), "
                         "total_ingredients BIGINT, low_stock BIGINT, suppliers BIGINT")
 
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+# Queries that take a day use the calendar day of the newest order.
+
+_LATEST_DAY = "(SELECT CAST(max(order_date) AS DATE) FROM order_header)"
+
+DAILY_KPIS_SQL = f"""
+SELECT count(*) AS total_orders, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS total_revenue
+FROM order_header WHERE status = 'completed' AND CAST(order_date AS DATE) = {_LATEST_DAY}
+"""
+
+RECENT_ORDERS_SQL = """
+SELECT o.order_id, p.name AS customer, o.total_amount, o.status, o.order_date
+FROM order_header o JOIN patron p ON p.customer_id = o.customer_id
+ORDER BY o.order_date DESC, o.order_id DESC LIMIT 8
+"""
+
+ORDER_LIST_SQL = """
+WITH top AS (
+  SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.status, p.name AS customer_name
+  FROM order_header o JOIN patron p ON p.customer_id = o.customer_id
+  ORDER BY o.order_date DESC, o.order_id DESC LIMIT 20),
+n AS (SELECT order_id, count(DISTINCT order_item_id) AS item_count FROM order_item GROUP BY 1)
+SELECT top.*, coalesce(n.item_count, 0) AS item_count
+FROM top LEFT JOIN n ON n.order_id = top.order_id
+ORDER BY order_date DESC, order_id DESC
+"""
+
+ORDER_HEADERS_SQL = """
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.status, p.name AS customer_name,
+       m.method AS payment_method
+FROM order_header o JOIN patron p ON p.customer_id = o.customer_id
+LEFT JOIN (SELECT order_id, min(method) AS method FROM payment GROUP BY 1) m ON m.order_id = o.order_id
+"""
+
+ORDER_LINES_SQL = """
+SELECT l.order_item_id, l.order_id, m.name, l.quantity, l.unit_price,
+       CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS subtotal
+FROM (SELECT DISTINCT * FROM order_item) l JOIN menu_item m ON m.item_id = l.item_id
+"""
+
+LOYALTY_LEADERBOARD_SQL = """
+SELECT customer_id, name, loyalty_points, total_spent FROM patron
+ORDER BY loyalty_points DESC, customer_id LIMIT 5
+"""
+
+CUSTOMER_TIERS_SQL = """
+SELECT row_number() OVER (ORDER BY loyalty_points DESC, customer_id) AS no, *,
+       CASE WHEN loyalty_points >= 500 THEN 'VIP' WHEN loyalty_points >= 100 THEN 'Regular' ELSE 'New' END AS tier
+FROM patron ORDER BY no
+"""
+
+CUSTOMER_SUMMARY_SQL = """
+SELECT count(*) AS total_customers, coalesce(sum(loyalty_points), 0) AS outstanding_points,
+       CASE WHEN count(*) = 0 THEN 'N/A'
+            ELSE (SELECT name FROM patron ORDER BY loyalty_points DESC, customer_id LIMIT 1) END AS top_customer
+FROM patron
+"""
+
+CUSTOMER_SEARCH_SQL = """
+SELECT customer_id, name, loyalty_points, CAST(floor(loyalty_points / 100) * 10 AS BIGINT) AS redeemable
+FROM patron ORDER BY name NULLS LAST, customer_id
+"""
+
+MENU_SEARCH_SQL = """
+SELECT row_number() OVER (ORDER BY c.name, m.name, m.item_id) AS no, m.item_id, m.name, m.category_id,
+       m.price, m.is_available, c.name AS category_name
+FROM menu_item m JOIN category c ON c.category_id = m.category_id ORDER BY no
+"""
+
+AVAILABLE_MENU_SQL = """
+SELECT c.name AS category_name,
+       list({'item_id': m.item_id, 'name': m.name, 'price': m.price} ORDER BY m.name, m.item_id) AS items
+FROM menu_item m JOIN category c ON c.category_id = m.category_id
+WHERE m.is_available GROUP BY 1 ORDER BY 1
+"""
+
+CATEGORY_LIST_SQL = "SELECT category_id AS id, name FROM category ORDER BY name, id"
+
+SUPPLIER_LIST_SQL = "SELECT supplier_id AS id, name FROM stock_supplier ORDER BY name, id"
+
+# fill_pct rounds 100 * stock / (3 * reorder) half up, in whole cents: (2a + b) // 2b.
+STOCK_LEVELS_SQL = """
+SELECT row_number() OVER (ORDER BY stock_qty, ingredient_id) AS no, ingredient_id, name, unit, stock_qty,
+       reorder_level, stock_qty <= reorder_level AS is_low,
+       CAST(CASE WHEN reorder_level <= 0 THEN 100
+                 ELSE least(100, (200 * CAST(stock_qty * 100 AS BIGINT) + 3 * CAST(reorder_level * 100 AS BIGINT))
+                                 // (6 * CAST(reorder_level * 100 AS BIGINT))) END AS INTEGER) AS fill_pct
+FROM ingredient ORDER BY no
+"""
+
+LOW_STOCK_ALERTS_SQL = """
+SELECT ingredient_id, name, stock_qty, reorder_level, unit FROM ingredient
+WHERE stock_qty <= reorder_level ORDER BY stock_qty, ingredient_id LIMIT 5
+"""
+
+INVENTORY_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM ingredient) AS total_ingredients,
+       (SELECT count(*) FROM ingredient WHERE stock_qty <= reorder_level) AS low_stock,
+       (SELECT count(*) FROM stock_supplier) AS suppliers
+"""
+
+HOME_OVERVIEW_SQL = f"""
+SELECT {_LATEST_DAY} AS as_of, k.total_orders, k.total_revenue, i.total_ingredients, i.low_stock, i.suppliers
+FROM ({DAILY_KPIS_SQL}) k, ({INVENTORY_SUMMARY_SQL}) i
+"""
