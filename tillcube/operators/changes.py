@@ -180,3 +180,84 @@ def apply_changes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame,
     stock = edit_ingredients(changes, ingredient)
     stock = stock.unionByName(add_ingredients(changes, ingredient).drop("change_id"))
     return {"patron": people, "menu_item": menu, "ingredient": stock}
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+_STRIP = "' ' || chr(9) || chr(10) || chr(13) || chr(11)"
+_CHANGES = "SELECT DISTINCT ON (change_id) * FROM master_change"
+
+
+def _latest_edit_sql(entity: str) -> str:
+    return f"""
+SELECT * FROM ({_CHANGES}) WHERE entity = '{entity}' AND op = 'edit'
+QUALIFY row_number() OVER (PARTITION BY target_id ORDER BY seq DESC, change_id DESC) = 1
+"""
+
+
+EDIT_CUSTOMERS_SQL = f"""
+SELECT p.customer_id,
+       CASE WHEN e.target_id IS NOT NULL THEN trim(e.name, {_STRIP}) ELSE p.name END AS name,
+       CASE WHEN e.target_id IS NOT NULL THEN trim(e.contact, {_STRIP}) ELSE p.contact END AS contact,
+       p.loyalty_points, p.total_spent
+FROM patron p LEFT JOIN ({_latest_edit_sql('patron')}) e ON e.target_id = p.customer_id
+"""
+
+RESET_POINTS_SQL = f"""
+SELECT customer_id, name, contact,
+       CASE WHEN customer_id IN (SELECT target_id FROM ({_CHANGES}) WHERE entity = 'patron' AND op = 'reset')
+            THEN 0 ELSE loyalty_points END AS loyalty_points, total_spent
+FROM patron
+"""
+
+EDIT_MENU_ITEMS_SQL = f"""
+SELECT m.item_id,
+       CASE WHEN e.target_id IS NOT NULL THEN trim(e.name, {_STRIP}) ELSE m.name END AS name,
+       CASE WHEN e.target_id IS NOT NULL THEN e.category_id ELSE m.category_id END AS category_id,
+       CASE WHEN e.target_id IS NOT NULL THEN e.price ELSE m.price END AS price, m.is_available
+FROM menu_item m LEFT JOIN ({_latest_edit_sql('menu_item')}) e ON e.target_id = m.item_id
+"""
+
+TOGGLE_AVAILABILITY_SQL = f"""
+WITH t AS (SELECT target_id, count(*) AS n FROM ({_CHANGES}) WHERE entity = 'menu_item' AND op = 'toggle'
+           GROUP BY 1)
+SELECT m.item_id, m.name, m.category_id, m.price,
+       CASE WHEN coalesce(t.n, 0) % 2 = 1 THEN NOT m.is_available ELSE m.is_available END AS is_available
+FROM menu_item m LEFT JOIN t ON t.target_id = m.item_id
+"""
+
+DELETE_MENU_ITEMS_SQL = f"""
+SELECT DISTINCT target_id AS item_id,
+       CASE WHEN target_id NOT IN (SELECT item_id FROM menu_item) THEN 'unknown_item'
+            WHEN target_id IN (SELECT item_id FROM order_item) THEN 'refused_has_sales'
+            ELSE 'deleted' END AS outcome
+FROM ({_CHANGES}) WHERE entity = 'menu_item' AND op = 'delete'
+"""
+
+EDIT_INGREDIENTS_SQL = f"""
+SELECT i.ingredient_id,
+       CASE WHEN e.target_id IS NOT NULL THEN trim(e.name, {_STRIP}) ELSE i.name END AS name,
+       CASE WHEN e.target_id IS NOT NULL THEN trim(e.unit, {_STRIP}) ELSE i.unit END AS unit,
+       i.stock_qty,
+       CASE WHEN e.target_id IS NOT NULL THEN e.reorder_level ELSE i.reorder_level END AS reorder_level
+FROM ingredient i LEFT JOIN ({_latest_edit_sql('ingredient')}) e ON e.target_id = i.ingredient_id
+"""
+
+MASTER_DATA_SYNC_SQL = f"""
+WITH c AS ({_CHANGES}),
+keys AS (SELECT 'patron' AS entity, customer_id AS target_id FROM patron
+         UNION ALL SELECT 'menu_item', item_id FROM menu_item
+         UNION ALL SELECT 'ingredient', ingredient_id FROM ingredient),
+win AS (SELECT entity, target_id, max((seq, change_id)) AS w FROM c WHERE op = 'edit' GROUP BY 1, 2)
+SELECT c.change_id, c.entity, c.op, c.target_id,
+       CASE WHEN c.op IN ('edit', 'reset', 'toggle', 'delete')
+                 AND NOT EXISTS (SELECT 1 FROM keys k WHERE k.entity = c.entity AND k.target_id = c.target_id)
+            THEN 'unknown_target'
+            WHEN c.op = 'edit' AND (c.seq, c.change_id) <> (SELECT w FROM win
+                                     WHERE win.entity = c.entity AND win.target_id = c.target_id)
+            THEN 'superseded'
+            WHEN c.entity = 'menu_item' AND c.op = 'delete'
+                 AND c.target_id IN (SELECT item_id FROM order_item) THEN 'refused_has_sales'
+            ELSE 'applied' END AS outcome
+FROM c
+"""

@@ -68,3 +68,42 @@ def stock_with_flag(ingredient: DataFrame) -> DataFrame:
     out = ingredient.withColumn("is_low", F.col("stock_qty") <= F.col("reorder_level"))
     return conform(out, "ingredient_id BIGINT, name STRING, unit STRING, stock_qty DECIMAL(18,2), "
                         "reorder_level DECIMAL(12,2), is_low BOOLEAN")
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+CHECKED_RESTOCKS_SQL = """
+WITH r AS (SELECT DISTINCT ON (restock_id) * FROM restock_request)
+SELECT r.*, CASE WHEN r.qty_added <= 0 THEN 'bad_quantity'
+                 WHEN r.ingredient_id NOT IN (SELECT ingredient_id FROM ingredient) THEN 'unknown_ingredient'
+                 WHEN r.supplier_id IS NULL OR r.supplier_id NOT IN (SELECT supplier_id FROM stock_supplier)
+                 THEN 'unknown_supplier' END AS reason
+FROM r
+"""
+
+RESTOCK_POSTING_SQL = f"""
+SELECT restock_id, ingredient_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome, reason
+FROM ({CHECKED_RESTOCKS_SQL})
+"""
+
+RESTOCK_HISTORY_SQL = f"""
+SELECT c.restock_id, c.ingredient_id, c.supplier_id, c.qty_added, c.ts AS restock_date,
+       i.name AS ingredient_name, s.name AS supplier_name, i.unit
+FROM ({CHECKED_RESTOCKS_SQL}) c JOIN ingredient i ON i.ingredient_id = c.ingredient_id
+JOIN stock_supplier s ON s.supplier_id = c.supplier_id
+WHERE c.reason IS NULL ORDER BY c.ts DESC, c.restock_id DESC LIMIT 10
+"""
+
+RESTOCKED_INGREDIENTS_SQL = f"""
+SELECT i.ingredient_id, i.name, i.unit,
+       CAST(i.stock_qty + coalesce((SELECT sum(qty_added) FROM ({CHECKED_RESTOCKS_SQL}) c
+                                    WHERE c.reason IS NULL AND c.ingredient_id = i.ingredient_id), 0)
+            AS DECIMAL(18,2)) AS stock_qty,
+       i.reorder_level
+FROM ingredient i
+"""
+
+STREAM_STOCK_SQL = f"""
+SELECT ingredient_id, name, unit, stock_qty, reorder_level, stock_qty <= reorder_level AS is_low
+FROM ({RESTOCKED_INGREDIENTS_SQL})
+"""

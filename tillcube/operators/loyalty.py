@@ -259,3 +259,21 @@ def reversed_balances(patron: DataFrame, cancelled: DataFrame) -> DataFrame:
            .withColumn("loyalty_points", F.greatest(F.lit(0), F.col("loyalty_points") - F.coalesce("_p", F.lit(0))))
            .withColumn("total_spent", F.greatest(F.lit(0), F.col("total_spent") - F.coalesce("_s", F.lit(0)))))
     return conform(out, schemas.PATRON)
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+ACCRUE_POINTS_SQL = """
+WITH a AS (SELECT customer_id, sum(CAST(floor(total_amount / 10) AS BIGINT)) AS pts, sum(total_amount) AS spent
+           FROM order_header WHERE status = 'completed' GROUP BY 1)
+SELECT p.customer_id, p.loyalty_points + coalesce(a.pts, 0) AS loyalty_points,
+       CAST(p.total_spent + coalesce(a.spent, 0) AS DECIMAL(18,2)) AS total_spent
+FROM patron p LEFT JOIN a ON a.customer_id = p.customer_id
+"""
+
+ORDER_CANCELLATION_SQL = """
+SELECT o.order_id, o.customer_id, o.status AS old_status,
+       CAST(CASE WHEN o.status = 'completed' THEN floor(o.total_amount / 10) ELSE 0 END AS BIGINT) AS points_reversed,
+       CAST(CASE WHEN o.status = 'completed' THEN o.total_amount ELSE 0 END AS DECIMAL(18,2)) AS spend_reversed
+FROM order_header o WHERE o.order_id IN (SELECT order_id FROM cancel_request)
+"""

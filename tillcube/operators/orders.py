@@ -180,3 +180,73 @@ def quote_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFra
            .withColumn("points_to_earn", points_earned(F.col("total"), rules.peso_per_point)))
     return conform(out, "order_id BIGINT, subtotal DECIMAL(18,2), discount DECIMAL(18,2), "
                         "total DECIMAL(18,2), points_to_earn BIGINT")
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+_DISTINCT_REQUESTS = "SELECT DISTINCT ON (order_id) * FROM order_request"
+
+CHECKED_REQUESTS_SQL = f"""
+WITH r AS ({_DISTINCT_REQUESTS}),
+c AS (SELECT *, len(list_filter(lines, lambda x: coalesce(x.quantity, 0) > 20)) > 0 AS over,
+             list_filter(lines, lambda x: coalesce(x.quantity, 0) > 0) AS kept FROM r)
+SELECT *, CASE WHEN over THEN 'qty_over_limit' WHEN len(kept) = 0 THEN 'empty_order' END AS reason,
+       CASE WHEN over OR len(kept) = 0 THEN 'rejected' ELSE 'valid' END AS outcome,
+       CASE WHEN NOT over AND len(kept) > 0 THEN kept END AS lines_kept
+FROM c
+"""
+
+VALIDATE_ORDERS_SQL = f"SELECT order_id, outcome, reason, lines_kept FROM ({CHECKED_REQUESTS_SQL})"
+
+PRICED_REQUESTS_SQL = f"""
+WITH v AS (SELECT * FROM ({CHECKED_REQUESTS_SQL}) WHERE outcome = 'valid'),
+l AS (SELECT v.order_id, u.x.item_id AS item_id, u.x.quantity AS quantity
+      FROM v, LATERAL (SELECT unnest(v.lines_kept) AS x) u),
+p AS (SELECT l.order_id, bool_and(m.item_id IS NOT NULL) AS ok,
+             CAST(sum(l.quantity * m.price) AS DECIMAL(18,2)) AS subtotal
+      FROM l LEFT JOIN menu_item m ON m.item_id = l.item_id AND m.is_available
+      GROUP BY 1)
+SELECT v.*, CASE WHEN p.ok THEN 'priced' ELSE 'rejected' END AS priced_outcome,
+       CASE WHEN NOT p.ok THEN 'item_unavailable' END AS priced_reason,
+       CASE WHEN p.ok THEN p.subtotal END AS subtotal
+FROM v JOIN p ON p.order_id = v.order_id
+"""
+
+PRICE_ORDERS_SQL = f"""
+SELECT order_id, priced_outcome AS outcome, priced_reason AS reason, subtotal FROM ({PRICED_REQUESTS_SQL})
+"""
+
+REDEEM_POINTS_SQL = f"""
+WITH d AS (
+  SELECT r.order_id, r.customer_id, r.subtotal,
+         CAST(CASE WHEN r.redeem AND p.loyalty_points >= 100
+                   THEN least(floor(p.loyalty_points / 100) * 10, r.subtotal) ELSE 0 END AS DECIMAL(18,2)) AS discount
+  FROM ({PRICED_REQUESTS_SQL}) r JOIN patron p ON p.customer_id = r.customer_id
+  WHERE r.priced_outcome = 'priced')
+SELECT order_id, customer_id, subtotal, discount, CAST(floor(discount / 10) * 100 AS BIGINT) AS points_used,
+       CAST(subtotal - discount AS DECIMAL(18,2)) AS total
+FROM d
+"""
+
+QUOTE_ORDERS_SQL = f"""
+WITH r AS ({_DISTINCT_REQUESTS}),
+l AS (SELECT r.order_id, least(coalesce(u.x.quantity, 0), 20) AS q, m.price
+      FROM r, LATERAL (SELECT unnest(r.lines) AS x) u
+      LEFT JOIN menu_item m ON m.item_id = u.x.item_id AND m.is_available),
+s AS (SELECT r.order_id, r.redeem, coalesce(p.loyalty_points, 0) AS points,
+             CAST(coalesce((SELECT sum(q * price) FROM l WHERE l.order_id = r.order_id AND q > 0
+                            AND price IS NOT NULL), 0) AS DECIMAL(18,2)) AS subtotal
+      FROM r LEFT JOIN patron p ON p.customer_id = r.customer_id),
+d AS (SELECT *, CAST(CASE WHEN redeem AND points >= 100 THEN least(floor(points / 100) * 10, subtotal)
+                          ELSE 0 END AS DECIMAL(18,2)) AS discount FROM s)
+SELECT order_id, subtotal, discount, CAST(subtotal - discount AS DECIMAL(18,2)) AS total,
+       CAST(floor((subtotal - discount) / 10) AS BIGINT) AS points_to_earn
+FROM d
+"""
+
+REQUEST_OUTCOMES_SQL = f"""
+SELECT order_id, outcome, reason, CAST(NULL AS DECIMAL(18,2)) AS subtotal
+FROM ({CHECKED_REQUESTS_SQL}) WHERE outcome = 'rejected'
+UNION ALL
+{PRICE_ORDERS_SQL}
+"""

@@ -56,3 +56,22 @@ def quarantine_rows(checked: DataFrame, name: str) -> DataFrame:
     bad = checked.filter(F.col("_reason").isNotNull())
     return bad.select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
                       F.to_json(F.struct(*[c for c in checked.columns if c != "_reason"])).alias("row"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+def _ingest_table_sql(name: str) -> str:
+    checks = REFERENCES[name]
+    broken = " OR ".join(
+        f"(d.{col} IS NOT NULL AND d.{col} NOT IN (SELECT {key} FROM {ref}))"
+        for col, ref, key, _ in checks) or "false"
+    return f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read,
+       count(*) FILTER (WHERE NOT ({broken})) AS rows_kept,
+       (SELECT count(*) FROM {name}) - count(*) AS rows_repeated,
+       count(*) FILTER (WHERE {broken}) AS rows_quarantined
+FROM (SELECT DISTINCT * FROM {name}) d
+"""
+
+
+OPERATIONAL_INGEST_SQL = "\nUNION ALL\n".join(_ingest_table_sql(n) for n in REFERENCES)

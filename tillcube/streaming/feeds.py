@@ -33,9 +33,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """Everything the sink wrote so far (empty with the schema when nothing was)."""
     try:
-        return spark.read.schema(ddl).parquet(folder)
+        written = spark.read.schema(ddl).parquet(folder)
     except Exception:
         return spark.createDataFrame([], ddl)
+    return written.select(*schemas.column_names(ddl))
 
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,

@@ -123,3 +123,14 @@ def stream_order_outcomes(spark: SparkSession, feed: str, out_dir: str | None =
 
     run(requests, on_batch, f"{out}/_checkpoint", available_now).awaitTermination()
     return read_batches(spark, f"{out}/outcomes", OUTCOMES)
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+STREAM_DAILY_KPIS_SQL = """
+SELECT CAST(order_date AS DATE) AS day, count(*) AS completed_orders,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS net_revenue
+FROM order_header
+WHERE status = 'completed' AND order_id NOT IN (SELECT order_id FROM cancel_request)
+GROUP BY 1 ORDER BY 1
+"""
