@@ -18,10 +18,10 @@ from tillcube.operators.warehouse import FACTS_SQL, method_name
 
 def sales_kpis(facts: DataFrame, order_header: DataFrame) -> DataFrame:
     """Fact revenue and units beside the live count of completed orders (0 when empty)."""
+    orders = order_header.agg(F.count_if(F.col("status") == "completed")).scalar()
     fact = facts.agg(F.coalesce(revenue_sum(), F.lit(0)).alias("total_revenue"),
                      F.coalesce(units_sum(), F.lit(0)).alias("items_sold"))
-    orders = order_header.agg(F.count_if(F.col("status") == "completed").alias("total_orders"))
-    return conform(fact.crossJoin(orders),
+    return conform(fact.withColumn("total_orders", orders),
                    "total_revenue DECIMAL(18,2), total_orders BIGINT, items_sold BIGINT")
 
 

@@ -244,8 +244,8 @@ def inventory_summary(ingredient: DataFrame, stock_supplier: DataFrame) -> DataF
     """Ingredient, low-stock and supplier counts."""
     ing = ingredient.agg(F.count(F.lit(1)).alias("total_ingredients"),
                          F.count_if(low_flag()).alias("low_stock"))
-    sup = stock_supplier.agg(F.count(F.lit(1)).alias("suppliers"))
-    return conform(ing.crossJoin(sup), "total_ingredients BIGINT, low_stock BIGINT, suppliers BIGINT")
+    suppliers = stock_supplier.agg(F.count(F.lit(1))).scalar()
+    return conform(ing.withColumn("suppliers", suppliers), "total_ingredients BIGINT, low_stock BIGINT, suppliers BIGINT")
 
 
 def home_overview(order_header: DataFrame, ingredient: DataFrame, stock_supplier: DataFrame,
@@ -253,7 +253,11 @@ def home_overview(order_header: DataFrame, ingredient: DataFrame, stock_supplier
     """The home page's headline row for one day."""
     kpis = daily_kpis(order_header, as_of)
     inv = inventory_summary(ingredient, stock_supplier)
-    out = kpis.crossJoin(inv).withColumn("as_of", F.to_date(F.lit(str(as_of))))
+    out = inv.select(
+        F.to_date(F.lit(str(as_of))).alias("as_of"),
+        kpis.select("total_orders").scalar().alias("total_orders"),
+        kpis.select("total_revenue").scalar().alias("total_revenue"),
+        "total_ingredients", "low_stock", "suppliers")
     return conform(out, "as_of DATE, total_orders BIGINT, total_revenue DECIMAL(18,2), "
                         "total_ingredients BIGINT, low_stock BIGINT, suppliers BIGINT")
 

@@ -3,9 +3,9 @@
 A failed request becomes a row with a reason; one failure never stops a batch.
 Requests carry their lines as an array, so validation and pricing are array
 expressions on each row.  Prices come from the menu, a master table of fixed
-size: when it is small enough (checked) it is folded into one price map that
-every task receives once, and requests are priced without any shuffle; a
-larger menu is joined line by line instead.
+size: when it is small enough (checked) it is folded into one price map, a
+scalar subquery every task receives once, and requests are priced without any
+shuffle; a larger menu is joined line by line instead.
 """
 
 from __future__ import annotations
@@ -60,12 +60,9 @@ def new_ids(rows: DataFrame, source_id: str, existing: DataFrame, existing_id: s
     key = max(existing key) + (row's ``source_id`` - min ``source_id``) + 1, so
     keys are distinct, stable on a rerun and need no global numbering pass.
     """
-    top = existing.agg(F.coalesce(F.max(existing_id), F.lit(0)).alias("_top"))
-    low = rows.agg(F.min(source_id).alias("_low"))
-    bounds = top.crossJoin(low)  # one row
-    return (rows.crossJoin(bounds)
-            .withColumn(name, (F.col("_top") + F.col(source_id) - F.col("_low") + 1).cast("bigint"))
-            .drop("_top", "_low"))
+    top = existing.agg(F.coalesce(F.max(existing_id), F.lit(0))).scalar()
+    low = rows.agg(F.min(source_id)).scalar()
+    return rows.withColumn(name, (top + F.col(source_id) - low + 1).cast("bigint"))
 
 
 WALKIN_COLUMNS = ("order_id BIGINT, customer_id BIGINT, name STRING, contact STRING, "
@@ -86,10 +83,11 @@ def register_walkins(checked: DataFrame, patron: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- pricing
 
-def _price_map(menu_item: DataFrame) -> DataFrame:
-    """One row holding ``prices``: map of available item id to current price."""
+def _price_map(menu_item: DataFrame) -> Column:
+    """Map of available item id to current price, as a scalar subquery: computed
+    once per query and handed to every task."""
     avail = menu_item.filter(F.col("is_available"))
-    return avail.agg(F.map_from_entries(F.collect_list(F.struct("item_id", "price"))).alias("prices"))
+    return avail.agg(F.map_from_entries(F.collect_list(F.struct("item_id", "price")))).scalar()
 
 
 def _fits_price_map(menu_item: DataFrame) -> bool:
@@ -110,20 +108,24 @@ def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_k
 
     zero = F.lit(0).cast("decimal(18,2)")
     if _fits_price_map(menu_item):
-        priced = requests.crossJoin(F.broadcast(_price_map(menu_item)))
+        prices = _price_map(menu_item)
+        priced = requests.withColumn("_prices", prices)
 
         def price(x):
-            return F.element_at(F.col("prices"), x["item_id"])
+            return F.element_at(F.col("_prices"), x["item_id"])
+
+        def known(x):
+            return F.coalesce(F.map_contains_key(F.col("_prices"), x["item_id"]), F.lit(False))
 
         def usable(x):
-            return (qty(x) > 0) & F.map_contains_key(F.col("prices"), x["item_id"])
+            return (qty(x) > 0) & known(x)
 
         subtotal = F.aggregate(
             F.filter(lines, usable), zero,
             lambda acc, x: (acc + qty(x) * price(x)).cast("decimal(18,2)"))
-        ok = F.forall(lines, lambda x: F.map_contains_key(F.col("prices"), x["item_id"]))
+        ok = F.forall(lines, known)
         return (priced.withColumn("subtotal", subtotal)
-                .withColumn("all_available", F.coalesce(ok, F.lit(True))).drop("prices"))
+                .withColumn("all_available", F.coalesce(ok, F.lit(True))).drop("_prices"))
     # Large menu: one row per line, joined to the menu and summed back per order.
     avail = menu_item.filter(F.col("is_available")).select("item_id", "price")
     exploded = requests.select("order_id", F.posexplode_outer(lines).alias("pos", "x"))

@@ -185,9 +185,9 @@ def build_facts(tables, cost_ratio: str = RULES.cost_ratio) -> DataFrame:
 
 def sync_status(order_header: DataFrame, facts: DataFrame) -> DataFrame:
     """Completed orders in the operational data beside rows and newest sale date in the fact."""
-    orders = order_header.agg(F.count_if(F.col("status") == "completed").alias("completed_orders"))
+    orders = order_header.agg(F.count_if(F.col("status") == "completed")).scalar()
     fact = facts.agg(F.count(F.lit(1)).alias("fact_rows"), F.max("sale_date").alias("last_sale_date"))
-    return conform(orders.crossJoin(fact),
+    return conform(fact.withColumn("completed_orders", orders),
                    "completed_orders BIGINT, fact_rows BIGINT, last_sale_date DATE")
 
 

@@ -79,7 +79,7 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
                                     F.lit("success").alias("status"))
         if rows is None:
             return conform(one.withColumn("rows_processed", F.lit(None)), LOG_COLUMNS)
-        return conform(one.crossJoin(rows.agg(F.count(F.lit(1)).alias("rows_processed"))), LOG_COLUMNS)
+        return conform(one.withColumn("rows_processed", rows.agg(F.count(F.lit(1))).scalar()), LOG_COLUMNS)
 
     days = t.order_header.select(F.to_date("order_date")).distinct()
     log = [step(1, "Categories", None), step(2, "Menu Items", t.menu_item),

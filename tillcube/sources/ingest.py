@@ -41,10 +41,9 @@ def checked_rows(tables, name: str) -> DataFrame:
 
 
 def table_counts(raw: DataFrame, checked: DataFrame, name: str) -> DataFrame:
-    read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
     kept = checked.agg(F.count(F.lit(1)).alias("_distinct"),
                        F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"))
-    out = (read.crossJoin(kept)
+    out = (kept.withColumn("rows_read", raw.agg(F.count(F.lit(1))).scalar())
            .withColumn("table_name", F.lit(name))
            .withColumn("rows_repeated", F.col("rows_read") - F.col("_distinct"))
            .withColumn("rows_kept", F.col("_distinct") - F.col("rows_quarantined")))
