@@ -33,13 +33,15 @@ def _qty(x: Column) -> Column:
     return F.coalesce(x["quantity"], F.lit(0))
 
 
-def checked_requests(order_request: DataFrame, max_qty: int = RULES.max_qty) -> DataFrame:
+def checked_requests(order_request: DataFrame, max_qty: int = RULES.max_qty,
+                     distinct: bool = True) -> DataFrame:
     """Distinct requests with ``outcome``, ``reason`` and ``lines_kept``.
 
     Any line above ``max_qty`` rejects the order; otherwise lines of zero or
     less (NULL counts as 0) are dropped and an order left with none is empty.
+    ``distinct=False`` skips removing retries (the caller already did).
     """
-    reqs = unique_requests(order_request)
+    reqs = unique_requests(order_request) if distinct else order_request
     over = F.exists("lines", lambda x: _qty(x) > max_qty)
     kept = F.filter("lines", lambda x: _qty(x) > 0)
     reason = F.when(over, F.lit("qty_over_limit")).when(F.size(kept) == 0, F.lit("empty_order"))

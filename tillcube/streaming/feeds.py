@@ -1,7 +1,7 @@
 """Streaming sources and exactly-once sinks shared by the live jobs.
 
 A feed is a folder of parquet files named ``<table>*.parquet``; new files are
-new rows.  Sinks run in ``foreachBatch`` and write each micro-batch's output to
+new rows.  Sinks and checkpoints belong outside the feed folder.  Sinks run in ``foreachBatch`` and write each micro-batch's output to
 ``<folder>/batch=<id>`` with overwrite, so a batch replayed after a failure
 rewrites the same files instead of adding them twice.
 """

@@ -101,7 +101,7 @@ OUTCOMES = "order_id BIGINT, outcome STRING, reason STRING, subtotal DECIMAL(18,
 
 def request_outcomes(batch: DataFrame, menu_item: DataFrame) -> DataFrame:
     """Validation, then pricing, of a set of distinct requests."""
-    checked = O.checked_requests(batch)
+    checked = O.checked_requests(batch, distinct=False)
     early = conform(checked.filter(F.col("outcome") == "rejected")
                     .withColumn("subtotal", F.lit(None)), OUTCOMES)
     priced = conform(O.priced_requests(checked, menu_item), OUTCOMES)
