@@ -56,11 +56,18 @@ POSTED_TABLES = ("order_header", "order_item", "payment", "patron", "walkins", "
 
 
 def post_requests(spark: SparkSession, t: Tables, folder: str) -> posting.Posting:
-    """Post ``t``'s order requests; write the new tables under ``folder`` and commit."""
+    """Post ``t``'s order requests; write the new rows and balances under ``folder``
+    and commit.
+
+    Orders, lines and payments are history: only the batch's new rows are
+    written (the stored tables plus these are the new state), so a posting costs
+    the size of the batch, not of the history.  Customer balances change in
+    place and are written whole.
+    """
     p = posting.post_orders(t.order_request, t.menu_item, t.patron, stage=stager(spark, folder))
-    write_table(p.orders.unionByName(t.order_header), f"{folder}/order_header")
-    write_table(p.lines.unionByName(t.order_item), f"{folder}/order_item")
-    write_table(p.payments.unionByName(t.payment), f"{folder}/payment")
+    write_table(p.orders, f"{folder}/order_header")
+    write_table(p.lines, f"{folder}/order_item")
+    write_table(p.payments, f"{folder}/payment")
     write_table(p.patron, f"{folder}/patron")
     write_table(p.walkins, f"{folder}/walkins")
     write_table(p.rejects, f"{folder}/order_rejects")

@@ -171,9 +171,9 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     master = {n: read_table(spark, f"{folder}/master/{n}", n) for n in ("patron", "menu_item", "ingredient")}
     t = t.replaced(**master)
     post_requests(spark, t, f"{folder}/posting")
-    posted = {n: read_table(spark, f"{folder}/posting/{n}", n)
-              for n in ("order_header", "order_item", "payment", "patron")}
-    t = t.replaced(**posted)
+    posted = {n: t.read(n).unionByName(read_table(spark, f"{folder}/posting/{n}", n))
+              for n in ("order_header", "order_item", "payment")}
+    t = t.replaced(patron=read_table(spark, f"{folder}/posting/patron", "patron"), **posted)
     cancel = f"{folder}/cancel"
     cancelled = loyalty.cancellations(t.cancel_request, t.order_header)
     write_table(cancelled, f"{cancel}/cancellations")
