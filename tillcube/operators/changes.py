@@ -152,6 +152,10 @@ def change_outcomes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame,
             .join(changes.filter((F.col("entity") == "menu_item") & (F.col("op") == "delete"))
                   .select("target_id"), "target_id", "left_semi")
             .distinct().withColumn("_sold", F.lit(True)))
+    # Only keys some change names matter: a semi join keeps the key tables from
+    # being shuffled against the (much smaller) change feed.
+    named = changes.select("entity", "target_id").distinct()
+    keys = keys.join(named, ["entity", "target_id"], "left_semi")
     out = (changes.join(keys, ["entity", "target_id"], "left")
            .join(winners, ["entity", "target_id"], "left")
            .join(sold, "target_id", "left"))

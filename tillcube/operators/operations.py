@@ -46,9 +46,27 @@ def with_customer(order_header: DataFrame, patron: DataFrame, name: str = "custo
     return order_header.join(patron.select("customer_id", F.col("name").alias(name)), "customer_id")
 
 
+def newest_with_customer(order_header: DataFrame, patron: DataFrame, k: int,
+                         name: str = "customer_name") -> DataFrame:
+    """The k newest orders whose customer exists, with the customer's name.
+
+    Rather than join every order with every customer, take the n newest orders
+    (a per-task top-n, no shuffle of the order table), join those few with the
+    customers, and widen n until k of them have a customer or the orders run
+    out.  Each round is one small job; n grows fourfold.
+    """
+    n = max(4 * k, 64)
+    while True:
+        candidates = order_header.orderBy(*newest()).limit(n)
+        found = with_customer(candidates, patron, name)
+        if found.limit(k).count() >= k or candidates.count() < n:
+            return found.orderBy(*newest()).limit(k)
+        n *= 4
+
+
 def recent_orders(order_header: DataFrame, patron: DataFrame, k: int = 8) -> DataFrame:
     """The k newest orders of any status with the customer's name."""
-    out = with_customer(order_header, patron, "customer").orderBy(*newest()).limit(k)
+    out = newest_with_customer(order_header, patron, k, "customer")
     return conform(out.orderBy(*newest()),
                    "order_id BIGINT, customer STRING, total_amount DECIMAL(12,2), status STRING, "
                    "order_date TIMESTAMP_NTZ")
@@ -62,7 +80,7 @@ def order_list(order_header: DataFrame, patron: DataFrame, order_item: DataFrame
     read: the k ids are a bounded broadcast that filters the line scan.
     """
     orders = order_header if status == "all" else order_header.filter(F.col("status") == status)
-    top = with_customer(orders, patron).orderBy(*newest()).limit(k)
+    top = newest_with_customer(orders, patron, k)
     lines = (order_item.join(F.broadcast(top.select("order_id")), "order_id", "left_semi")
              .dropDuplicates(["order_item_id"])
              .groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count")))
