@@ -92,24 +92,37 @@ def dice(facts: DataFrame, category: DataFrame, category_name: str = "Meals", ye
                    "revenue DECIMAL(18,2)")
 
 
-def rollup_hierarchy(facts: DataFrame) -> DataFrame:
-    """Totals at every level of year > quarter > month, plus a grand total.
-
-    A Spark ``rollup``: finer columns are NULL on coarser rows, and an empty
-    fact gives no rows at all (not even the total).
+# Calendar levels a hierarchy can be built from: (level name, column, expression).
+CALENDAR_LEVELS = {
+    "year": ("year", lambda d: F.year(d)),
+    "quarter": ("quarter", lambda d: F.quarter(d)),
+    "month": ("month_num", lambda d: F.month(d)),
+    "week": ("week", lambda d: calendar.iso_week(d)),
+    "day": ("day", lambda d: F.dayofmonth(d)),
+}
+
+
+def rollup_hierarchy(facts: DataFrame, levels: tuple[str, ...] = ("year", "quarter", "month")) -> DataFrame:
+    """Revenue and units at every level of a calendar hierarchy, plus a grand total.
+
+    A Spark ``rollup`` over the level columns: a row of level L has the columns
+    finer than L set to NULL, and an empty fact gives no rows at all (not even
+    the total).  Weeks do not nest in months, so use them as ('year', 'week').
     """
-    base = facts.select("total_revenue", "quantity_sold", "year",
-                        F.quarter("sale_date").alias("quarter"), F.month("sale_date").alias("month_num"))
-    out = (base.rollup("year", "quarter", "month_num")
+    cols = [CALENDAR_LEVELS[lv][0] for lv in levels]
+    base = facts.select("total_revenue", "quantity_sold",
+                        *[CALENDAR_LEVELS[lv][1](F.col("sale_date")).alias(c) for lv, c in zip(levels, cols)])
+    out = (base.rollup(*cols)
            .agg(revenue_sum().alias("revenue"), units_sum().alias("total_sold"),
                 F.grouping_id().alias("gid")))
-    level = (F.when(F.col("gid") == 0, "month").when(F.col("gid") == 1, "quarter")
-             .when(F.col("gid") == 3, "year").otherwise("total"))
+    # grouping_id sets one bit per rolled-up column, the last column lowest.
+    level = F.lit("total")
+    for depth in range(1, len(cols) + 1):
+        gid = (1 << (len(cols) - depth)) - 1
+        level = F.when(F.col("gid") == gid, F.lit(levels[depth - 1])).otherwise(level)
     out = out.withColumn("level", level)
-    return conform(out.orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(),
-                               F.col("month_num").asc_nulls_last()),
-                   "level STRING, year INT, quarter INT, month_num INT, revenue DECIMAL(18,2), "
-                   "total_sold BIGINT")
+    ddl = "level STRING, " + ", ".join(f"{c} INT" for c in cols) + ", revenue DECIMAL(18,2), total_sold BIGINT"
+    return conform(out.orderBy(*[F.col(c).asc_nulls_last() for c in cols]), ddl)
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)
