@@ -86,3 +86,15 @@ def test_redemption_matches_the_rule(spark, rows):
         sub = D(c) / 100
         d = min(D(p // 100 * 10), sub) if r and p >= 100 else D(0)
         assert got[i] == (d.quantize(D("0.01")), math.floor(d / 10) * 100)
+
+
+def test_dashboard_figures_from_the_cube_equal_the_fact(spark):
+    from tillcube.operators import dashboard
+    t = Tables(spark, data_dir("odd"))
+    facts = warehouse.build_facts(t)
+    cube_rows = dashboard.sales_cube(facts)
+    for f in (lambda x: dashboard.sales_kpis(x, t.order_header), dashboard.best_seller,
+              lambda x: dashboard.period_top_items(x, "weekend"), lambda x: dashboard.period_top_items(x, "weekday"),
+              lambda x: dashboard.best_sellers_ranked(x, t.category),
+              lambda x: dashboard.dashboard_charts(x, t.category)):
+        assert sorted(map(tuple, f(cube_rows).collect())) == sorted(map(tuple, f(facts).collect()))

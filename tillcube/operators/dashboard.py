@@ -111,6 +111,25 @@ def best_sellers_ranked(facts: DataFrame, category: DataFrame, k: int = 5) -> Da
                    "revenue DECIMAL(18,2)")
 
 
+def sales_cube(facts: DataFrame) -> DataFrame:
+    """The fact summed per (year, month, weekend or not, item name, category, method).
+
+    Its size is bounded by the calendar and the menu, not by the number of
+    sales.  Each row keeps the earliest ``sale_date`` of its group, which has
+    the group's year, month and weekend flag, so every dashboard figure that
+    sums revenue or units by those attributes gives the same result on the
+    cube as on the fact.  (Row counts differ: the cube is not for those.)
+    """
+    weekend = calendar.is_weekend(F.col("sale_date"))
+    return (facts.groupBy("year", F.month("sale_date").alias("_month"), weekend.alias("_weekend"),
+                          "item_name", "category_id", "payment_method_id")
+            .agg(F.min("sale_date").alias("sale_date"),
+                 revenue_sum().alias("total_revenue"),
+                 units_sum().alias("quantity_sold"),
+                 F.sum("cost_of_goods").cast("decimal(18,2)").alias("cost_of_goods"))
+            .drop("_month", "_weekend"))
+
+
 def chart_series(df: DataFrame, chart: str, label: str, value: str, order: list) -> DataFrame:
     """One chart as two parallel JSON arrays of labels and values.
 

@@ -103,11 +103,14 @@ def sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh every dashboard figure from one materialised copy of the fact and
-    return the four chart series."""
+    """Refresh every dashboard figure and return the four chart series.
+
+    One pass over the fact builds the sales cube (bounded by calendar and menu);
+    it is written once and every figure is computed from it.
+    """
     t = Tables(spark, root)
     folder = work_dir(spark, out_dir, "dashboard")
-    facts = stager(spark, folder)(warehouse.build_facts(t), "facts")
+    facts = stager(spark, folder)(dashboard.sales_cube(warehouse.build_facts(t)), "sales_cube")
     figures = {
         "sales_kpis": dashboard.sales_kpis(facts, t.order_header),
         "best_seller": dashboard.best_seller(facts),
