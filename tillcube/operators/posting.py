@@ -56,8 +56,8 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
     walkins = stage(O.register_walkins(checked, patron), "walkins")
     priced = O.priced_requests(checked, menu_item)
     walkin_ids = walkins.select("order_id", F.col("customer_id").alias("_walkin_id"))
-    priced = (priced.join(walkin_ids, "order_id", "left")
-              .withColumn("buyer", F.coalesce("customer_id", "_walkin_id")))
+    priced = stage(priced.join(walkin_ids, "order_id", "left")
+                   .withColumn("buyer", F.coalesce("customer_id", "_walkin_id")), "priced")
     ok = priced.filter(F.col("outcome") == "priced")
 
     # Known customers: replay their requests in order against running balances.
