@@ -176,8 +176,12 @@ def quote_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFra
     """
     reqs = unique_requests(order_request)
     p = price_lines(reqs, menu_item, lines="lines", clamp=rules.max_qty, strict=False)
+    # Walk-ins (no customer id) have no balance to look up: keep them out of the
+    # join, where their NULL keys would all land in one partition.
     balance = patron.select("customer_id", F.col("loyalty_points").alias("_points"))
-    p = p.join(balance, "customer_id", "left").withColumn("_points", F.coalesce("_points", F.lit(0)))
+    members = p.filter(F.col("customer_id").isNotNull()).join(balance, "customer_id", "left")
+    walkins = p.filter(F.col("customer_id").isNull()).withColumn("_points", F.lit(None).cast("bigint"))
+    p = members.unionByName(walkins).withColumn("_points", F.coalesce("_points", F.lit(0)))
     discount, _ = redemption(F.col("_points"), F.col("subtotal"), F.col("redeem"), rules)
     out = (p.withColumn("discount", discount)
            .withColumn("total", F.col("subtotal") - F.col("discount"))
