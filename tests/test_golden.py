@@ -253,3 +253,54 @@ def test_ledger_case(spark):
         ("order", 101, D("65.00")), ("order", 9, D("146.00")), ("cancel", 1, D("65.00")),
         ("cancel", 1, D("65.00")), ("cancel", 0, D("0.00")), ("order", 4, D("45.50")),
         ("reset", 0, D("45.50"))]
+
+
+def test_order_documents(spark, canteen):
+    import json
+    from tillcube.operators import operations as ops
+    t = {n: spark.read.parquet(f"{canteen}/{n}.parquet") for n in ROWS}
+    ids = spark.createDataFrame([(1,), (7,), (99,)], "order_id BIGINT")
+    docs = {r["order_id"]: json.loads(r["json"]) for r in ops.order_documents(
+        t["order_header"], t["order_item"], t["menu_item"], t["payment"], t["patron"], ids).collect()}
+    assert docs[99] == {"success": False}
+    assert docs[7]["success"] and docs[7]["items"] == [] and docs[7]["order"]["payment_method"] is None
+    assert docs[1]["order"] == {"order_id": 1, "customer_id": 1, "order_date": "2024-12-30 08:00:00",
+                                "total_amount": 145.0, "status": "completed", "customer_name": "Reyes, Ana",
+                                "payment_method": "Cash"}
+    assert docs[1]["items"] == [{"name": "Chicken Rice", "quantity": 2, "unit_price": 65.0, "subtotal": 130.0},
+                                {"name": "Iced Tea", "quantity": 1, "unit_price": 15.0, "subtotal": 15.0}]
+
+
+def test_cancellation_and_its_rerun(spark, canteen):
+    from tillcube.operators import loyalty as L
+    orders_df = spark.read.parquet(f"{canteen}/order_header.parquet")
+    patron = spark.read.parquet(f"{canteen}/patron.parquet")
+    cancels = spark.createDataFrame([(1, 1, ts("2025-05-01 09:00:00")), (2, 6, ts("2025-05-01 09:00:00")),
+                                     (3, 99, ts("2025-05-01 09:00:00")), (4, 1, ts("2025-05-02 09:00:00"))],
+                                    schemas.CANCEL_REQUEST)
+    done = L.cancellations(cancels, orders_df)
+    assert sorted(rows(done)) == [(1, 1, "completed", 14, D("145.00")), (6, 2, "cancelled", 0, D("0.00"))]
+    new_orders, new_patron = L.cancelled_orders(orders_df, done), L.reversed_balances(patron, done)
+    balances = {r["customer_id"]: (r["loyalty_points"], r["total_spent"]) for r in new_patron.collect()}
+    assert balances[1] == (506, D("5055.00")) and balances[2] == (100, D("1000.00"))
+    again = L.cancellations(cancels, new_orders)
+    assert sorted(rows(L.reversed_balances(new_patron, again))) == sorted(rows(new_patron))
+    assert sorted(rows(L.cancelled_orders(new_orders, again))) == sorted(rows(new_orders))
+
+
+def test_restock_checks(spark, canteen):
+    from tillcube.operators import inventory as I
+    ing = spark.read.parquet(f"{canteen}/ingredient.parquet")
+    sup = spark.read.parquet(f"{canteen}/stock_supplier.parquet")
+    t0 = ts("2026-01-01 07:00:00")
+    reqs = spark.createDataFrame([(1, t0, 1, 1, D("10.00")), (1, t0, 1, 1, D("10.00")), (2, t0, 2, 2, D("0.00")),
+                                  (3, t0, 9, 1, D("5.00")), (4, t0, 3, None, D("5.00")), (5, t0, 3, 7, D("5.00")),
+                                  (6, t0, 3, 2, D("2.50")), (7, t0, 9, None, D("-1.00"))], schemas.RESTOCK_REQUEST)
+    checked = I.checked_restocks(reqs, ing, sup)
+    assert sorted(rows(I.restock_outcomes(checked))) == [
+        (1, 1, "accepted", None), (2, 2, "rejected", "bad_quantity"), (3, 9, "rejected", "unknown_ingredient"),
+        (4, 3, "rejected", "unknown_supplier"), (5, 3, "rejected", "unknown_supplier"), (6, 3, "accepted", None),
+        (7, 9, "rejected", "bad_quantity")]
+    stock = {r["ingredient_id"]: r["stock_qty"] for r in I.restocked_ingredients(ing, checked).collect()}
+    assert stock == {1: D("60.00"), 2: D("5.00"), 3: D("4.00"), 4: D("0.00"), 5: D("5.01")}
+    assert sorted(r["restock_id"] for r in I.restock_log(checked).collect()) == [1, 6]
