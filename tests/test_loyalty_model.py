@@ -53,7 +53,7 @@ def _redeem(points, subtotal, redeem):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_posting_matches_sequential_model(spark, scale):
+def test_posting_matches_sequential_model(spark, scale, scratch_dir):
     root = data_dir(scale)
     menu = {m["item_id"]: m["price"] for m in _table(root, "menu_item") if m["is_available"]}
     points = {p["customer_id"]: p["loyalty_points"] for p in _table(root, "patron")}
@@ -71,9 +71,12 @@ def test_posting_matches_sequential_model(spark, scale):
         if cid is not None:
             points[cid] = balance + earned - used
         want[r["order_id"]] = ("accepted", None, subtotal, discount, used, earned)
+    out = f"{scratch_dir}/posting-model-{scale}"
     got = {r["order_id"]: (r["outcome"], r["reason"], r["subtotal"], r["discount"], r["points_used"], r["earned"])
-           for r in order_jobs.order_posting(spark, root).collect()}
+           for r in order_jobs.order_posting(spark, root, out_dir=out).collect()}
     assert got == want
+    written = {r["customer_id"]: r["loyalty_points"] for r in spark.read.parquet(f"{out}/patron").collect()}
+    assert {k: written[k] for k in points} == points
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -58,8 +58,15 @@ def _event_frame(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def opening_events(patron: DataFrame) -> DataFrame:
-    """One opening row per customer carrying the balances the fold starts from."""
+def opening_events(patron: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """One opening row per customer carrying the balances the fold starts from.
+
+    With ``events``, only customers that have events get one: a semi join with
+    the events' distinct customers, so a batch that touches few customers does
+    not shuffle every customer into the fold.
+    """
+    if events is not None:
+        patron = patron.join(events.select("customer_id").distinct(), "customer_id", "left_semi")
     return _event_frame(patron.select(
         "customer_id", F.lit(OPEN).alias("kind"), F.col("customer_id").alias("event_id"),
         F.col("loyalty_points").alias("open_points"),
@@ -72,7 +79,7 @@ def fold_events(events: DataFrame, emit_balances: bool = False, rules=RULES) ->
     ``events`` has ``EVENT_COLUMNS`` and holds one OPEN row per known customer.
     Emits one 'event' row per event (``known`` false when the customer has no
     opening row) and, with ``emit_balances``, one 'balance' row per customer
-    with the closing balances.  Money is in centavos.
+    that had events, with the closing balances.  Money is in centavos.
     """
     peso_c = rules.peso_per_point * 100           # centavos per point earned
     block_pts = rules.points_per_block            # points per redemption block
@@ -86,7 +93,7 @@ def fold_events(events: DataFrame, emit_balances: bool = False, rules=RULES) ->
         out: list[tuple] = []
 
         def close():
-            if cur is not None and known and emit_balances:
+            if cur is not None and known and emit_balances and seq > 0:
                 out.append(("balance", cur, None, None, None, True, None, None, None, None, points, spent))
 
         for pdf in batches:
@@ -195,8 +202,9 @@ def ledger_events(priced: DataFrame, cancel_request: DataFrame, master_change: D
               .dropDuplicates(["change_id"])
               .select(F.col("target_id").alias("customer_id"), "ts", F.lit(RESET).alias("kind"),
                       F.col("change_id").alias("event_id")))
-    return (_event_frame(order_events).unionByName(_event_frame(cancel_events))
-            .unionByName(_event_frame(resets)).unionByName(opening_events(patron)))
+    events = (_event_frame(order_events).unionByName(_event_frame(cancel_events))
+              .unionByName(_event_frame(resets)))
+    return events.unionByName(opening_events(patron, events))
 
 
 def loyalty_ledger(events: DataFrame, rules=RULES) -> DataFrame:

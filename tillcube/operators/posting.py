@@ -64,7 +64,8 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
     member_orders = ok.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "ts", F.lit(ORDER).alias("kind"), F.col("order_id").alias("event_id"),
         "order_id", cents(F.col("subtotal")).alias("subtotal_c"), "redeem")
-    folded = stage(fold_events(_event_frame(member_orders).unionByName(opening_events(patron)),
+    member_events = _event_frame(member_orders)
+    folded = stage(fold_events(member_events.unionByName(opening_events(patron, member_events)),
                                emit_balances=True, rules=rules), "folded")
     events = folded.filter(F.col("row_kind") == "event")
     member = events.select(
@@ -112,6 +113,7 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
         F.col("order_id").alias("payment_id"), "order_id", F.col("payment_method").alias("method"),
         F.col("total").alias("amount_paid")), schemas.PAYMENT)
 
+    # Closing balances exist only for customers with requests in the batch.
     balances = folded.filter(F.col("row_kind") == "balance").select(
         "customer_id", F.col("points").alias("_points"), from_cents(F.col("spent_c")).alias("_spent"))
     members = (patron.join(balances, "customer_id", "left")
