@@ -304,3 +304,8 @@ def test_restock_checks(spark, canteen):
     stock = {r["ingredient_id"]: r["stock_qty"] for r in I.restocked_ingredients(ing, checked).collect()}
     assert stock == {1: D("60.00"), 2: D("5.00"), 3: D("4.00"), 4: D("0.00"), 5: D("5.01")}
     assert sorted(r["restock_id"] for r in I.restock_log(checked).collect()) == [1, 6]
+
+
+def test_month_order_by_name(spark, canteen):
+    names = [r["month"] for r in analytics.rollup_monthly(spark, canteen, month_order="name").collect()]
+    assert names == ["December", "April", "February", "January"]

@@ -39,10 +39,15 @@ def monthly(facts: DataFrame) -> DataFrame:
                  F.sum("cost_of_goods").cast("decimal(18,2)").alias("total_cost")))
 
 
-def rollup_monthly(facts: DataFrame) -> DataFrame:
-    """Revenue and units per year and month, in calendar order; no subtotals."""
+def rollup_monthly(facts: DataFrame, month_order: str = "calendar") -> DataFrame:
+    """Revenue and units per year and month; no subtotals.
+
+    Rows run by year, then month in calendar order, or with
+    ``month_order='name'`` alphabetically by month name (April first).
+    """
     out = monthly(facts).withColumn("month", calendar.month_name_of(F.col("month_num")))
-    return conform(out.orderBy("year", "month_num"),
+    within = "month" if month_order == "name" else "month_num"
+    return conform(out.orderBy("year", within),
                    "year INT, month_num INT, month STRING, revenue DECIMAL(18,2), total_sold BIGINT")
 
 

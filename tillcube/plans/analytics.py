@@ -48,8 +48,8 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.dim_time(Tables(spark, root).order_header)
 
 
-def rollup_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return cube.rollup_monthly(_facts(spark, root)[1])
+def rollup_monthly(spark: SparkSession, root: str, month_order: str = "calendar") -> DataFrame:
+    return cube.rollup_monthly(_facts(spark, root)[1], month_order)
 
 
 def drilldown(spark: SparkSession, root: str) -> DataFrame:
