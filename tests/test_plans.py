@@ -68,3 +68,11 @@ def test_only_needed_columns_are_read(spark):
 def test_pricing_uses_a_scalar_price_map(spark):
     text = plan(order_jobs.price_orders(spark, data_dir("sf0.01")))
     assert "Subquery" in text and "map_from_entries" in text
+
+
+def test_dice_over_the_star_prunes_year_partitions(spark, scratch_dir):
+    from tillcube.plans import warehouse as warehouse_jobs
+    star = f"{scratch_dir}/star-plan"
+    warehouse_jobs.warehouse_load(spark, data_dir("sf0.01"), star).collect()
+    text = plan(analytics.dice(spark, data_dir("sf0.01"), year=2024, star=star))
+    assert re.search(r"PartitionFilters: \[.*\(year#\d+ = 2024\)", text)

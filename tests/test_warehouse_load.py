@@ -82,3 +82,18 @@ def test_csv_source_gives_the_same_report(spark, scratch_dir):
     assert [(r["month"], r["total_revenue"]) for r in got] == [
         ("December", D("145.00")), ("January", D("196.00")), ("February", D("60.00")), ("April", D("90.50"))]
     assert t.order_header.schema == spark.createDataFrame([], schemas.ORDER_HEADER).schema
+
+
+def test_queries_over_the_stored_star_equal_the_raw_path(spark, scratch_dir):
+    from tillcube.plans import analytics
+    from tests.oracle import data_dir
+    root = data_dir("odd")
+    star = os.path.join(scratch_dir, "star-odd")
+    warehouse_jobs.warehouse_load(spark, root, star).collect()
+    for job in (analytics.rollup_monthly, analytics.drilldown, analytics.dice, analytics.slice_weekend,
+                analytics.sales_kpis, analytics.period_top_items, analytics.best_sellers_ranked,
+                analytics.report_revenue_total, analytics.report_items, analytics.report_payment,
+                analytics.rollup_hierarchy, analytics.sync_status, analytics.format_report):
+        raw = [tuple(r) for r in job(spark, root).collect()]
+        stored = [tuple(r) for r in job(spark, root, star=star).collect()]
+        assert raw == stored, job.__name__

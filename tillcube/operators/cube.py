@@ -80,13 +80,15 @@ def dice(facts: DataFrame, category: DataFrame, category_name: str = "Meals", ye
     """Monthly revenue of one category, one year and one payment method.
 
     Category and method match ignoring case.  The year filter is a range on the
-    sale date, which Catalyst pushes down to the order scan.
+    sale date, which Catalyst pushes down to the order scan, and a filter on
+    ``year``, which prunes a stored fact's year partitions.
     """
     cats = (category.filter(F.lower("name") == category_name.lower())
             .select("category_id", F.col("name").alias("category_name")))
     key = method_key(F.lit(method))
     in_year = (F.col("sale_date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1))) & \
               (F.col("sale_date") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)))
+    in_year = in_year & (F.col("year") == year)
     out = (facts.filter(in_year & (F.col("payment_method_id") == key)).join(cats, "category_id")
            .groupBy("category_name", F.month("sale_date").alias("month_num"), "payment_method_id")
            .agg(revenue_sum().alias("revenue"))

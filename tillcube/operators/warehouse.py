@@ -177,6 +177,16 @@ def fact_sales(extract: DataFrame, cost_ratio: str = RULES.cost_ratio) -> DataFr
     return conform(sales_facts(extract, cost_ratio), schemas.FACT_SALES)
 
 
+def stored_facts(fact: DataFrame, dim_menu_item: DataFrame) -> DataFrame:
+    """Analysis-ready facts from a loaded warehouse: the stored fact with its sale
+    date (from the time key) and the item's current name (from the item
+    dimension, a fixed-size table joined by broadcast).  A filter on ``year``
+    prunes the fact's year partitions."""
+    day = F.to_date(F.col("time_id").cast("string"), "yyyyMMdd")
+    names = dim_menu_item.select("item_id", "item_name")
+    return fact.withColumn("sale_date", day).join(names, "item_id")
+
+
 def build_facts(tables, cost_ratio: str = RULES.cost_ratio) -> DataFrame:
     """Analysis-ready fact rows straight from the operational tables."""
     extract = sales_extract(tables.order_item, tables.order_header, tables.menu_item, tables.payment)

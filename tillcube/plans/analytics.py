@@ -2,7 +2,10 @@
 
 Each job opens the tables under ``root`` with their fixed schemas, derives the
 sales fact from them (lines, completed orders, payments and the menu) and runs
-one operator.  Nothing is collected; the caller gets a lazy DataFrame.
+one operator.  Given ``star``, a folder written by the warehouse load, it
+reads the stored fact and dimensions instead: the star schema is far smaller
+than the raw tables and its fact is partitioned by year.  Nothing is collected;
+the caller gets a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -10,12 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcube.operators import cube, dashboard, reports, warehouse
+from tillcube.sources.sinks import read_table
 from tillcube.sources.tables import Tables
 
 
-def _facts(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
+def _facts(spark: SparkSession, root: str, wh: str | None = None) -> tuple[Tables, DataFrame]:
+    """Tables under ``root`` and analysis-ready facts, derived or read from ``wh``."""
     t = Tables(spark, root)
-    return t, warehouse.build_facts(t)
+    if wh is None:
+        return t, warehouse.build_facts(t)
+    category = read_table(spark, f"{wh}/dim_category", "dim_category").withColumnRenamed("category_name", "name")
+    facts = warehouse.stored_facts(read_table(spark, f"{wh}/fact_sales", "fact_sales"),
+                                   read_table(spark, f"{wh}/dim_menu_item", "dim_menu_item"))
+    return t.replaced(category=category), facts
 
 
 def sales_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +37,8 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.fact_sales(sales_extract(spark, root))
 
 
-def sync_status(spark: SparkSession, root: str) -> DataFrame:
-    t, facts = _facts(spark, root)
+def sync_status(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return warehouse.sync_status(t.order_header, facts)
 
 
@@ -48,86 +58,93 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.dim_time(Tables(spark, root).order_header)
 
 
-def rollup_monthly(spark: SparkSession, root: str, month_order: str = "calendar") -> DataFrame:
-    return cube.rollup_monthly(_facts(spark, root)[1], month_order)
+def rollup_monthly(spark: SparkSession, root: str, month_order: str = "calendar",
+                   star: str | None = None) -> DataFrame:
+    return cube.rollup_monthly(_facts(spark, root, star)[1], month_order)
 
 
-def drilldown(spark: SparkSession, root: str) -> DataFrame:
-    t, facts = _facts(spark, root)
+def drilldown(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return cube.drilldown(facts, t.category)
 
 
-def slice_weekend(spark: SparkSession, root: str) -> DataFrame:
-    return cube.slice_weekend(_facts(spark, root)[1])
+def slice_weekend(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return cube.slice_weekend(_facts(spark, root, star)[1])
 
 
 def dice(spark: SparkSession, root: str, category: str = "Meals", year: int = 2025,
-         method: str = "Cash") -> DataFrame:
-    t, facts = _facts(spark, root)
+         method: str = "Cash",
+         star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return cube.dice(facts, t.category, category, year, method)
 
 
-def rollup_hierarchy(spark: SparkSession, root: str) -> DataFrame:
-    return cube.rollup_hierarchy(_facts(spark, root)[1])
+def rollup_hierarchy(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return cube.rollup_hierarchy(_facts(spark, root, star)[1])
 
 
-def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
-    t, facts = _facts(spark, root)
+def sales_kpis(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return dashboard.sales_kpis(facts, t.order_header)
 
 
-def best_seller(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.best_seller(_facts(spark, root)[1])
+def best_seller(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return dashboard.best_seller(_facts(spark, root, star)[1])
 
 
-def top_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return dashboard.top_items(_facts(spark, root)[1], k)
+def top_items(spark: SparkSession, root: str, k: int = 5,
+              star: str | None = None) -> DataFrame:
+    return dashboard.top_items(_facts(spark, root, star)[1], k)
 
 
-def approx_top_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return dashboard.approx_top_items(_facts(spark, root)[1], k)
+def approx_top_items(spark: SparkSession, root: str, k: int = 5,
+                     star: str | None = None) -> DataFrame:
+    return dashboard.approx_top_items(_facts(spark, root, star)[1], k)
 
 
-def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.revenue_by_month(_facts(spark, root)[1])
+def revenue_by_month(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return dashboard.revenue_by_month(_facts(spark, root, star)[1])
 
 
-def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t, facts = _facts(spark, root)
+def revenue_by_category(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return dashboard.revenue_by_category(facts, t.category)
 
 
-def revenue_by_payment(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.revenue_by_payment(_facts(spark, root)[1])
+def revenue_by_payment(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return dashboard.revenue_by_payment(_facts(spark, root, star)[1])
 
 
-def period_top_items(spark: SparkSession, root: str, period: str = "all", k: int = 8) -> DataFrame:
-    return dashboard.period_top_items(_facts(spark, root)[1], period, k)
+def period_top_items(spark: SparkSession, root: str, period: str = "all", k: int = 8,
+                     star: str | None = None) -> DataFrame:
+    return dashboard.period_top_items(_facts(spark, root, star)[1], period, k)
 
 
-def best_sellers_ranked(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    t, facts = _facts(spark, root)
+def best_sellers_ranked(spark: SparkSession, root: str, k: int = 5,
+                        star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return dashboard.best_sellers_ranked(facts, t.category, k)
 
 
-def report_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_revenue(_facts(spark, root)[1])
+def report_revenue(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return reports.report_revenue(_facts(spark, root, star)[1])
 
 
-def report_items(spark: SparkSession, root: str) -> DataFrame:
-    t, facts = _facts(spark, root)
+def report_items(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return reports.report_items(facts, t.category)
 
 
-def report_payment(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_payment(_facts(spark, root)[1])
+def report_payment(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return reports.report_payment(_facts(spark, root, star)[1])
 
 
-def report_revenue_total(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_revenue_total(_facts(spark, root)[1])
+def report_revenue_total(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    return reports.report_revenue_total(_facts(spark, root, star)[1])
 
 
 def format_report(spark: SparkSession, root: str, report_type: str = "revenue",
-                  currency: str = "") -> DataFrame:
-    t, facts = _facts(spark, root)
+                  currency: str = "",
+                  star: str | None = None) -> DataFrame:
+    t, facts = _facts(spark, root, star)
     return reports.format_report(facts, t.category, report_type, currency)
