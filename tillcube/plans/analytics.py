@@ -17,7 +17,7 @@ from tillcube.sources.sinks import read_table
 from tillcube.sources.tables import Tables
 
 
-def _facts(spark: SparkSession, root: str, wh: str | None = None) -> tuple[Tables, DataFrame]:
+def facts_for(spark: SparkSession, root: str, wh: str | None = None) -> tuple[Tables, DataFrame]:
     """Tables under ``root`` and analysis-ready facts, derived or read from ``wh``."""
     t = Tables(spark, root)
     if wh is None:
@@ -38,7 +38,7 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_status(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return warehouse.sync_status(t.order_header, facts)
 
 
@@ -60,91 +60,91 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 def rollup_monthly(spark: SparkSession, root: str, month_order: str = "calendar",
                    star: str | None = None) -> DataFrame:
-    return cube.rollup_monthly(_facts(spark, root, star)[1], month_order)
+    return cube.rollup_monthly(facts_for(spark, root, star)[1], month_order)
 
 
 def drilldown(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return cube.drilldown(facts, t.category)
 
 
 def slice_weekend(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return cube.slice_weekend(_facts(spark, root, star)[1])
+    return cube.slice_weekend(facts_for(spark, root, star)[1])
 
 
 def dice(spark: SparkSession, root: str, category: str = "Meals", year: int = 2025,
          method: str = "Cash",
          star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return cube.dice(facts, t.category, category, year, method)
 
 
 def rollup_hierarchy(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return cube.rollup_hierarchy(_facts(spark, root, star)[1])
+    return cube.rollup_hierarchy(facts_for(spark, root, star)[1])
 
 
 def sales_kpis(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return dashboard.sales_kpis(facts, t.order_header)
 
 
 def best_seller(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return dashboard.best_seller(_facts(spark, root, star)[1])
+    return dashboard.best_seller(facts_for(spark, root, star)[1])
 
 
 def top_items(spark: SparkSession, root: str, k: int = 5,
               star: str | None = None) -> DataFrame:
-    return dashboard.top_items(_facts(spark, root, star)[1], k)
+    return dashboard.top_items(facts_for(spark, root, star)[1], k)
 
 
 def approx_top_items(spark: SparkSession, root: str, k: int = 5,
                      star: str | None = None) -> DataFrame:
-    return dashboard.approx_top_items(_facts(spark, root, star)[1], k)
+    return dashboard.approx_top_items(facts_for(spark, root, star)[1], k)
 
 
 def revenue_by_month(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return dashboard.revenue_by_month(_facts(spark, root, star)[1])
+    return dashboard.revenue_by_month(facts_for(spark, root, star)[1])
 
 
 def revenue_by_category(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return dashboard.revenue_by_category(facts, t.category)
 
 
 def revenue_by_payment(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return dashboard.revenue_by_payment(_facts(spark, root, star)[1])
+    return dashboard.revenue_by_payment(facts_for(spark, root, star)[1])
 
 
 def period_top_items(spark: SparkSession, root: str, period: str = "all", k: int = 8,
                      star: str | None = None) -> DataFrame:
-    return dashboard.period_top_items(_facts(spark, root, star)[1], period, k)
+    return dashboard.period_top_items(facts_for(spark, root, star)[1], period, k)
 
 
 def best_sellers_ranked(spark: SparkSession, root: str, k: int = 5,
                         star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return dashboard.best_sellers_ranked(facts, t.category, k)
 
 
 def report_revenue(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return reports.report_revenue(_facts(spark, root, star)[1])
+    return reports.report_revenue(facts_for(spark, root, star)[1])
 
 
 def report_items(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return reports.report_items(facts, t.category)
 
 
 def report_payment(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return reports.report_payment(_facts(spark, root, star)[1])
+    return reports.report_payment(facts_for(spark, root, star)[1])
 
 
 def report_revenue_total(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
-    return reports.report_revenue_total(_facts(spark, root, star)[1])
+    return reports.report_revenue_total(facts_for(spark, root, star)[1])
 
 
 def format_report(spark: SparkSession, root: str, report_type: str = "revenue",
                   currency: str = "",
                   star: str | None = None) -> DataFrame:
-    t, facts = _facts(spark, root, star)
+    t, facts = facts_for(spark, root, star)
     return reports.format_report(facts, t.category, report_type, currency)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillcube import schemas
 from tillcube.functions.frames import conform, work_dir
 from tillcube.operators import cube, dashboard, reports, warehouse
+from tillcube.plans.analytics import facts_for
 from tillcube.plans.maintenance import sync_master_data
 from tillcube.plans.orders import post_requests
 from tillcube.operators import inventory as I
@@ -97,20 +98,21 @@ def warehouse_load(spark: SparkSession, root: str, out_dir: str | None = None,
     return load_warehouse(spark, Tables(spark, root), work_dir(spark, out_dir, "warehouse"), existing)
 
 
-def sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return cube.sales_reconciliation(t.order_header, warehouse.build_facts(t))
+def sales_reconciliation(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    t, facts = facts_for(spark, root, star)
+    return cube.sales_reconciliation(t.order_header, facts)
 
 
-def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
+                      star: str | None = None) -> DataFrame:
     """Refresh every dashboard figure and return the four chart series.
 
     One pass over the fact builds the sales cube (bounded by calendar and menu);
     it is written once and every figure is computed from it.
     """
-    t = Tables(spark, root)
+    t, facts = facts_for(spark, root, star)
     folder = work_dir(spark, out_dir, "dashboard")
-    facts = stager(spark, folder)(dashboard.sales_cube(warehouse.build_facts(t)), "sales_cube")
+    facts = stager(spark, folder)(dashboard.sales_cube(facts), "sales_cube")
     figures = {
         "sales_kpis": dashboard.sales_kpis(facts, t.order_header),
         "best_seller": dashboard.best_seller(facts),
@@ -142,13 +144,13 @@ def csv_line(fields) -> F.Column:
 
 def report_export(spark: SparkSession, root: str, report_type: str = "revenue",
                   generated_at: dt.datetime | str | None = None, preamble: bool = True,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, star: str | None = None) -> DataFrame:
     """Write one CSV file '<type>_report_<yyyyMMdd>.csv' (a folder holding one part
     file) and return its lines after the banner."""
-    t = Tables(spark, root)
+    t, facts = facts_for(spark, root, star)
     stamp = generated_at or dt.datetime.now().replace(microsecond=0)
     stamp = dt.datetime.fromisoformat(str(stamp))
-    _, lines = reports.report_lines(warehouse.build_facts(t), t.category, report_type,
+    _, lines = reports.report_lines(facts, t.category, report_type,
                                     stamp.isoformat(sep=" "), preamble)
     folder = work_dir(spark, out_dir, "reports")
     staged = stager(spark, folder)(lines, f"{report_type}_lines")
