@@ -3,6 +3,7 @@
 * ``stream_daily_kpis``: completed orders per day, net of cancellations.  A
   stream-stream join pairs each completed order with its first cancel, so a
   cancel arriving at any time (before or after its order) takes it back once.
+  Each batch's +1/-1 rows are merged into a versioned per-day totals table.
 * ``stream_stock``: stock per ingredient from restocks; repeats are dropped by a
   streaming ``dropDuplicates`` and each batch's accepted quantities are added.
 * ``stream_order_outcomes``: order requests validated and priced once per id.
@@ -44,14 +45,33 @@ def day_effects(orders: DataFrame, cancels: DataFrame) -> DataFrame:
     return plus.unionByName(minus)
 
 
-def daily_totals(deltas: DataFrame) -> DataFrame:
-    out = (deltas.groupBy("day").agg(F.sum("d_orders").alias("completed_orders"),
-                                     F.sum("d_cents").alias("_c"))
-           .filter(F.col("completed_orders") > 0)
-           .withColumn("net_revenue", (F.col("_c").cast("decimal(20,0)") / 100)))
+TOTALS = "day DATE, d_orders BIGINT, d_cents BIGINT"
+
+
+def merge_totals(previous: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Running per-day totals after one more batch of deltas (one row per day)."""
+    return conform(previous.unionByName(deltas).groupBy("day")
+                   .agg(F.sum("d_orders").alias("d_orders"), F.sum("d_cents").alias("d_cents")), TOTALS)
+
+
+def daily_totals(totals: DataFrame) -> DataFrame:
+    """Days that still have completed orders, with count and net total."""
+    out = (totals.filter(F.col("d_orders") > 0)
+           .withColumnRenamed("d_orders", "completed_orders")
+           .withColumn("net_revenue", (F.col("d_cents").cast("decimal(20,0)") / 100)))
     return conform(out, DAILY)
 
 
+def latest_totals(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The newest version of the running totals (older than batch ``before``, if
+    given); empty before the first batch."""
+    versions = read_batches(spark, folder, TOTALS + ", batch BIGINT")
+    if before is not None:
+        versions = versions.filter(F.col("batch") < before)
+    newest = versions.agg(F.max("batch")).scalar()
+    return conform(versions.filter(F.col("batch") == newest), TOTALS)
+
+
 def stream_daily_kpis(spark: SparkSession, feed: str, out_dir: str | None = None,
                       max_files: int | None = None, available_now: bool = True) -> DataFrame:
     """Run the live daily figures over the ``order_header`` and ``cancel_request``
@@ -61,14 +81,19 @@ def stream_daily_kpis(spark: SparkSession, feed: str, out_dir: str | None = None
                          read_feed(spark, feed, "cancel_request", max_files))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Version n of the totals is version n-1 plus this batch's deltas: a
+        # batch costs its own size plus one row per day, and a replayed batch
+        # rewrites the same version.
         write_batch(batch, f"{out}/deltas", batch_id)
+        batch = read_batches(spark, f"{out}/deltas/batch={batch_id}", DAY_DELTAS)
+        totals = merge_totals(latest_totals(spark, f"{out}/totals", before=batch_id), batch)
+        write_batch(totals, f"{out}/totals", batch_id)
         touched = batch.select("day").distinct()
-        current = daily_totals(read_batches(spark, f"{out}/deltas", DAY_DELTAS)
-                               .join(touched, "day", "left_semi"))
-        write_batch(current, f"{out}/updates", batch_id)
+        current = read_batches(spark, f"{out}/totals/batch={batch_id}", TOTALS)
+        write_batch(daily_totals(current.join(touched, "day", "left_semi")), f"{out}/updates", batch_id)
 
     run(deltas, on_batch, f"{out}/_checkpoint", available_now).awaitTermination()
-    return daily_totals(read_batches(spark, f"{out}/deltas", DAY_DELTAS)).orderBy("day")
+    return daily_totals(latest_totals(spark, f"{out}/totals")).orderBy("day")
 
 
 ACCEPTED = "restock_id BIGINT, ingredient_id BIGINT, qty_added DECIMAL(12,2)"
