@@ -78,9 +78,15 @@ def dim_payment_method(spark_or_df, existing: DataFrame | None = None,
     return conform(existing.unionByName(missing), schemas.DIM_PAYMENT_METHOD)
 
 
-def dim_time(order_header: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def order_days(order_header: DataFrame) -> DataFrame:
+    """Distinct calendar days of the orders (any status), as column ``d``."""
+    return order_header.select(F.to_date("order_date").alias("d")).distinct()
+
+
+def dim_time(order_header: DataFrame, existing: DataFrame | None = None,
+             days: DataFrame | None = None) -> DataFrame:
     """One row per distinct order date (any status); existing dates are kept as they are."""
-    days = order_header.select(F.to_date("order_date").alias("d")).distinct()
+    days = order_days(order_header) if days is None else days
     cal = calendar.calendar_columns(F.col("d"))
     new = days.select(*[c.alias(k) for k, c in cal.items()])
     if existing is not None:

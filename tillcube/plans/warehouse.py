@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcube import schemas
@@ -60,37 +60,33 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
     old = {}
     if existing and committed_tables(spark, existing):
         old = {d: read_table(spark, f"{existing}/{d}", d) for d in DIMENSIONS}
+    # Row counts for the log are observed while the tables are written: no
+    # extra pass over any input.
+    seen = {k: Observation(k) for k in ("menu", "patron", "days", "fact")}
+
+    def counted(df: DataFrame, key: str) -> DataFrame:
+        return df.observe(seen[key], F.count(F.lit(1)).alias("rows"))
+
+    days = counted(warehouse.order_days(t.order_header), "days")
     dims = {
         "dim_category": warehouse.dim_category(t.category, old.get("dim_category")),
-        "dim_menu_item": warehouse.dim_menu_item(t.menu_item, old.get("dim_menu_item")),
-        "dim_customer": warehouse.dim_customer(t.patron, old.get("dim_customer")),
+        "dim_menu_item": warehouse.dim_menu_item(counted(t.menu_item, "menu"), old.get("dim_menu_item")),
+        "dim_customer": warehouse.dim_customer(counted(t.patron, "patron"), old.get("dim_customer")),
         "dim_payment_method": warehouse.dim_payment_method(spark, old.get("dim_payment_method")),
-        "dim_time": warehouse.dim_time(t.order_header, old.get("dim_time")),
+        "dim_time": warehouse.dim_time(t.order_header, old.get("dim_time"), days),
     }
     for name, df in dims.items():
         write_table(df, f"{folder}/{name}")
     extract = stager(spark, folder)(
         warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment), "extract")
-    write_table(warehouse.fact_sales(extract), f"{folder}/fact_sales", partition_by=["year"])
+    write_table(counted(warehouse.fact_sales(extract), "fact"), f"{folder}/fact_sales", partition_by=["year"])
     write_table(warehouse.fact_rejects(extract), f"{folder}/fact_rejects")
     commit(spark, folder, [*DIMENSIONS, "fact_sales", "fact_rejects"])
-
-    def step(n: int, label: str, rows) -> DataFrame:
-        one = spark.range(1).select(F.lit(n).alias("step"), F.lit(label).alias("label"),
-                                    F.lit("success").alias("status"))
-        if rows is None:
-            return conform(one.withColumn("rows_processed", F.lit(None)), LOG_COLUMNS)
-        return conform(one.withColumn("rows_processed", rows.agg(F.count(F.lit(1))).scalar()), LOG_COLUMNS)
-
-    days = t.order_header.select(F.to_date("order_date")).distinct()
-    log = [step(1, "Categories", None), step(2, "Menu Items", t.menu_item),
-           step(3, "Customers", t.patron), step(4, "Payment Methods", None),
-           step(5, "Time Dimension", days),
-           step(6, "Fact Sales", spark.read.parquet(f"{folder}/fact_sales"))]
-    out = log[0]
-    for s in log[1:]:
-        out = out.unionByName(s)
-    return out.orderBy("step")
+    rows = {k: o.get["rows"] for k, o in seen.items()}
+    log = [(1, "Categories", "success", None), (2, "Menu Items", "success", rows["menu"]),
+           (3, "Customers", "success", rows["patron"]), (4, "Payment Methods", "success", None),
+           (5, "Time Dimension", "success", rows["days"]), (6, "Fact Sales", "success", rows["fact"])]
+    return spark.createDataFrame(log, LOG_COLUMNS)
 
 
 def warehouse_load(spark: SparkSession, root: str, out_dir: str | None = None,
