@@ -309,3 +309,18 @@ def test_restock_checks(spark, canteen):
 def test_month_order_by_name(spark, canteen):
     names = [r["month"] for r in analytics.rollup_monthly(spark, canteen, month_order="name").collect()]
     assert names == ["December", "April", "February", "January"]
+
+
+def test_document_export_lines_parse(spark, canteen, scratch_dir):
+    import glob
+    import json
+    out = os.path.join(scratch_dir, "docs")
+    returned = {r["order_id"]: json.loads(r["json"]) for r in operations.order_document_export(
+        spark, canteen, out_dir=out).collect()}
+    written = {}
+    for path in glob.glob(f"{out}/order_documents/part-*"):
+        with open(path) as f:
+            for line in f:
+                row = json.loads(line)
+                written[row["order_id"]] = row["document"]
+    assert written == returned and len(written) == 9

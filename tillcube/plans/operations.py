@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcube.functions.frames import work_dir
-from tillcube.operators import dashboard, operations, warehouse
-from tillcube.sources.sinks import commit, write_table
+from tillcube.operators import dashboard, operations
+from tillcube.plans.analytics import facts_for
+from tillcube.sources.sinks import commit, stager, write_table
 from tillcube.sources.tables import Tables
 
 
@@ -46,14 +48,18 @@ def order_lines(spark: SparkSession, root: str, order_ids: DataFrame | None = No
 
 def order_document_export(spark: SparkSession, root: str, order_ids: DataFrame | None = None,
                           out_dir: str | None = None) -> DataFrame:
-    """Write one JSON document per line, keyed by order id, and return them."""
+    """Write one JSON line per order, ``{"order_id": .., "document": {..}}``, and
+    return the documents."""
     t = Tables(spark, root)
     docs = operations.order_documents(t.order_header, t.order_item, t.menu_item, t.payment,
                                       t.patron, order_ids)
     folder = work_dir(spark, out_dir, "order-documents")
-    write_table(docs, f"{folder}/order_documents", fmt="json")
+    docs = stager(spark, folder)(docs, "documents")
+    lines = docs.select(F.concat(F.lit('{"order_id":'), F.col("order_id").cast("string"),
+                                 F.lit(',"document":'), F.col("json"), F.lit("}")).alias("value"))
+    lines.write.mode("overwrite").text(f"{folder}/order_documents")
     commit(spark, folder, ["order_documents"])
-    return spark.read.schema("order_id BIGINT, json STRING").json(f"{folder}/order_documents")
+    return docs
 
 
 def loyalty_leaderboard(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -105,17 +111,20 @@ def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_overview(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                  out_dir: str | None = None) -> DataFrame:
-    """The home page: headline row for the day, plus its four lists written beside it."""
+                  out_dir: str | None = None, star: str | None = None) -> DataFrame:
+    """The home page: headline row for the day, plus its four lists written beside it.
+
+    The best-seller list reads the stored star schema when ``star`` is given.
+    """
+    sales, facts = facts_for(spark, root, star)
     t = Tables(spark, root)
     day = _day(t, as_of)
     folder = work_dir(spark, out_dir, "home")
-    facts = warehouse.build_facts(t)
     lists = {
         "recent_orders": operations.recent_orders(t.order_header, t.patron, 8),
         "loyalty_leaderboard": operations.loyalty_leaderboard(t.patron, 5),
         "low_stock_alerts": operations.low_stock_alerts(t.ingredient, 5),
-        "best_sellers_ranked": dashboard.best_sellers_ranked(facts, t.category, 5),
+        "best_sellers_ranked": dashboard.best_sellers_ranked(facts, sales.category, 5),
     }
     for name, df in lists.items():
         write_table(df.coalesce(1), f"{folder}/{name}")
