@@ -186,7 +186,7 @@ def apply_changes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame,
     return {"patron": people, "menu_item": menu, "ingredient": stock}
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 _STRIP = "' ' || chr(9) || chr(10) || chr(13) || chr(11)"
 _CHANGES = "SELECT DISTINCT ON (change_id) * FROM master_change"

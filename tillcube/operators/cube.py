@@ -132,7 +132,7 @@ def rollup_hierarchy(facts: DataFrame, levels: tuple[str, ...] = ("year", "quart
     return conform(out.orderBy(*[F.col(c).asc_nulls_last() for c in cols]), ddl)
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 ROLLUP_MONTHLY_SQL = f"""
 SELECT year, CAST(month(sale_date) AS INTEGER) AS month_num, monthname(sale_date) AS month,

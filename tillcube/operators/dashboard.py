@@ -162,7 +162,7 @@ def dashboard_charts(facts: DataFrame, category: DataFrame) -> DataFrame:
                                       ["method_name"])))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 SALES_KPIS_SQL = f"""
 SELECT CAST(coalesce((SELECT sum(total_revenue) FROM ({FACTS_SQL})), 0) AS DECIMAL(18,2)) AS total_revenue,

@@ -70,7 +70,7 @@ def stock_with_flag(ingredient: DataFrame) -> DataFrame:
                         "reorder_level DECIMAL(12,2), is_low BOOLEAN")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 CHECKED_RESTOCKS_SQL = """
 WITH r AS (SELECT DISTINCT ON (restock_id) * FROM restock_request)

@@ -269,7 +269,7 @@ def reversed_balances(patron: DataFrame, cancelled: DataFrame) -> DataFrame:
     return conform(out, schemas.PATRON)
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 ACCRUE_POINTS_SQL = """
 WITH a AS (SELECT customer_id, sum(CAST(floor(total_amount / 10) AS BIGINT)) AS pts, sum(total_amount) AS spent

@@ -281,7 +281,7 @@ def home_overview(order_header: DataFrame, ingredient: DataFrame, stock_supplier
 
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 # Queries that take a day use the calendar day of the newest order.
 
 _LATEST_DAY = "(SELECT CAST(max(order_date) AS DATE) FROM order_header)"

@@ -190,7 +190,7 @@ def quote_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFra
                         "total DECIMAL(18,2), points_to_earn BIGINT")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 _DISTINCT_REQUESTS = "SELECT DISTINCT ON (order_id) * FROM order_request"
 

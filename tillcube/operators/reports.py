@@ -144,7 +144,7 @@ def report_lines(facts: DataFrame, category: DataFrame, report_type: str, genera
     return layout, conform(fixed.unionByName(body), "line_no INT, fields ARRAY<STRING>")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 _MONTHLY = f"""
 SELECT year, CAST(month(sale_date) AS INTEGER) AS month_num, monthname(sale_date) AS month,

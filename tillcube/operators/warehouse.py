@@ -207,7 +207,7 @@ def sync_status(order_header: DataFrame, facts: DataFrame) -> DataFrame:
                    "completed_orders BIGINT, fact_rows BIGINT, last_sale_date DATE")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 # Independent statements of the same results, used by the tests as oracles.
 
 _STRIP = "' ' || chr(9) || chr(10) || chr(13) || chr(11)"

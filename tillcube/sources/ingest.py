@@ -57,7 +57,7 @@ def quarantine_rows(checked: DataFrame, name: str) -> DataFrame:
                       F.to_json(F.struct(*[c for c in checked.columns if c != "_reason"])).alias("row"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 def _ingest_table_sql(name: str) -> str:
     checks = REFERENCES[name]

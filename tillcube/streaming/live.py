@@ -150,7 +150,7 @@ def stream_order_outcomes(spark: SparkSession, feed: str, out_dir: str | None =
     return read_batches(spark, f"{out}/outcomes", OUTCOMES)
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ the same results as DuckDB SQL, for the tests
 
 STREAM_DAILY_KPIS_SQL = """
 SELECT CAST(order_date AS DATE) AS day, count(*) AS completed_orders,
