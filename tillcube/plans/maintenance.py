@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcube.functions.frames import work_dir
 from tillcube.operators import changes as C
 from tillcube.operators import inventory as I
-from tillcube.sources.sinks import commit, stager, write_table
+from tillcube.sources.sinks import commit, stager, write_table, write_tables
 from tillcube.sources.tables import Tables
 
 
@@ -17,9 +17,9 @@ def restock_posting(spark: SparkSession, root: str, out_dir: str | None = None)
     folder = work_dir(spark, out_dir, "restock")
     checked = stager(spark, folder)(I.checked_restocks(t.restock_request, t.ingredient,
                                                        t.stock_supplier), "checked")
-    write_table(I.restocked_ingredients(t.ingredient, checked), f"{folder}/ingredient")
-    write_table(I.restock_log(checked), f"{folder}/restock_log")
-    write_table(checked.filter("outcome = 'rejected'"), f"{folder}/restock_rejects")
+    write_tables({"ingredient": I.restocked_ingredients(t.ingredient, checked),
+                  "restock_log": I.restock_log(checked),
+                  "restock_rejects": checked.filter("outcome = 'rejected'")}, folder)
     commit(spark, folder, ["ingredient", "restock_log", "restock_rejects"])
     return I.restock_outcomes(checked)
 
@@ -89,11 +89,9 @@ def sync_master_data(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     """Apply the change feed; write the three snapshots, then commit them together."""
     ch = C.distinct_changes(t.master_change)
     snaps = C.apply_changes(ch, t.patron, t.menu_item, t.ingredient, t.order_item)
-    for name, df in snaps.items():
-        write_table(df, f"{folder}/{name}")
-    outcomes = C.change_outcomes(ch, t.patron, t.menu_item, t.ingredient, t.order_item)
-    write_table(outcomes, f"{folder}/change_outcomes")
-    commit(spark, folder, [*snaps, "change_outcomes"])
+    snaps["change_outcomes"] = C.change_outcomes(ch, t.patron, t.menu_item, t.ingredient, t.order_item)
+    write_tables(snaps, folder)
+    commit(spark, folder, list(snaps))
     return spark.read.parquet(f"{folder}/change_outcomes")
 
 

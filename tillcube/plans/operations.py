@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcube.functions.frames import work_dir
 from tillcube.operators import dashboard, operations
 from tillcube.plans.analytics import facts_for
-from tillcube.sources.sinks import commit, stager, write_table
+from tillcube.sources.sinks import commit, stager, write_tables
 from tillcube.sources.tables import Tables
 
 
@@ -126,9 +126,7 @@ def home_overview(spark: SparkSession, root: str, as_of: dt.date | str | None =
         "low_stock_alerts": operations.low_stock_alerts(t.ingredient, 5),
         "best_sellers_ranked": dashboard.best_sellers_ranked(facts, sales.category, 5),
     }
-    for name, df in lists.items():
-        write_table(df.coalesce(1), f"{folder}/{name}")
-    head = operations.home_overview(t.order_header, t.ingredient, t.stock_supplier, day)
-    write_table(head, f"{folder}/home_overview")
-    commit(spark, folder, [*lists, "home_overview"])
+    lists["home_overview"] = operations.home_overview(t.order_header, t.ingredient, t.stock_supplier, day)
+    write_tables({name: df.coalesce(1) for name, df in lists.items()}, folder)
+    commit(spark, folder, list(lists))
     return spark.read.parquet(f"{folder}/home_overview")

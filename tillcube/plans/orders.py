@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcube.functions.frames import work_dir
 from tillcube.operators import loyalty, orders, posting
-from tillcube.sources.sinks import commit, read_table, stager, write_table
+from tillcube.sources.sinks import commit, read_table, stager, write_table, write_tables
 from tillcube.sources.tables import Tables
 
 
@@ -65,12 +65,8 @@ def post_requests(spark: SparkSession, t: Tables, folder: str) -> posting.Postin
     place and are written whole.
     """
     p = posting.post_orders(t.order_request, t.menu_item, t.patron, stage=stager(spark, folder))
-    write_table(p.orders, f"{folder}/order_header")
-    write_table(p.lines, f"{folder}/order_item")
-    write_table(p.payments, f"{folder}/payment")
-    write_table(p.patron, f"{folder}/patron")
-    write_table(p.walkins, f"{folder}/walkins")
-    write_table(p.rejects, f"{folder}/order_rejects")
+    write_tables({"order_header": p.orders, "order_item": p.lines, "payment": p.payments,
+                  "patron": p.patron, "walkins": p.walkins, "order_rejects": p.rejects}, folder)
     commit(spark, folder, list(POSTED_TABLES))
     return p
 

@@ -17,7 +17,8 @@ from tillcube.plans.orders import post_requests
 from tillcube.operators import inventory as I
 from tillcube.operators import loyalty
 from tillcube.sources import ingest
-from tillcube.sources.sinks import commit, committed_tables, read_table, stager, write_lines, write_table
+from tillcube.sources.sinks import (commit, committed_tables, read_table, stager, write_lines, write_table,
+                                    write_tables)
 from tillcube.sources.tables import Tables
 
 DIMENSIONS = ("dim_category", "dim_menu_item", "dim_customer", "dim_payment_method", "dim_time")
@@ -75,8 +76,7 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
         "dim_payment_method": warehouse.dim_payment_method(spark, old.get("dim_payment_method")),
         "dim_time": warehouse.dim_time(t.order_header, old.get("dim_time"), days),
     }
-    for name, df in dims.items():
-        write_table(df, f"{folder}/{name}")
+    write_tables(dims, folder)
     extract = stager(spark, folder)(
         warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment), "extract")
     write_table(counted(warehouse.fact_sales(extract), "fact"), f"{folder}/fact_sales", partition_by=["year"])
@@ -117,11 +117,9 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None
         "period_top_items_all": dashboard.period_top_items(facts, "all"),
         "best_sellers_ranked": dashboard.best_sellers_ranked(facts, t.category),
     }
-    for name, df in figures.items():
-        write_table(df.coalesce(1), f"{folder}/{name}")
-    charts = dashboard.dashboard_charts(facts, t.category)
-    write_table(charts.coalesce(1), f"{folder}/charts")
-    commit(spark, folder, [*figures, "charts"])
+    figures["charts"] = dashboard.dashboard_charts(facts, t.category)
+    write_tables({name: df.coalesce(1) for name, df in figures.items()}, folder)
+    commit(spark, folder, list(figures))
     return spark.read.parquet(f"{folder}/charts")
 
 

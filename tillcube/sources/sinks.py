@@ -9,6 +9,7 @@ folder with the same content.  Paths are never written while being read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def write_tables(outputs: dict[str, DataFrame], folder: str, partition_by: dict[str, list[str]] | None = None,
+                 threads: int = 4) -> None:
+    """Write several independent tables under ``folder`` as concurrent Spark jobs.
+
+    Each small output is a job whose cost is mostly scheduling; submitting them
+    from a few threads lets the scheduler overlap them on the cluster.
+    """
+    partition_by = partition_by or {}
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(outputs)))) as pool:
+        futures = [pool.submit(write_table, df, f"{folder}/{name}", partition_by.get(name))
+                   for name, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Read a table this package wrote, with its registered schema when it has one."""
     reader = spark.read
