@@ -4,6 +4,7 @@ reconciliation and the nightly close."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,18 @@ def operational_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     t = Tables(spark, root)
     folder = work_dir(spark, out_dir, "ingest")
     stage = stager(spark, folder)
-    counts, bad = [], []
-    for name in ingest.REFERENCES:
+
+    def one_table(name: str) -> DataFrame:
         checked = stage(ingest.checked_rows(t, name), f"checked_{name}")
         write_table(conform(checked.filter(F.col("_reason").isNull()), schemas.OPERATIONAL[name]),
                     f"{folder}/{name}")
-        bad.append(ingest.quarantine_rows(checked, name))
-        counts.append(ingest.table_counts(t.read(name), checked, name))
+        return checked
+
+    # The six tables are independent: their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        checked = dict(zip(ingest.REFERENCES, pool.map(one_table, ingest.REFERENCES)))
+    bad = [ingest.quarantine_rows(checked[n], n) for n in ingest.REFERENCES]
+    counts = [ingest.table_counts(t.read(n), checked[n], n) for n in ingest.REFERENCES]
     quarantine = bad[0]
     for q in bad[1:]:
         quarantine = quarantine.unionByName(q)
