@@ -98,3 +98,16 @@ def test_dashboard_figures_from_the_cube_equal_the_fact(spark):
               lambda x: dashboard.best_sellers_ranked(x, t.category),
               lambda x: dashboard.dashboard_charts(x, t.category)):
         assert sorted(map(tuple, f(cube_rows).collect())) == sorted(map(tuple, f(facts).collect()))
+
+
+def test_posting_rerun_writes_the_same_tables(spark, scratch_dir):
+    root = data_dir("odd")
+    first, second = f"{scratch_dir}/post-a", f"{scratch_dir}/post-b"
+    order_jobs.order_posting(spark, root, out_dir=first).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    order_jobs.order_posting(spark, root, out_dir=second).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for name in ("order_header", "order_item", "payment", "patron", "walkins", "order_rejects"):
+        a = sorted(map(tuple, spark.read.parquet(f"{first}/{name}").collect()), key=repr)
+        b = sorted(map(tuple, spark.read.parquet(f"{second}/{name}").collect()), key=repr)
+        assert a == b, name
