@@ -95,3 +95,34 @@ def test_live_loyalty_equals_batch_ledger(spark, feed):
     want = _final_balances(order_jobs.loyalty_ledger(spark, root).collect(),
                            pq.read_table(f"{root}/patron.parquet").to_pylist())
     assert got == want
+
+
+def cut_by_time(root, feed, names, parts):
+    """Write each table as ``parts`` files holding the same time slices."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    stamps = pa.concat_arrays([pq.read_table(f"{root}/{n}.parquet").column("ts").combine_chunks()
+                               for n in names]).sort()
+    bounds = [stamps[len(stamps) * i // parts] for i in range(1, parts)]
+    for name in names:
+        table = pq.read_table(f"{root}/{name}.parquet")
+        lows = [None, *bounds]
+        highs = [*bounds, None]
+        for i, (lo, hi) in enumerate(zip(lows, highs)):
+            keep = pa.array([True] * table.num_rows)
+            if lo is not None:
+                keep = pc.and_(keep, pc.greater_equal(table.column("ts"), lo))
+            if hi is not None:
+                keep = pc.and_(keep, pc.less(table.column("ts"), hi))
+            pq.write_table(table.filter(keep), f"{feed}/{name}-{i:03d}.parquet")
+
+
+def test_live_loyalty_in_time_slices_equals_batch_ledger(spark, feed):
+    root = data_dir("odd")
+    cut_by_time(root, feed, ("order_request", "cancel_request", "master_change"), 4)
+    got = {r["customer_id"]: (r["loyalty_points"], r["total_spent"])
+           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), max_files=1, root=root,
+                                           horizon_days=100_000).collect()}
+    want = _final_balances(order_jobs.loyalty_ledger(spark, root).collect(),
+                           pq.read_table(f"{root}/patron.parquet").to_pylist())
+    assert got == want
