@@ -97,12 +97,13 @@ def _fits_price_map(menu_item: DataFrame) -> bool:
 
 
 def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_kept",
-                clamp: int | None = None, strict: bool = True) -> DataFrame:
+                clamp: int | None = None) -> DataFrame:
     """Add ``subtotal`` and ``all_available`` to each request from its ``lines`` array.
 
-    ``strict``: ``all_available`` is false when any line names an unknown or
-    unavailable item.  Not strict (quotes): such lines and lines of zero or less
-    contribute nothing.  ``clamp`` caps each quantity.
+    ``all_available`` is false when any line names an unknown or unavailable
+    item; the subtotal counts only lines with a positive quantity and a known,
+    available item (a caller that rejects on ``all_available`` never uses it
+    otherwise).  ``clamp`` caps each quantity.
     """
     def qty(x):
         q = _qty(x)
@@ -175,7 +176,7 @@ def quote_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFra
     Quantities are clamped to the line limit; unusable lines count for nothing.
     """
     reqs = unique_requests(order_request)
-    p = price_lines(reqs, menu_item, lines="lines", clamp=rules.max_qty, strict=False)
+    p = price_lines(reqs, menu_item, lines="lines", clamp=rules.max_qty)
     # Walk-ins (no customer id) have no balance to look up: keep them out of the
     # join, where their NULL keys would all land in one partition.
     balance = patron.select("customer_id", F.col("loyalty_points").alias("_points"))
