@@ -111,3 +111,14 @@ def test_posting_rerun_writes_the_same_tables(spark, scratch_dir):
         a = sorted(map(tuple, spark.read.parquet(f"{first}/{name}").collect()), key=repr)
         b = sorted(map(tuple, spark.read.parquet(f"{second}/{name}").collect()), key=repr)
         assert a == b, name
+
+
+def test_large_menu_pricing_equals_price_map(spark, monkeypatch):
+    from tillcube.operators import orders as O
+    root = data_dir("odd")
+    by_map = [sorted(map(tuple, f(spark, root).collect()), key=repr)
+              for f in (order_jobs.price_orders, order_jobs.quote_orders)]
+    monkeypatch.setattr(O, "PRICE_MAP_LIMIT", 0)
+    by_join = [sorted(map(tuple, f(spark, root).collect()), key=repr)
+               for f in (order_jobs.price_orders, order_jobs.quote_orders)]
+    assert by_map == by_join
