@@ -1,6 +1,6 @@
 """Run one job from the command line, e.g. with spark-submit:
 
-    spark-submit --py-files tillcube.zip -m tillcube report_revenue /data/canteen --out /data/out/revenue
+    spark-submit --py-files tillcube.zip tillcube/__main__.py report_revenue /data/canteen --out /data/out/revenue
     python -m tillcube dice /data/canteen category=Snacks year=2025 --show
 
 Arguments after the folder are keyword parameters (``name=value``; integers
