@@ -40,15 +40,28 @@ def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
 
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-        available_now: bool = True, name: str | None = None) -> StreamingQuery:
+        available_now: bool = True, name: str | None = None,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Start a micro-batch query that hands each batch to ``on_batch``.
 
     Progress (offsets and operator state) lives in ``checkpoint``; restarting
     with the same checkpoint resumes where the last committed batch ended.  With
     ``available_now`` the query processes what is there and stops.
+
+    Stateful operators keep ``state_partitions`` partitions of state (default:
+    the cluster's total cores).  Spark fixes the number when the query first
+    starts and keeps it in the checkpoint; the session's own shuffle setting is
+    restored as soon as the query has started.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
