@@ -58,8 +58,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "no",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small neighbouring
+    # ranges; merged ranges stay contiguous, so positions remain in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = (ranged.sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     tagged = (tagged.withColumn("_part", F.shiftright("_rid", _POSITION_BITS))
