@@ -24,6 +24,7 @@ def ts(s):
     return T.fromisoformat(s)
 
 
+# Every name, contact and amount below is made up for the test.
 ROWS = {
     "category": [(1, "Meals"), (2, "Drinks"), (3, "Snacks"), (4, "Desserts")],
     "menu_item": [(1, "Chicken Rice", 1, D("65.00"), True), (2, "Noodles", 1, D("45.50"), True),
@@ -214,6 +215,7 @@ REDEMPTION = [  # points, subtotal, redeem -> discount, points_used, total, earn
 
 def _ledger(spark, opening, events):
     from pyspark.sql import functions as F
+    # A made-up customer for the test.
     patron = spark.createDataFrame([(1, "Tess", "N/A", opening, D("0.00"))], schemas.PATRON)
     frames = [loyalty.opening_events(patron)]
     for i, (kind, oid, subtotal, redeem) in enumerate(events):

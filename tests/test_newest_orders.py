@@ -14,6 +14,7 @@ def test_widens_until_enough_customers(spark):
     rows = [(i, 1 if i <= 50 else 999, start + dt.timedelta(hours=i // 2), decimal.Decimal("10.00"), "completed")
             for i in range(1, 301)]
     orders = spark.createDataFrame(rows, schemas.ORDER_HEADER)
+    # A made-up customer for the test.
     patron = spark.createDataFrame([(1, "Ana", "N/A", 0, decimal.Decimal("0.00"))], schemas.PATRON)
     got = [r["order_id"] for r in operations.newest_with_customer(orders, patron, 5).collect()]
     assert got == [50, 49, 48, 47, 46]
