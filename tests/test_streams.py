@@ -98,7 +98,13 @@ def test_live_loyalty_equals_batch_ledger(spark, feed):
 
 
 def cut_by_time(root, feed, names, parts):
-    """Write each table as ``parts`` files holding the same time slices."""
+    """Write each table as ``parts`` files holding the same time slices.
+
+    A file source takes files in modification-time order, so slice i gets a
+    modification time i seconds after the first: files written within one
+    clock tick would otherwise be taken in any order.
+    """
+    import time
     import pyarrow as pa
     import pyarrow.compute as pc
     stamps = pa.concat_arrays([pq.read_table(f"{root}/{n}.parquet").column("ts").combine_chunks()
@@ -114,7 +120,10 @@ def cut_by_time(root, feed, names, parts):
                 keep = pc.and_(keep, pc.greater_equal(table.column("ts"), lo))
             if hi is not None:
                 keep = pc.and_(keep, pc.less(table.column("ts"), hi))
-            pq.write_table(table.filter(keep), f"{feed}/{name}-{i:03d}.parquet")
+            path = f"{feed}/{name}-{i:03d}.parquet"
+            pq.write_table(table.filter(keep), path)
+            stamp = time.time() - 3600 + i
+            os.utime(path, (stamp, stamp))
 
 
 def test_live_loyalty_in_time_slices_equals_batch_ledger(spark, feed):
