@@ -72,9 +72,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.zip_with("places", F.slice("places", F.lit(2), F.greatest("n_words", F.lit(1))),
                    lambda a, b: F.least(F.lit(WINDOW), b - a)), F.lit(0), lambda total, n: total + n)
     names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_distinct", "n_upper", "n_marks")
-    return counted.select("document", F.struct(
-        *[F.col(c).cast("long").alias(c) for c in names],
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words")).alias("stats"))
+    stats = F.struct(*[F.col(c).cast("long").alias(c) for c in names],
+                     F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # A filter on plain columns would move below every step above, each time with a copy of
+    # all expressions it needs; it stays above a generated row.
+    return counted.select("document", F.explode(F.array(stats)).alias("stats"))
 
 
 def base_failed() -> Column:

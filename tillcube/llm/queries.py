@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcube.llm import (line_dedup, mixing, packing, pii, quality_model, quality_rules, simhash_dedup,
+from tillcube.llm import (line_dedup, mixing, packing, passage_dedup, pii, quality_model, quality_rules, simhash_dedup,
                           url_filter, vector_dedup)
 
 
@@ -69,3 +69,9 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     return line_dedup.remove_boilerplate(_table(spark, folder, "documents"))
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur more than once."""
+    left = passage_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
