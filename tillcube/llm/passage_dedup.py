@@ -27,6 +27,7 @@ from tillcube.llm.common import staged
 ANCHOR = 64  # bytes in an anchor's string
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 _POSITION = np.uint64(0xFFFFFFFF)
+_ROWS_AT_ONCE = 200_000
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -142,15 +143,24 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     found = staged(found.filter("repeated OR unsure"), "anchors")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["passage", "id", "size", "at", "known"]
+        seen = set()  # copies of a text that this task has looked up
+        rows, waiting = [], 0
         for batch in batches:
-            out = []
             for key, size, text, ranges in zip(batch["id"], batch["size"], batch["text"], batch["ranges"]):
-                whole = Buckets(text, length).whole.view(np.int64)
-                for r in ranges:
-                    at = np.arange(r["first"], r["last"] + 1)
-                    out.append(pd.DataFrame({"passage": whole[at], "id": key, "size": size, "at": at, "known": r["repeated"]}))
-            if out:
-                yield pd.concat(out)
+                if (key, size) in seen:
+                    continue
+                seen.add((key, size))
+                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
+                known = np.repeat([r["repeated"] for r in ranges], [r["last"] + 1 - r["first"] for r in ranges])
+                whole = Buckets(text, length).whole.view(np.int64)[at]
+                rows.append((whole, np.full(len(at), key), np.full(len(at), size), at, known))
+                waiting += len(at)
+                if waiting > _ROWS_AT_ONCE:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
+                    rows, waiting = [], 0
+        if rows:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
 
     ranges = (found.filter("unsure").groupBy("id", "size")
               .agg(F.collect_list(F.struct("first", "last", "repeated")).alias("ranges")))
