@@ -65,9 +65,9 @@ def test_only_needed_columns_are_read(spark):
     assert "total_amount" not in header_scan and "customer_id" not in header_scan
 
 
-def test_pricing_uses_a_scalar_price_map(spark):
+def test_pricing_joins_the_menu_by_hash(spark):
     text = plan(order_jobs.price_orders(spark, data_dir("sf0.01")))
-    assert "Subquery" in text and "map_from_entries" in text
+    assert "HashJoin" in text and "map_from_entries" not in text
 
 
 def test_dice_over_the_star_prunes_year_partitions(spark, scratch_dir):

@@ -113,12 +113,55 @@ def test_posting_rerun_writes_the_same_tables(spark, scratch_dir):
         assert a == b, name
 
 
-def test_large_menu_pricing_equals_price_map(spark, monkeypatch):
+def test_large_menu_prices_in_batches_and_in_place(spark):
     from tillcube.operators import orders as O
-    root = data_dir("odd")
-    by_map = [sorted(map(tuple, f(spark, root).collect()), key=repr)
-              for f in (order_jobs.price_orders, order_jobs.quote_orders)]
-    monkeypatch.setattr(O, "PRICE_MAP_LIMIT", 0)
-    by_join = [sorted(map(tuple, f(spark, root).collect()), key=repr)
-               for f in (order_jobs.price_orders, order_jobs.quote_orders)]
-    assert by_map == by_join
+    menu = spark.range(60_000).selectExpr("id AS item_id", "CAST(id % 90 + 1 AS DECIMAL(12,2)) AS price", "id % 7 <> 0 AS is_available")
+    requests = spark.range(300).selectExpr(
+        "id AS order_id", "'valid' AS outcome", "array(struct(id * 190 + 1 AS item_id, 2 AS quantity), "
+        "struct(id * 3 + 1 AS item_id, 1 AS quantity)) AS lines_kept")
+    want = {}
+    for i in range(300):
+        items = (i * 190 + 1, i * 3 + 1)
+        want[i] = None if any(x % 7 == 0 for x in items) else 2 * (items[0] % 90 + 1) + items[1] % 90 + 1
+    for price in (O.price_lines, O.price_lines_in_place):
+        got = O.priced_requests(requests, menu, price).select("order_id", "subtotal").collect()
+        assert {r[0]: r[1] if r[1] is None else int(r[1]) for r in got} == want
+
+
+def test_posting_keeps_large_ids_and_long_orders_apart(spark):
+    """Made-up requests: ids above 2^53 and an order of 1,500 lines."""
+    from tillcube.operators import posting
+    first = 2 ** 53 + 1
+    requests = spark.createDataFrame([(first + i, 5) for i in range(3)], "order_id BIGINT, customer_id BIGINT").selectExpr(
+        "*", "TIMESTAMP_NTZ'2026-01-01 10:00:00' AS ts", "CAST(NULL AS STRING) AS name_type", "CAST(NULL AS STRING) AS surname",
+        "CAST(NULL AS STRING) AS firstname", "CAST(NULL AS STRING) AS nickname", "'Cash' AS payment_method", "false AS redeem",
+        "array_repeat(struct(CAST(1 AS BIGINT) AS item_id, 1 AS quantity), 1500) AS lines")
+    menu = spark.sql("SELECT CAST(1 AS BIGINT) AS item_id, 'Tea' AS name, CAST(1 AS BIGINT) AS category_id, CAST(2 AS DECIMAL(12,2)) AS price, true AS is_available")
+    patron = spark.sql("SELECT CAST(5 AS BIGINT) AS customer_id, 'A' AS name, 'N/A' AS contact, CAST(0 AS BIGINT) AS loyalty_points, CAST(0 AS DECIMAL(12,2)) AS total_spent")
+    posted = posting.post_orders(requests, menu, patron, 70)
+    assert sorted(r[0] for r in posted.orders.select("order_id").collect()) == [first, first + 1, first + 2]
+    ids = [r[0] for r in posted.lines.select("order_item_id").collect()]
+    assert sorted(ids) == list(range(71, 71 + 4500))
+
+
+def test_restocked_ingredients_read_back(spark, scratch_dir):
+    from tillcube.plans import maintenance
+    from tillcube.sources.sinks import read_table
+    root, out = data_dir("odd"), f"{scratch_dir}/restocked"
+    maintenance.restock_posting(spark, root, out_dir=out).collect()
+    before = {r["ingredient_id"]: r["stock_qty"] for r in spark.read.parquet(f"{root}/ingredient.parquet").collect()}
+    added = {}
+    for r in read_table(spark, f"{out}/restock_log", "restock_log").collect():
+        added[r["ingredient_id"]] = added.get(r["ingredient_id"], 0) + r["qty_added"]
+    got = {r["ingredient_id"]: r["stock_qty"] for r in read_table(spark, f"{out}/ingredient", "ingredient").collect()}
+    assert got == {i: q + added.get(i, 0) for i, q in before.items()}
+
+
+def test_menu_search_takes_a_backslash_literally(spark):
+    from tillcube.operators.operations import menu_search
+    menu = spark.createDataFrame([(1, "a\\b", 1, True), (2, "ab", 1, True)], "item_id BIGINT, name STRING, category_id BIGINT, is_available BOOLEAN")
+    menu = menu.selectExpr("*", "CAST(1 AS DECIMAL(12,2)) AS price")
+    kinds = spark.createDataFrame([(1, "x")], "category_id BIGINT, name STRING")
+    for search in ("a\\b", "a\\"):
+        assert [r["item_id"] for r in menu_search(menu, kinds, search).collect()] == [1]
+

@@ -90,8 +90,7 @@ def test_live_loyalty_equals_batch_ledger(spark, feed):
     for t in ("order_request", "cancel_request", "master_change"):
         cut(root, feed, t, 1)
     got = {r["customer_id"]: (r["loyalty_points"], r["total_spent"])
-           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), root=root,
-                                           horizon_days=100_000).collect()}
+           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), root=root).collect()}
     want = _final_balances(order_jobs.loyalty_ledger(spark, root).collect(),
                            pq.read_table(f"{root}/patron.parquet").to_pylist())
     assert got == want
@@ -130,8 +129,7 @@ def test_live_loyalty_in_time_slices_equals_batch_ledger(spark, feed):
     root = data_dir("odd")
     cut_by_time(root, feed, ("order_request", "cancel_request", "master_change"), 4)
     got = {r["customer_id"]: (r["loyalty_points"], r["total_spent"])
-           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), max_files=1, root=root,
-                                           horizon_days=100_000).collect()}
+           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), max_files=1, root=root).collect()}
     want = _final_balances(order_jobs.loyalty_ledger(spark, root).collect(),
                            pq.read_table(f"{root}/patron.parquet").to_pylist())
     assert got == want

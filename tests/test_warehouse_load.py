@@ -97,3 +97,8 @@ def test_queries_over_the_stored_star_equal_the_raw_path(spark, scratch_dir):
         raw = [tuple(r) for r in job(spark, root).collect()]
         stored = [tuple(r) for r in job(spark, root, star=star).collect()]
         assert raw == stored, job.__name__
+
+
+def test_a_wrong_existing_warehouse_is_an_error(spark, sf0001, scratch_dir):
+    with pytest.raises(ValueError, match="no committed warehouse"):
+        warehouse_jobs.warehouse_load(spark, sf0001, f"{scratch_dir}/load-wrong", existing=f"{scratch_dir}/no-such-load")

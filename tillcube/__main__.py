@@ -35,11 +35,12 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    try:
-        return int(text)
-    except ValueError:
-        return text
+def _value(job, name: str, text: str):
+    """``text`` as the type the job's parameter is declared with."""
+    declared = str(job.__annotations__.get(name, "str"))
+    if "bool" in declared:
+        return text.lower() in ("true", "yes", "1")
+    return int(text) if "int" in declared else text
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as parquet")
     parser.add_argument("--show", action="store_true", help="print the first rows")
     args = parser.parse_args(argv)
-    kwargs = dict((k, _value(v)) for k, v in (p.split("=", 1) for p in args.params))
+    kwargs = {k: _value(jobs()[args.job], k, v) for k, v in (p.split("=", 1) for p in args.params)}
     spark = SparkSession.builder.appName(f"tillcube-{args.job}").getOrCreate()
     result = jobs()[args.job](spark, args.folder, **kwargs)
     if args.out:

@@ -43,7 +43,7 @@ def restocked_ingredients(ingredient: DataFrame, checked: DataFrame) -> DataFram
              .agg(F.sum("qty_added").alias("_added")))
     out = (ingredient.join(added, "ingredient_id", "left")
            .withColumn("stock_qty", F.col("stock_qty") + F.coalesce("_added", F.lit(0))))
-    return out.drop("_added")
+    return conform(out, schemas.INGREDIENT)
 
 
 def restock_log(checked: DataFrame) -> DataFrame:

@@ -142,13 +142,14 @@ def fold_events(events: DataFrame, emit_balances: bool = False, rules=RULES) ->
                     out.append(("event", cid, seq, "reset", None, True, None, None, None, None,
                                 points, spent))
             if out:
-                yield pd.DataFrame(out, columns=_FOLD_NAMES)
+                yield pd.DataFrame(out, columns=_FOLD_NAMES, dtype=object)
                 out = []
         close()
         if out:
-            yield pd.DataFrame(out, columns=_FOLD_NAMES)
+            yield pd.DataFrame(out, columns=_FOLD_NAMES, dtype=object)
 
-    # No NULLs reach pandas, so 64-bit columns stay integers there; -1 marks
+    # No NULLs reach pandas, so 64-bit columns stay integers there (and leave as
+    # objects, since a gap would turn them into floats); -1 marks
     # a cancel of a stored order that gives nothing back.
     filled = events.fillna({"order_id": 0, "subtotal_c": 0, "redeem": False, "tracked": False,
                             "hist_total_c": -1, "open_points": 0, "open_spent_c": 0})

@@ -202,7 +202,7 @@ def menu_search(menu_item: DataFrame, category: DataFrame, search: str | None =
     in category-name, item-name order.  ``%`` and ``_`` in the search are wildcards."""
     items = menu_item.join(category.select("category_id", F.col("name").alias("category_name")),
                            "category_id")
-    pattern = (search or "").strip(TRIM_CHARS)
+    pattern = (search or "").strip(TRIM_CHARS).replace("\\", "\\\\")  # a backslash stands for itself
     if pattern:
         items = items.filter(F.col("name").ilike(f"%{pattern}%"))
     if category_id is not None:

@@ -1,11 +1,8 @@
 """Order requests: validation, walk-in registration, pricing, redemption, quotes.
 
 A failed request becomes a row with a reason; one failure never stops a batch.
-Requests carry their lines as an array, so validation and pricing are array
-expressions on each row.  Prices come from the menu, a master table of fixed
-size: when it is small enough (checked) it is folded into one price map, a
-scalar subquery every task receives once, and requests are priced without any
-shuffle; a larger menu is joined line by line instead.
+Requests carry their lines as an array, which validation checks in place; pricing
+joins the lines to the menu and sums them per order.
 """
 
 from __future__ import annotations
@@ -18,9 +15,6 @@ from tillcube.functions.money import amount, points_earned, redemption
 from tillcube.functions.text import walk_in_name
 from tillcube.rules import NO_CONTACT, RULES
 
-# Largest menu folded into a single price map; beyond it lines are joined.
-PRICE_MAP_LIMIT = 200_000
-
 LINES = "ARRAY<STRUCT<item_id: BIGINT, quantity: INT>>"
 
 
@@ -85,17 +79,6 @@ def register_walkins(checked: DataFrame, patron: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- pricing
 
-def _price_map(menu_item: DataFrame) -> Column:
-    """Map of available item id to current price, as a scalar subquery: computed
-    once per query and handed to every task."""
-    avail = menu_item.filter(F.col("is_available"))
-    return avail.agg(F.map_from_entries(F.collect_list(F.struct("item_id", "price")))).scalar()
-
-
-def _fits_price_map(menu_item: DataFrame) -> bool:
-    return menu_item.limit(PRICE_MAP_LIMIT + 1).count() <= PRICE_MAP_LIMIT
-
-
 def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_kept",
                 clamp: int | None = None) -> DataFrame:
     """Add ``subtotal`` and ``all_available`` to each request from its ``lines`` array.
@@ -103,33 +86,13 @@ def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_k
     ``all_available`` is false when any line names an unknown or unavailable
     item; the subtotal counts only lines with a positive quantity and a known,
     available item (a caller that rejects on ``all_available`` never uses it
-    otherwise).  ``clamp`` caps each quantity.
+    otherwise).  ``clamp`` caps each quantity.  Lines join the menu by hash, so a
+    line costs the same whatever the menu's size.
     """
     def qty(x):
         q = _qty(x)
         return F.least(q, F.lit(clamp)) if clamp is not None else q
 
-    zero = F.lit(0).cast("decimal(18,2)")
-    if _fits_price_map(menu_item):
-        prices = _price_map(menu_item)
-        priced = requests.withColumn("_prices", prices)
-
-        def price(x):
-            return F.element_at(F.col("_prices"), x["item_id"])
-
-        def known(x):
-            return F.coalesce(F.map_contains_key(F.col("_prices"), x["item_id"]), F.lit(False))
-
-        def usable(x):
-            return (qty(x) > 0) & known(x)
-
-        subtotal = F.aggregate(
-            F.filter(lines, usable), zero,
-            lambda acc, x: (acc + qty(x) * price(x)).cast("decimal(18,2)"))
-        ok = F.forall(lines, known)
-        return (priced.withColumn("subtotal", subtotal)
-                .withColumn("all_available", F.coalesce(ok, F.lit(True))).drop("_prices"))
-    # Large menu: one row per line, joined to the menu and summed back per order.
     avail = menu_item.filter(F.col("is_available")).select("item_id", "price")
     exploded = requests.select("order_id", F.posexplode_outer(lines).alias("pos", "x"))
     per_line = (exploded.join(avail, F.col("x.item_id") == avail["item_id"], "left")
@@ -138,15 +101,34 @@ def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_k
                      F.sum(F.when((qty(F.col("x")) > 0) & F.col("price").isNotNull(),
                                   qty(F.col("x")) * F.col("price"))).alias("subtotal")))
     return (requests.join(per_line, "order_id", "left")
-            .withColumn("subtotal", F.coalesce(amount(F.col("subtotal")), zero))
+            .withColumn("subtotal", F.coalesce(amount(F.col("subtotal")), F.lit(0).cast("decimal(18,2)")))
             .withColumn("all_available", F.coalesce("all_available", F.lit(True))))
 
 
-def priced_requests(checked: DataFrame, menu_item: DataFrame) -> DataFrame:
+def price_lines_in_place(requests: DataFrame, menu_item: DataFrame) -> DataFrame:
+    """:func:`price_lines` without a join back, for a stream that feeds stateful operators.
+
+    There an aggregation per order is not possible, so each row looks its lines up
+    in one map of the menu's prices; a line costs a search through that map.
+    """
+    avail = menu_item.filter(F.col("is_available"))
+    prices = avail.agg(F.map_from_entries(F.collect_list(F.struct("item_id", "price")))).scalar()
+
+    def price(x):
+        return F.element_at(F.col("_prices"), x["item_id"])
+
+    subtotal = F.aggregate(F.filter("lines_kept", lambda x: price(x).isNotNull()), F.lit(0).cast("decimal(18,2)"),
+                           lambda total, x: (total + _qty(x) * price(x)).cast("decimal(18,2)"))
+    known = F.forall("lines_kept", lambda x: price(x).isNotNull())
+    return (requests.withColumn("_prices", prices).withColumn("subtotal", subtotal)
+            .withColumn("all_available", F.coalesce(known, F.lit(True))).drop("_prices"))
+
+
+def priced_requests(checked: DataFrame, menu_item: DataFrame, price=price_lines) -> DataFrame:
     """Valid requests priced at current menu prices; an unknown or unavailable item
     rejects the order ('item_unavailable')."""
     valid = checked.filter(F.col("outcome") == "valid")
-    p = price_lines(valid, menu_item)
+    p = price(valid, menu_item)
     return (p.withColumn("outcome", F.when(F.col("all_available"), "priced").otherwise("rejected"))
             .withColumn("reason", F.when(~F.col("all_available"), F.lit("item_unavailable")))
             .withColumn("subtotal", F.when(F.col("all_available"), F.col("subtotal"))))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcube import schemas
-from tillcube.functions.frames import conform
+from tillcube.functions.frames import conform, number_rows
 from tillcube.functions.money import points_earned
 from tillcube.operators import orders as O
 from tillcube.operators.loyalty import (ORDER, _event_frame, cents, fold_events, from_cents,
@@ -29,9 +29,6 @@ OUTCOME_COLUMNS = ("order_id BIGINT, outcome STRING, reason STRING, customer_id
                    "subtotal DECIMAL(18,2), discount DECIMAL(18,2), points_used BIGINT, "
                    "total DECIMAL(18,2), earned BIGINT")
 
-# Line ids are order_id * LINE_SLOTS + position, so a rerun gives the same ids.
-LINE_SLOTS = 1000
-
 
 @dataclass
 class Posting:
@@ -44,10 +41,12 @@ class Posting:
     rejects: DataFrame
 
 
-def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFrame, rules=RULES,
+def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFrame, last_line_id: int = 0, rules=RULES,
                 stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> Posting:
     """Post a batch of requests against opening customer balances.
 
+    New lines get ids above ``last_line_id``.
+
     ``stage(df, name)`` may materialise an intermediate result (for instance,
     write it and read it back) so frames used by several outputs are computed
     once.
@@ -104,10 +103,12 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
         F.col("total").alias("total_amount"), F.lit("completed").alias("status")), schemas.ORDER_HEADER)
     prices = menu_item.select("item_id", F.col("price").alias("unit_price"))
     new_lines = (accepted.select("order_id", F.posexplode("lines_kept").alias("pos", "x"))
-                 .select((F.col("order_id") * LINE_SLOTS + F.col("pos") + 1).alias("order_item_id"),
-                         "order_id", F.col("x.item_id").alias("item_id"),
+                 .select("order_id", "pos", F.col("x.item_id").alias("item_id"),
                          F.col("x.quantity").alias("quantity"))
                  .join(prices, "item_id"))
+    # Numbered in order above all stored lines, so ids never meet and a rerun gives the same ones.
+    new_lines = (number_rows(new_lines, [F.col("order_id"), F.col("pos")], "order_item_id")
+                 .withColumn("order_item_id", F.col("order_item_id") + last_line_id))
     new_lines = conform(new_lines, schemas.ORDER_ITEM)
     new_payments = conform(accepted.select(
         F.col("order_id").alias("payment_id"), "order_id", F.col("payment_method").alias("method"),

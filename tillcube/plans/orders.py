@@ -8,6 +8,7 @@ commit it last; rerunning on the same inputs rewrites the same content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcube.functions.frames import work_dir
 from tillcube.operators import loyalty, orders, posting
@@ -64,7 +65,8 @@ def post_requests(spark: SparkSession, t: Tables, folder: str) -> posting.Postin
     the size of the batch, not of the history.  Customer balances change in
     place and are written whole.
     """
-    p = posting.post_orders(t.order_request, t.menu_item, t.patron, stage=stager(spark, folder))
+    last_line = t.order_item.agg(F.max("order_item_id")).first()[0] or 0
+    p = posting.post_orders(t.order_request, t.menu_item, t.patron, last_line, stage=stager(spark, folder))
     write_tables({"order_header": p.orders, "order_item": p.lines, "payment": p.payments,
                   "patron": p.patron, "walkins": p.walkins, "order_rejects": p.rejects}, folder)
     commit(spark, folder, list(POSTED_TABLES))

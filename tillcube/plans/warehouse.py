@@ -65,7 +65,9 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
     fact.  Returns the step log.
     """
     old = {}
-    if existing and committed_tables(spark, existing):
+    if existing:
+        if not committed_tables(spark, existing):
+            raise ValueError(f"no committed warehouse in {existing}")
         old = {d: read_table(spark, f"{existing}/{d}", d) for d in DIMENSIONS}
     # Row counts for the log are observed while the tables are written: no
     # extra pass over any input.

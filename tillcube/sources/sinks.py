@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,9 @@ def committed_tables(spark: SparkSession, folder: str) -> list[str]:
     """Tables of a committed folder; empty when the folder was never committed."""
     try:
         return [r["table"] for r in spark.read.schema("table STRING").json(f"{folder}/{MARKER}").collect()]
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +35,9 @@ def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """Everything the sink wrote so far (empty with the schema when nothing was)."""
     try:
         written = spark.read.schema(ddl).parquet(folder)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ddl)
     return written.select(*schemas.column_names(ddl))
 

@@ -7,9 +7,8 @@ balance as it stands then, as a late request at the counter would.
 
 Orders are request streams validated and priced on arrival (once per order
 id).  A cancel finds its customer through the stored orders and the request
-feed.  The state remembers the net totals of the customer's recent orders so a
-cancel can take back what the order earned; totals older than ``horizon_days``
-are forgotten, which bounds the state of a very active customer.
+feed.  The state remembers the net total of every order not cancelled yet, so a
+cancel takes back what the order earned however late it comes.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillcube.functions.frames import conform, work_dir
 from tillcube.operators import orders as O
-from tillcube.operators.loyalty import CANCEL, LEDGER_COLUMNS, ORDER, RESET, cents, from_cents
+from tillcube.operators.loyalty import CANCEL, ORDER, RESET, cents, from_cents
 from tillcube.rules import RULES
 from tillcube.sources.tables import Tables
 from tillcube.streaming.feeds import read_batches, read_feed, run, write_batch
@@ -41,7 +40,7 @@ def live_events(requests: DataFrame, cancels: DataFrame, changes: DataFrame, men
     """One stream of order, cancel and reset events of known customers, with the
     customer's opening balances attached (a stream-static join)."""
     checked = O.checked_requests(requests, distinct=False)
-    priced = O.priced_requests(checked, menu_item).filter(
+    priced = O.priced_requests(checked, menu_item, O.price_lines_in_place).filter(
         (F.col("outcome") == "priced") & F.col("customer_id").isNotNull())
     order_events = priced.select(
         "customer_id", "ts", F.lit(ORDER).alias("kind"), F.col("order_id").alias("event_id"), "order_id",
@@ -68,12 +67,11 @@ def live_events(requests: DataFrame, cancels: DataFrame, changes: DataFrame, men
     return conform(events.join(opening, "customer_id"), EVENTS)
 
 
-def live_ledger(events: DataFrame, horizon_days: int = 30, rules=RULES) -> DataFrame:
+def live_ledger(events: DataFrame, rules=RULES) -> DataFrame:
     """Replay each micro-batch's events per customer against the remembered balance."""
     peso_c = rules.peso_per_point * 100
     block_pts = rules.points_per_block
     block_c = rules.pesos_per_block * 100
-    horizon = pd.Timedelta(days=horizon_days)
     names = ["customer_id", "seq", "kind", "order_id", "discount_c", "points_used", "total_c",
              "earned", "points", "spent_c"]
 
@@ -99,11 +97,11 @@ def live_ledger(events: DataFrame, horizon_days: int = 30, rules=RULES) -> DataF
                 total = sub - discount
                 earned = total // peso_c
                 points, spent = points + earned - used, spent + total
-                pending[int(r.order_id)] = [total, pd.Timestamp(r.ts).isoformat()]
+                pending[int(r.order_id)] = total
                 out.append((cid, seq, "order", int(r.order_id), discount, used, total, earned, points, spent))
             elif kind == CANCEL:
                 oid = int(r.order_id)
-                total = pending.pop(oid, [None])[0]
+                total = pending.pop(oid, None)
                 if total is None and not pd.isna(r.stored_total_c) and oid not in done:
                     total = int(r.stored_total_c)
                     done.add(oid)
@@ -113,10 +111,8 @@ def live_ledger(events: DataFrame, horizon_days: int = 30, rules=RULES) -> DataF
             else:
                 points = 0
                 out.append((cid, seq, "reset", None, None, None, None, None, points, spent))
-        latest = pd.Timestamp(rows["ts"].max())
-        pending = {k: v for k, v in pending.items() if latest - pd.Timestamp(v[1]) <= horizon}
         state.update((points, spent, seq, json.dumps(pending), json.dumps(sorted(done))))
-        yield pd.DataFrame(out, columns=names)
+        yield pd.DataFrame(out, columns=names, dtype=object)
 
     return events.groupBy("customer_id").applyInPandasWithState(
         replay, LIVE_LEDGER, STATE, "append", GroupStateTimeout.NoTimeout)
@@ -127,7 +123,7 @@ BALANCES = "customer_id BIGINT, loyalty_points BIGINT, total_spent DECIMAL(18,2)
 
 def stream_loyalty(spark: SparkSession, feed: str, out_dir: str | None = None,
                    max_files: int | None = None, available_now: bool = True,
-                   root: str | None = None, horizon_days: int = 30) -> DataFrame:
+                   root: str | None = None) -> DataFrame:
     """Run live loyalty over the request, cancel and change files in ``feed``;
     return every customer's balances so far."""
     out = work_dir(spark, out_dir, "stream-loyalty")
@@ -141,7 +137,7 @@ def stream_loyalty(spark: SparkSession, feed: str, out_dir: str | None = None,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/ledger", batch_id)
 
-    run(live_ledger(events, horizon_days), on_batch, f"{out}/_checkpoint", available_now).awaitTermination()
+    run(live_ledger(events), on_batch, f"{out}/_checkpoint", available_now).awaitTermination()
     ledger = read_batches(spark, f"{out}/ledger", LIVE_LEDGER)
     last = ledger.groupBy("customer_id").agg(F.max_by(F.struct("points", "spent_c"), "seq").alias("_b"))
     out_df = (t.patron.join(last, "customer_id", "left")
@@ -149,12 +145,3 @@ def stream_loyalty(spark: SparkSession, feed: str, out_dir: str | None = None,
                       F.coalesce(F.col("_b.points"), F.col("loyalty_points")).alias("loyalty_points"),
                       F.coalesce(from_cents(F.col("_b.spent_c")), F.col("total_spent")).alias("total_spent")))
     return conform(out_df, BALANCES)
-
-
-def ledger_view(ledger: DataFrame) -> DataFrame:
-    """Live ledger rows in the batch ledger's shape (amounts in pesos)."""
-    out = ledger.select("customer_id", "seq", "kind", "order_id",
-                        from_cents(F.col("discount_c")).alias("discount"), "points_used",
-                        from_cents(F.col("total_c")).alias("total"), "earned", "points",
-                        from_cents(F.col("spent_c")).alias("spent"))
-    return conform(out, LEDGER_COLUMNS)
