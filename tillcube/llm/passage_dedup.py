@@ -163,7 +163,7 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
 
     ranges = (found.filter("unsure").groupBy("id", "size")
-              .agg(F.collect_list(F.struct("first", "last", "repeated")).alias("ranges")))
+              .agg(F.collect_set(F.struct("first", "last", "repeated")).alias("ranges")))
     single = (texts.join(ranges, ["id", "size"]).select("id", "size", "text", "ranges")
               .mapInPandas(passages, "passage long, id long, size long, at long, known boolean")
               .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("passage")))
@@ -184,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     body = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", F.xxhash64(body).alias("id"), F.octet_length(body).cast("long").alias("size"), body.alias("text"))
     stretches = (repeated_stretches(rows.select("id", "size", "text"), length)
-                 .groupBy("id", "size").agg(F.collect_list(F.struct("first", "last")).alias("stretches")))
+                 .groupBy("id", "size").agg(F.collect_set(F.struct("first", "last")).alias("stretches")))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
