@@ -212,8 +212,12 @@ def made_up_examples(count: int = 500, seed: int = 5) -> list[tuple[list[str], d
     No corpus has its personal data marked, so the field learns formats from these.
     """
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8)))
-    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+
+    def word() -> str:
+        return "".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8)))
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("0123456789", k=n))
 
     def entity(kind: int) -> str:
         if kind == 0:
