@@ -9,7 +9,7 @@ data of a fixed size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcube import schemas
@@ -64,6 +64,24 @@ def restock_history(checked: DataFrame, ingredient: DataFrame, stock_supplier: D
                    "restock_date TIMESTAMP_NTZ, ingredient_name STRING, supplier_name STRING, unit STRING")
 
 
+def stock_movements(checked: DataFrame, ingredient: DataFrame) -> DataFrame:
+    """Opening stock, accepted quantity and closing stock per ingredient and day with restocks.
+
+    Quantities are summed per day within tasks first; the running sum then covers
+    one row per day, however many restocks an ingredient has.
+    """
+    daily = (checked.filter(F.col("outcome") == "accepted")
+             .groupBy("ingredient_id", F.col("ts").cast("date").alias("day"))
+             .agg(F.coalesce(F.sum("qty_added"), F.lit(0)).alias("restocked")))
+    so_far = F.sum("restocked").over(Window.partitionBy("ingredient_id").orderBy("day"))
+    out = (daily.withColumn("_so_far", so_far)
+           .join(ingredient.withColumnRenamed("name", "ingredient_name"), "ingredient_id")
+           .withColumn("closing_stock", F.col("stock_qty") + F.col("_so_far"))
+           .withColumn("opening_stock", F.col("closing_stock") - F.col("restocked")))
+    return conform(out, "ingredient_id BIGINT, day DATE, ingredient_name STRING, unit STRING, "
+                        "opening_stock DECIMAL(18,2), restocked DECIMAL(18,2), closing_stock DECIMAL(18,2)")
+
+
 def stock_with_flag(ingredient: DataFrame) -> DataFrame:
     out = ingredient.withColumn("is_low", F.col("stock_qty") <= F.col("reorder_level"))
     return conform(out, "ingredient_id BIGINT, name STRING, unit STRING, stock_qty DECIMAL(18,2), "
@@ -103,6 +121,18 @@ SELECT i.ingredient_id, i.name, i.unit,
 FROM ingredient i
 """
 
+STOCK_MOVEMENTS_SQL = f"""
+WITH d AS (SELECT ingredient_id, CAST(ts AS DATE) AS day, sum(qty_added) AS restocked
+           FROM ({CHECKED_RESTOCKS_SQL}) c WHERE reason IS NULL GROUP BY 1, 2)
+SELECT d.ingredient_id, d.day, i.name AS ingredient_name, i.unit,
+       CAST(i.stock_qty + coalesce((SELECT sum(e.restocked) FROM d e WHERE e.ingredient_id = d.ingredient_id
+                                    AND e.day < d.day), 0) AS DECIMAL(18,2)) AS opening_stock,
+       CAST(d.restocked AS DECIMAL(18,2)) AS restocked,
+       CAST(i.stock_qty + (SELECT sum(e.restocked) FROM d e WHERE e.ingredient_id = d.ingredient_id
+                           AND e.day <= d.day) AS DECIMAL(18,2)) AS closing_stock
+FROM d JOIN ingredient i ON i.ingredient_id = d.ingredient_id
+"""
+
 STREAM_STOCK_SQL = f"""
 SELECT ingredient_id, name, unit, stock_qty, reorder_level, stock_qty <= reorder_level AS is_low
 FROM ({RESTOCKED_INGREDIENTS_SQL})

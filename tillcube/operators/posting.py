@@ -23,6 +23,7 @@ from tillcube.functions.money import points_earned
 from tillcube.operators import orders as O
 from tillcube.operators.loyalty import (ORDER, _event_frame, cents, fold_events, from_cents,
                                         opening_events)
+from tillcube.operators.operations import tier
 from tillcube.rules import RULES
 
 OUTCOME_COLUMNS = ("order_id BIGINT, outcome STRING, reason STRING, customer_id BIGINT, "
@@ -130,3 +131,22 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
                .join(checked.drop("outcome", "reason", "customer_id", "lines_kept"), "order_id"))
     return Posting(outcomes, new_orders, new_lines, new_payments, new_patron,
                    conform(walkins, O.WALKIN_COLUMNS), rejects)
+
+
+def tier_changes(before: DataFrame, posted: Posting, vip: int = RULES.vip_points,
+                 regular: int = RULES.regular_points) -> DataFrame:
+    """Customers whose tier differs before and after a posting.
+
+    A walk-in starts at 0 points and is named by the request that registered them.
+    """
+    after = posted.patron.select("customer_id", F.col("loyalty_points").alias("new_points"))
+    known = (before.select("customer_id", F.col("loyalty_points").alias("old_points")).join(after, "customer_id")
+             .withColumn("order_id", F.lit(None).cast("bigint")))
+    walkins = (posted.walkins.select("order_id", "customer_id").join(after, "customer_id")
+               .withColumn("customer_id", F.lit(None).cast("bigint")).withColumn("old_points", F.lit(0).cast("bigint")))
+    out = (known.unionByName(walkins)
+           .withColumn("old_tier", tier(F.col("old_points"), vip, regular))
+           .withColumn("new_tier", tier(F.col("new_points"), vip, regular))
+           .filter(F.col("old_tier") != F.col("new_tier")))
+    return conform(out, "customer_id BIGINT, order_id BIGINT, old_tier STRING, new_tier STRING, "
+                        "old_points BIGINT, new_points BIGINT")
