@@ -5,6 +5,7 @@ the query stops, the rest arrives and the query resumes from its checkpoint.
 """
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -125,11 +126,16 @@ def cut_by_time(root, feed, names, parts):
             os.utime(path, (stamp, stamp))
 
 
-def test_live_loyalty_in_time_slices_equals_batch_ledger(spark, feed):
-    root = data_dir("odd")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_live_loyalty_in_time_slices_equals_batch_ledger(spark, feed, scale):
+    """The stored tables hold no request: orders and cancels are known only once they arrive."""
+    root, stored = data_dir(scale), feed + "-stored"
+    os.makedirs(stored)
+    for name in ("patron", "menu_item", "order_header"):
+        shutil.copyfile(f"{root}/{name}.parquet", f"{stored}/{name}.parquet")
     cut_by_time(root, feed, ("order_request", "cancel_request", "master_change"), 4)
     got = {r["customer_id"]: (r["loyalty_points"], r["total_spent"])
-           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), max_files=1, root=root).collect()}
+           for r in loyalty.stream_loyalty(spark, feed, outputs(feed), max_files=1, root=stored).collect()}
     want = _final_balances(order_jobs.loyalty_ledger(spark, root).collect(),
                            pq.read_table(f"{root}/patron.parquet").to_pylist())
     assert got == want

@@ -6,8 +6,9 @@ holds, so an event applies when it arrives: a late order redeems against the
 balance as it stands then, as a late request at the counter would.
 
 Orders are request streams validated and priced on arrival (once per order
-id).  A cancel finds its customer through the stored orders and the request
-feed.  The state remembers the net total of every order not cancelled yet, so a
+id).  A cancel finds its customer through the orders stored when the query starts
+or, for later orders, by a stream-stream join with the requests: Spark keeps both
+sides, so a cancel that arrives before its order waits for it.  The state remembers the net total of every order not cancelled yet, so a
 cancel takes back what the order earned however late it comes.
 """
 
@@ -36,7 +37,7 @@ LIVE_LEDGER = ("customer_id BIGINT, seq BIGINT, kind STRING, order_id BIGINT, di
 
 
 def live_events(requests: DataFrame, cancels: DataFrame, changes: DataFrame, menu_item: DataFrame,
-                order_header: DataFrame, request_owners: DataFrame, patron: DataFrame) -> DataFrame:
+                order_header: DataFrame, patron: DataFrame) -> DataFrame:
     """One stream of order, cancel and reset events of known customers, with the
     customer's opening balances attached (a stream-static join)."""
     checked = O.checked_requests(requests, distinct=False)
@@ -48,9 +49,10 @@ def live_events(requests: DataFrame, cancels: DataFrame, changes: DataFrame, men
     stored = order_header.filter(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id",
         F.when(F.col("status") == "completed", cents(F.col("total_amount"))).alias("stored_total_c"))
-    owners = stored.unionByName(request_owners.filter(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id", F.lit(None).cast("bigint").alias("stored_total_c"))).dropDuplicates(["order_id"])
-    cancel_events = cancels.join(owners, "order_id").select(
+    cancelled = [cancels.join(stored, "order_id"),
+                 cancels.join(priced.select("order_id", "customer_id"), "order_id")
+                 .withColumn("stored_total_c", F.lit(None).cast("bigint"))]
+    cancel_events = cancelled[0].unionByName(cancelled[1]).select(
         "customer_id", "ts", F.lit(CANCEL).alias("kind"), F.col("cancel_id").alias("event_id"), "order_id",
         "stored_total_c")
     reset_events = (changes.filter((F.col("entity") == "patron") & (F.col("op") == "reset"))
@@ -131,8 +133,7 @@ def stream_loyalty(spark: SparkSession, feed: str, out_dir: str | None = None,
     requests = read_feed(spark, feed, "order_request", max_files).dropDuplicates(["order_id"])
     cancels = read_feed(spark, feed, "cancel_request", max_files).dropDuplicates(["cancel_id"])
     changes = read_feed(spark, feed, "master_change", max_files).dropDuplicates(["change_id"])
-    owners = t.order_request.select("order_id", "customer_id")
-    events = live_events(requests, cancels, changes, t.menu_item, t.order_header, owners, t.patron)
+    events = live_events(requests, cancels, changes, t.menu_item, t.order_header, t.patron)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/ledger", batch_id)
