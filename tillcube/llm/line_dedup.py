@@ -11,6 +11,8 @@ from tillcube.llm.common import text_key
 SKETCH_BITS = 12
 # Counts within so many standard errors of the threshold are settled exactly.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
+# Parts a very common line's rows are split into when lines are looked up.
+SALTS = 32
 
 
 def line_hashes(text: Column) -> Column:
@@ -18,6 +20,17 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
+def among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``line`` is one of ``chosen``.
+
+    Rows are split by the task that read them, which a retried task does not change,
+    so a line in a third of all documents is looked up in many tasks.
+    """
+    every = chosen.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return (lines.withColumn("salt", F.spark_partition_id() % SALTS)
+            .join(every, ["line", "salt"], "left_semi").drop("salt"))
+
+
 def spread_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataFrame:
     """Hashes (column ``line``) of the lines found on at least ``min_sites`` distinct sites.
 
@@ -32,7 +45,7 @@ def spread_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataF
               .filter(F.col("sites") >= min_sites * (1 - MARGIN) - 1))
     clear = F.col("sites") > min_sites * (1 + MARGIN) + 1
     near = spread.filter(~clear).select("line")
-    exact = (lines.join(near, "line", "left_semi").distinct().groupBy("line").count()
+    exact = (among(lines, near).distinct().groupBy("line").count()
              .filter(F.col("count") >= min_sites).select("line"))
     return spread.filter(clear).select("line").union(exact)
 
@@ -51,7 +64,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     rows = docs.select(text_key(F.col("text")).alias("key"), F.struct("*").alias("row"))
     hashed = docs.select(text_key(F.col("text")).alias("key"),
                          F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-    found = (hashed.filter("line IS NOT NULL").join(spread_lines(docs, min_sites, site), "line", "left_semi")
+    found = (among(hashed.filter("line IS NOT NULL"), spread_lines(docs, min_sites, site))
              .groupBy("key").agg(F.collect_set("line").alias("shared")))
     text = F.col("row.text")
     lines = F.split(text, "\n")
