@@ -148,10 +148,7 @@ def test_report_cells_and_export(spark, canteen, scratch_dir):
     assert got[:4] == [(1, ["Monthly Revenue Report"]), (2, ["Generated:", "March 05, 2026 02:07 PM"]), (3, []),
                        (4, ["Year", "Month", "Revenue (P)", "Items Sold", "Cost (P)", "Profit (P)"])]
     import csv
-    import glob
-    written = glob.glob(f"{out}/revenue_report_20260305.csv/part-*")
-    assert len(written) == 1
-    with open(written[0], newline="") as f:
+    with open(f"{out}/revenue_report_20260305.csv", newline="") as f:
         parsed = list(csv.reader(f))
     assert parsed[1:] == [fields for _, fields in got]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tillcube.plans.orders import post_requests
 from tillcube.operators import inventory as I
 from tillcube.operators import loyalty
 from tillcube.sources import ingest
-from tillcube.sources.sinks import (commit, committed_tables, read_table, stager, write_lines, write_table,
-                                    write_tables)
+from tillcube.sources.sinks import (commit, committed_tables, read_state, read_table, save_state, saved_state, stager,
+                                    write_lines, write_table, write_tables)
 from tillcube.sources.tables import Tables
 
 DIMENSIONS = ("dim_category", "dim_menu_item", "dim_customer", "dim_payment_method", "dim_time")
@@ -147,8 +148,7 @@ def csv_line(fields) -> F.Column:
 def report_export(spark: SparkSession, root: str, report_type: str = "revenue",
                   generated_at: dt.datetime | str | None = None, preamble: bool = True,
                   out_dir: str | None = None, star: str | None = None) -> DataFrame:
-    """Write one CSV file '<type>_report_<yyyyMMdd>.csv' (a folder holding one part
-    file) and return its lines after the banner."""
+    """Write one CSV file '<type>_report_<yyyyMMdd>.csv' and return its lines after the banner."""
     t, facts = facts_for(spark, root, star)
     stamp = generated_at or dt.datetime.now().replace(microsecond=0)
     stamp = dt.datetime.fromisoformat(str(stamp))
@@ -161,26 +161,56 @@ def report_export(spark: SparkSession, root: str, report_type: str = "revenue",
         banner = spark.range(1).select(F.lit(0).alias("line_no"), F.lit(REPORT_BANNER).alias("value"))
         text = banner.unionByName(text)
     path = f"{folder}/{report_type}_report_{stamp:%Y%m%d}.csv"
-    write_lines(text, path, "value", ["line_no"])
+    write_lines(text, path, "value", ["line_no"], f"{folder}/_stage/{report_type}_text")
     return staged
 
 
+# Tables a close changes, and the key of each request feed it applies.
+CHANGED = ("patron", "menu_item", "ingredient", "order_header", "order_item", "payment")
+FEEDS = {"order_request": "order_id", "cancel_request": "cancel_id", "restock_request": "restock_id",
+         "master_change": "change_id"}
+
+
+def waiting_requests(t: Tables, applied: DataFrame | None) -> dict[str, DataFrame]:
+    """Each feed's requests that no earlier run has applied."""
+    feeds = {feed: t.read(feed) for feed in FEEDS}
+    if applied is None:
+        return feeds
+    return {feed: rows.join(applied.filter(F.col("feed") == feed).select(F.col("id").alias(FEEDS[feed])),
+                            FEEDS[feed], "left_anti") for feed, rows in feeds.items()}
+
+
 def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
-                     existing_warehouse: str | None = None) -> DataFrame:
+                     existing_warehouse: str | None = None, after: str | None = None) -> DataFrame:
     """Nightly run: master data, then orders, cancellations and restocks, then a
     warehouse reload; returns the freshness check of the new warehouse.
 
-    Each step reads the snapshots the step before it committed.
+    ``after`` is the folder of an earlier close: this one continues from the tables and
+    the warehouse it left, and skips every request already applied.  Without it, the
+    tables under ``root`` are the start.  Each step reads the snapshots the step before
+    it committed; the list of each table's files is written last.
     """
     folder = work_dir(spark, out_dir, "close")
     t = Tables(spark, root)
+    paths = saved_state(spark, after) if after else {n: [t.path(n)] for n in CHANGED}
+    state = read_state(spark, paths)
+    applied = state.pop("applied_request", None)
+    t = t.replaced(**state)
+    t = t.replaced(**waiting_requests(t, applied))
+    write_table(reduce(DataFrame.unionByName, [
+        t.read(feed).select(F.lit(feed).alias("feed"), F.col(key).alias("id")).distinct()
+        for feed, key in FEEDS.items()]), f"{folder}/applied_request")
+    paths["applied_request"] = [*paths.get("applied_request", []), f"{folder}/applied_request"]
+
+    def now(**places: list[str]) -> Tables:
+        paths.update(places)
+        return t.replaced(**read_state(spark, places))
+
     sync_master_data(spark, t, f"{folder}/master")
-    master = {n: read_table(spark, f"{folder}/master/{n}", n) for n in ("patron", "menu_item", "ingredient")}
-    t = t.replaced(**master)
+    t = now(**{n: [f"{folder}/master/{n}"] for n in ("patron", "menu_item", "ingredient")})
     post_requests(spark, t, f"{folder}/posting")
-    posted = {n: t.read(n).unionByName(read_table(spark, f"{folder}/posting/{n}", n))
-              for n in ("order_header", "order_item", "payment")}
-    t = t.replaced(patron=read_table(spark, f"{folder}/posting/patron", "patron"), **posted)
+    t = now(patron=[f"{folder}/posting/patron"],
+            **{n: [*paths[n], f"{folder}/posting/{n}"] for n in ("order_header", "order_item", "payment")})
     cancel = f"{folder}/cancel"
     cancelled = loyalty.cancellations(t.cancel_request, t.order_header)
     write_table(cancelled, f"{cancel}/cancellations")
@@ -188,14 +218,17 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     write_table(loyalty.cancelled_orders(t.order_header, cancelled), f"{cancel}/order_header")
     write_table(loyalty.reversed_balances(t.patron, cancelled), f"{cancel}/patron")
     commit(spark, cancel, ["cancellations", "order_header", "patron"])
-    t = t.replaced(order_header=read_table(spark, f"{cancel}/order_header", "order_header"),
-                   patron=read_table(spark, f"{cancel}/patron", "patron"))
+    t = now(order_header=[f"{cancel}/order_header"], patron=[f"{cancel}/patron"])
     restock = f"{folder}/restock"
     checked = stager(spark, restock)(I.checked_restocks(t.restock_request, t.ingredient, t.stock_supplier),
                                      "checked")
     write_table(I.restocked_ingredients(t.ingredient, checked), f"{restock}/ingredient")
     write_table(I.restock_log(checked), f"{restock}/restock_log")
     commit(spark, restock, ["ingredient", "restock_log"])
-    load_warehouse(spark, t, f"{folder}/warehouse", existing_warehouse)
-    facts = warehouse.build_facts(t)
+    t = now(ingredient=[f"{restock}/ingredient"])
+    star = f"{folder}/warehouse"
+    load_warehouse(spark, t, star, existing_warehouse or (f"{after}/warehouse" if after else None))
+    save_state(spark, folder, paths)
+    facts = warehouse.stored_facts(read_table(spark, f"{star}/fact_sales", "fact_sales"),
+                                   read_table(spark, f"{star}/dim_menu_item", "dim_menu_item"))
     return warehouse.sync_status(t.order_header, facts)

@@ -58,6 +58,9 @@ MASTER_CHANGE = (
     "stock_qty DECIMAL(12,2), reorder_level DECIMAL(12,2)"
 )
 
+# Requests that earlier runs have applied, by feed.
+APPLIED_REQUEST = "feed STRING, id BIGINT"
+
 # Warehouse (star schema).
 DIM_CATEGORY = "category_id BIGINT, category_name STRING"
 DIM_MENU_ITEM = "item_id BIGINT, item_name STRING, unit_price DECIMAL(12,2), cost_price DECIMAL(12,2)"
@@ -99,7 +102,7 @@ WAREHOUSE = {
     "fact_sales": FACT_SALES,
 }
 
-ALL = {**OPERATIONAL, **WAREHOUSE}
+ALL = {**OPERATIONAL, **WAREHOUSE, "applied_request": APPLIED_REQUEST}
 
 
 def struct(ddl: str) -> StructType:

@@ -80,7 +80,38 @@ def stager(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataF
     return stage
 
 
-def write_lines(df: DataFrame, path: str, column: str, order: list) -> None:
-    """Write one text column as a single file of lines, in ``order``."""
+def write_lines(df: DataFrame, path: str, column: str, order: list, parts: str) -> None:
+    """Write one text column as the single file ``path``, in ``order``, by way of the folder ``parts``."""
     (df.repartition(1).sortWithinPartitions(*order).select(F.col(column))
-     .write.mode("overwrite").text(path))
+     .write.mode("overwrite").text(parts))
+    spark = df.sparkSession
+    conf, hadoop = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs
+    written, target = hadoop.Path(f"{parts}/part-*"), hadoop.Path(path)
+    source = written.getFileSystem(conf)
+    hadoop.FileUtil.copy(source, source.globStatus(written)[0].getPath(), target.getFileSystem(conf), target,
+                         False, True, conf)
+
+
+# ----------------------------------------------------------------- tables as a run leaves them
+
+STATE = "_tables"
+
+
+def save_state(spark: SparkSession, folder: str, paths: dict[str, list[str]]) -> None:
+    """Record which files hold each table after a run; written last, so it is also the run's commit."""
+    rows = [(name, path) for name, places in paths.items() for path in places]
+    spark.createDataFrame(rows, "name STRING, path STRING").coalesce(1).write.mode("overwrite").json(f"{folder}/{STATE}")
+
+
+def saved_state(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files of each table after the run that wrote ``folder``; an error if it never finished."""
+    paths: dict[str, list[str]] = {}
+    for row in spark.read.schema("name STRING, path STRING").json(f"{folder}/{STATE}").collect():
+        paths.setdefault(row["name"], []).append(row["path"])
+    if not paths:
+        raise ValueError(f"no finished run in {folder}")
+    return paths
+
+
+def read_state(spark: SparkSession, paths: dict[str, list[str]]) -> dict[str, DataFrame]:
+    return {name: spark.read.schema(schemas.ALL[name]).parquet(*places) for name, places in paths.items()}

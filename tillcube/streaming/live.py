@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcube import schemas
 from tillcube.functions.frames import conform, work_dir
 from tillcube.operators import inventory as I
 from tillcube.operators import orders as O
@@ -54,9 +55,9 @@ def merge_totals(previous: DataFrame, deltas: DataFrame) -> DataFrame:
                    .agg(F.sum("d_orders").alias("d_orders"), F.sum("d_cents").alias("d_cents")), TOTALS)
 
 
-def daily_totals(totals: DataFrame) -> DataFrame:
-    """Days that still have completed orders, with count and net total."""
-    out = (totals.filter(F.col("d_orders") > 0)
+def daily_totals(totals: DataFrame, least: int = 1) -> DataFrame:
+    """Days with at least ``least`` completed orders left, with count and net total."""
+    out = (totals.filter(F.col("d_orders") >= least)
            .withColumnRenamed("d_orders", "completed_orders")
            .withColumn("net_revenue", (F.col("d_cents").cast("decimal(20,0)") / 100)))
     return conform(out, DAILY)
@@ -90,7 +91,8 @@ def stream_daily_kpis(spark: SparkSession, feed: str, out_dir: str | None = None
         write_batch(totals, f"{out}/totals", batch_id)
         touched = batch.select("day").distinct()
         current = read_batches(spark, f"{out}/totals/batch={batch_id}", TOTALS)
-        write_batch(daily_totals(current.join(touched, "day", "left_semi")), f"{out}/updates", batch_id)
+        # A day whose last order was cancelled is an update too, to zero.
+        write_batch(daily_totals(current.join(touched, "day", "left_semi"), least=0), f"{out}/updates", batch_id)
 
     run(deltas, on_batch, f"{out}/_checkpoint", available_now).awaitTermination()
     return daily_totals(latest_totals(spark, f"{out}/totals")).orderBy("day")
@@ -109,6 +111,9 @@ def stream_stock(spark: SparkSession, feed: str, out_dir: str | None = None,
     restocks = read_feed(spark, feed, "restock_request", max_files).dropDuplicates(["restock_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Written once, so the stateful part of the batch runs once for both outputs.
+        write_batch(batch, f"{out}/restocks", batch_id)
+        batch = read_batches(spark, f"{out}/restocks/batch={batch_id}", schemas.RESTOCK_REQUEST)
         checked = I.checked_restocks(batch, t.ingredient, t.stock_supplier)
         write_batch(conform(checked.filter("outcome = 'accepted'"), ACCEPTED), f"{out}/accepted", batch_id)
         write_batch(checked.filter("outcome = 'rejected'"), f"{out}/rejects", batch_id)
@@ -142,8 +147,10 @@ def stream_order_outcomes(spark: SparkSession, feed: str, out_dir: str | None =
     requests = read_feed(spark, feed, "order_request", max_files).dropDuplicates(["order_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes = request_outcomes(batch, menu)
-        write_batch(outcomes, f"{out}/outcomes", batch_id)
+        write_batch(batch, f"{out}/requests", batch_id)
+        batch = read_batches(spark, f"{out}/requests/batch={batch_id}", schemas.ORDER_REQUEST)
+        write_batch(request_outcomes(batch, menu), f"{out}/outcomes", batch_id)
+        outcomes = read_batches(spark, f"{out}/outcomes/batch={batch_id}", OUTCOMES)
         write_batch(outcomes.filter("outcome = 'rejected'"), f"{out}/rejects", batch_id)
 
     run(requests, on_batch, f"{out}/_checkpoint", available_now).awaitTermination()
