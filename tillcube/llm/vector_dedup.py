@@ -17,8 +17,9 @@ SEED = 7
 WIDTH = 4.0
 # Share of linked pairs, at the threshold itself, that no table may bring together.
 MISSED = 1e-4
-# Vectors with nothing in common that a bucket may hold on average.
-CROWD = 256
+# Vectors with nothing in common that a bucket may hold on average.  Comparing a vector
+# with so many costs about as much as moving it to one more table.
+CROWD = 1024
 _BLOCK = 2048
 
 
@@ -69,25 +70,29 @@ def hashed(nodes: DataFrame, tables: int, projections: int, width: float) -> Dat
 
 
 def block_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links within one block of a bucket: per vector its number of links and a joined vector.
+    """Links within blocks of one table's buckets: per vector its number of links and a joined vector.
 
-    Rows of part ``low`` meet rows of part ``high``; a pair that shares a bucket in an
-    earlier table was counted there.  Only one row per vector leaves, whatever the
-    number of pairs.
+    In each bucket, rows of part ``low`` meet rows of part ``high``; a pair that shares
+    a bucket in an earlier table was counted there.  Only one row per vector leaves,
+    whatever the number of pairs.
     """
     table, low, high = (int(rows[c].iloc[0]) for c in ("table", "low", "high"))
     unit, part = unit_rows(rows["embedding"]), rows["part"].to_numpy()
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    codes = np.stack(rows["buckets"].to_numpy())[:, :table]
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    codes = np.stack(rows["buckets"].to_numpy())
+    order = np.argsort(codes[:, table], kind="stable")
+    ends = np.flatnonzero(np.diff(codes[order, table])) + 1
+    codes = codes[:, :table]
     pairs = []
-    for start in range(0, len(left), 256):
-        some = left[start:start + 256]
-        i, j = np.nonzero(unit[some] @ unit[right].T >= threshold)
-        i, j = some[i], right[j]
-        fresh = (i < j) if low == high else np.ones(len(i), bool)
-        fresh[fresh] = ~(codes[i[fresh]] == codes[j[fresh]]).any(axis=1)
-        pairs.append((i[fresh], j[fresh]))
+    for bucket in np.split(order, ends):
+        left, right = bucket[part[bucket] == low], bucket[part[bucket] == high]
+        for start in range(0, len(left), 256):
+            some = left[start:start + 256]
+            i, j = np.nonzero(unit[some] @ unit[right].T >= threshold)
+            i, j = some[i], right[j]
+            fresh = (i < j) if low == high else np.ones(len(i), bool)
+            fresh[fresh] = ~(codes[i[fresh]] == codes[j[fresh]]).any(axis=1)
+            pairs.append((i[fresh], j[fresh]))
     i, j = (np.concatenate(x) for x in zip(*pairs))
     links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
     group = node.copy()
@@ -109,8 +114,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
 
     Equal vectors of a label are one node with a number of copies.  Unit vectors are
     hashed into several tables by quantised random projections; vectors that share a
-    bucket are compared exactly.  A large bucket is cut into parts and every two parts
-    meet in a task of their own.
+    bucket are compared exactly.  Small buckets are compared many at a time; a large one
+    is cut into parts, and every two parts meet in a group of their own.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     sound = F.coalesce(
@@ -134,7 +139,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     blocks = (spots.join(sizes, spot).withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
               .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    found = staged(blocks.groupBy(*spot, "low", "high")
+    blocks = blocks.withColumn("batch", F.pmod("bucket", F.lit(math.ceil(largest / _BLOCK) or 1)))
+    found = staged(blocks.groupBy("label", "dims", "table", "batch", "low", "high")
                    .applyInPandas(lambda block: block_links(block, threshold), "node long, links long, joined long"),
                    "vector-links")
 
