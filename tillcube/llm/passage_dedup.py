@@ -65,9 +65,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(text: bytes, length: int) -> np.ndarray:
-    """One row per anchor: bucket, surroundings, text before, text after, first passage, last passage.
+    """One row per anchor: bucket, surroundings, sides, first passage, last passage.
 
     The passages of ``length`` bytes that share an anchor start in one unbroken range.
+    ``sides`` holds half an identifier each of the text before and after, 0 where there
+    is too little text.  Two that are equal by chance only cause a look-up in vain.
     """
     ids = Buckets(text, length)
     places = np.arange(len(ids.short), dtype=np.uint64)
@@ -78,10 +80,10 @@ def anchors(text: bytes, length: int) -> np.ndarray:
     around = joined(joined(ids.whole[first], ids.whole[last]), ((last - first) << 32 | (at - first)).astype(np.uint64))
     # A passage holds at least half of what it has besides the anchor on one side of it.
     side = (length - ANCHOR) // 2
-    before = np.where(at >= side, ids.double[np.maximum(at - side, 0)], 0)
+    before = np.where(at >= side, ids.double[np.maximum(at - side, 0)] >> 32 | 1, 0)
     follows = at + ANCHOR + side - 128
-    after = np.where(follows < len(ids.double), ids.double[np.minimum(follows, len(ids.double) - 1)], 0)
-    return np.stack([ids.short[at], around, before, after, first.astype(np.uint64), last.astype(np.uint64)], axis=1)
+    after = np.where(follows < len(ids.double), ids.double[np.minimum(follows, len(ids.double) - 1)] >> 32 | 1, 0)
+    return np.stack([ids.short[at], around, before << 32 | after, first.astype(np.uint64), last.astype(np.uint64)], axis=1)
 
 
 def find_anchors(length: int):
@@ -107,17 +109,17 @@ def find_anchors(length: int):
         ids, sizes = np.array(ids, np.int64), np.array(sizes, np.int64)
         _, chosen, group, count = np.unique(rows[:, 1], return_index=True, return_inverse=True, return_counts=True)
         signed = rows.view(np.int64)
-        out = pd.DataFrame(signed[chosen], columns=["bucket", "around", "before", "after", "first", "last"])
+        out = pd.DataFrame(signed[chosen], columns=["bucket", "around", "sides", "first", "last"])
         out["id"], out["size"], out["n"] = ids[owner[chosen]], sizes[owner[chosen]], np.minimum(count, 2)
         yield out
         known = np.flatnonzero(count[group] > 1)
         if len(known):
-            of, start, end = owner[known], signed[known, 4], signed[known, 5]
+            of, start, end = owner[known], signed[known, 3], signed[known, 4]
             new = np.append(True, (of[1:] != of[:-1]) | (start[1:] > end[:-1] + length))
             begin = np.flatnonzero(new)
             finish = np.append(begin[1:], len(known)) - 1
             some = pd.DataFrame({"id": ids[of[begin]], "size": sizes[of[begin]], "first": start[begin], "last": end[finish]})
-            yield some.assign(bucket=some["id"], around=0, before=0, after=0, n=0)[list(out.columns)]
+            yield some.assign(bucket=some["id"], around=0, sides=0, n=0)[list(out.columns)]
     return find
 
 
@@ -126,13 +128,15 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has ``id`` and ``size``, which name a text by its content, and ``text`` as bytes.
     """
-    schema = "bucket long, around long, before long, after long, first long, last long, id long, size long, n int"
+    schema = "bucket long, around long, sides long, first long, last long, id long, size long, n int"
     found = texts.mapInPandas(find_anchors(length), schema).repartition("bucket")
 
     def total(*columns: str) -> Column:
         return F.sum("n").over(Window.partitionBy("bucket", *columns))
 
     found = (found.withColumn("in_bucket", total()).filter("n = 0 OR in_bucket > 1")
+             .withColumn("before", F.shiftrightunsigned("sides", 32))
+             .withColumn("after", F.col("sides").bitwiseAND(0xFFFFFFFF))
              .withColumn("same", total("around"))
              .withColumn("pick", F.row_number().over(Window.partitionBy("bucket", "around").orderBy(F.desc("n"), "id", "first")))
              .withColumn("same_before", F.when(F.col("before") != 0, total("before")).otherwise(0))
