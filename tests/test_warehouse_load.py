@@ -8,7 +8,7 @@ import pytest
 from tests.test_golden import ROWS
 from tillcube import schemas
 from tillcube.plans import warehouse as warehouse_jobs
-from tillcube.sources.sinks import committed_tables
+from tillcube.sources.sinks import open_version
 from tillcube.sources.tables import Tables
 
 D = decimal.Decimal
@@ -25,7 +25,7 @@ def write_tables(spark, root, rows, fmt="parquet"):
 
 
 def table(spark, folder, name):
-    return sorted(tuple(r) for r in spark.read.parquet(f"{folder}/{name}").collect())
+    return sorted(tuple(r) for r in spark.read.parquet(f"{open_version(spark, folder)}/{name}").collect())
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,6 @@ def test_rerun_changes_nothing(spark, loads):
                  "fact_sales"):
         assert table(spark, f"{base}/load2", name) == table(spark, f"{base}/load3", name)
     assert [tuple(r) for r in log2] == [tuple(r) for r in log3]
-    assert committed_tables(spark, f"{base}/load3")
 
 
 def test_log_counts(spark, loads):
@@ -69,7 +68,7 @@ def test_log_counts(spark, loads):
 
 def test_fact_is_partitioned_by_year(spark, loads):
     base, _, _ = loads
-    years = sorted(d for d in os.listdir(f"{base}/load2/fact_sales") if d.startswith("year="))
+    years = sorted(d for d in os.listdir(f"{open_version(spark, f'{base}/load2')}/fact_sales") if d.startswith("year="))
     assert years == ["year=2024", "year=2025"]
 
 
@@ -102,3 +101,21 @@ def test_queries_over_the_stored_star_equal_the_raw_path(spark, scratch_dir):
 def test_a_wrong_existing_warehouse_is_an_error(spark, sf0001, scratch_dir):
     with pytest.raises(ValueError, match="no committed warehouse"):
         warehouse_jobs.warehouse_load(spark, sf0001, f"{scratch_dir}/load-wrong", existing=f"{scratch_dir}/no-such-load")
+
+
+def test_a_load_that_stops_part_way_leaves_the_warehouse_as_it_was(spark, loads, scratch_dir, monkeypatch):
+    base, _, _ = loads
+    folder = f"{scratch_dir}/load-again"
+    warehouse_jobs.warehouse_load(spark, f"{base}/in1", folder)
+    before = {n: table(spark, folder, n) for n in ("dim_menu_item", "fact_sales")}
+
+    def stop(extract):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_jobs.warehouse, "fact_rejects", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse_jobs.warehouse_load(spark, f"{base}/in2", folder, existing=folder)
+    assert before == {n: table(spark, folder, n) for n in before}
+    warehouse_jobs.warehouse_load(spark, f"{base}/in2", folder, existing=folder)
+    assert table(spark, folder, "dim_menu_item") == table(spark, f"{base}/load2", "dim_menu_item")

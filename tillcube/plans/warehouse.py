@@ -19,8 +19,8 @@ from tillcube.plans.orders import post_requests
 from tillcube.operators import inventory as I
 from tillcube.operators import loyalty
 from tillcube.sources import ingest
-from tillcube.sources.sinks import (commit, committed_tables, read_state, read_table, save_state, saved_state, stager,
-                                    write_lines, write_table, write_tables)
+from tillcube.sources.sinks import (commit, open_version, read_state, read_table, save_state, saved_state, stager,
+                                    write_lines, write_table, write_tables, write_version)
 from tillcube.sources.tables import Tables
 
 DIMENSIONS = ("dim_category", "dim_menu_item", "dim_customer", "dim_payment_method", "dim_time")
@@ -58,18 +58,17 @@ def operational_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str | None = None) -> DataFrame:
-    """Upsert the five dimensions into ``existing`` (a committed warehouse folder, if
-    any), rebuild the fact, write everything under ``folder`` and commit.
+    """Upsert the five dimensions into those of ``existing`` (a warehouse folder, if
+    any; it may be ``folder`` itself), rebuild the fact and write a new version of the
+    warehouse in ``folder``.
 
-    The fact is written whole into the new folder, partitioned by year; readers
-    switch to the folder only once its marker exists, so they never see a partial
-    fact.  Returns the step log.
+    The fact is written whole, partitioned by year; readers switch to the new version
+    once all of it is there, so they never see a partial fact.  Returns the step log.
     """
     old = {}
     if existing:
-        if not committed_tables(spark, existing):
-            raise ValueError(f"no committed warehouse in {existing}")
-        old = {d: read_table(spark, f"{existing}/{d}", d) for d in DIMENSIONS}
+        current = open_version(spark, existing)
+        old = {d: read_table(spark, f"{current}/{d}", d) for d in DIMENSIONS}
     # Row counts for the log are observed while the tables are written: no
     # extra pass over any input.
     seen = {k: Observation(k) for k in ("menu", "patron", "days", "fact")}
@@ -85,12 +84,15 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
         "dim_payment_method": warehouse.dim_payment_method(spark, old.get("dim_payment_method")),
         "dim_time": warehouse.dim_time(t.order_header, old.get("dim_time"), days),
     }
-    write_tables(dims, folder)
-    extract = stager(spark, folder)(
-        warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment), "extract")
-    write_table(counted(warehouse.fact_sales(extract), "fact"), f"{folder}/fact_sales", partition_by=["year"])
-    write_table(warehouse.fact_rejects(extract), f"{folder}/fact_rejects")
-    commit(spark, folder, [*DIMENSIONS, "fact_sales", "fact_rejects"])
+
+    def write(version: str) -> None:
+        write_tables(dims, version)
+        extract = stager(spark, version)(
+            warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment), "extract")
+        write_table(counted(warehouse.fact_sales(extract), "fact"), f"{version}/fact_sales", partition_by=["year"])
+        write_table(warehouse.fact_rejects(extract), f"{version}/fact_rejects")
+
+    write_version(spark, folder, write)
     rows = {k: o.get["rows"] for k, o in seen.items()}
     log = [(1, "Categories", "success", None), (2, "Menu Items", "success", rows["menu"]),
            (3, "Customers", "success", rows["patron"]), (4, "Payment Methods", "success", None),
@@ -226,9 +228,9 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     write_table(I.restock_log(checked), f"{restock}/restock_log")
     commit(spark, restock, ["ingredient", "restock_log"])
     t = now(ingredient=[f"{restock}/ingredient"])
-    star = f"{folder}/warehouse"
-    load_warehouse(spark, t, star, existing_warehouse or (f"{after}/warehouse" if after else None))
+    load_warehouse(spark, t, f"{folder}/warehouse", existing_warehouse or (f"{after}/warehouse" if after else None))
     save_state(spark, folder, paths)
+    star = open_version(spark, f"{folder}/warehouse")
     facts = warehouse.stored_facts(read_table(spark, f"{star}/fact_sales", "fact_sales"),
                                    read_table(spark, f"{star}/dim_menu_item", "dim_menu_item"))
     return warehouse.sync_status(t.order_header, facts)

@@ -3,11 +3,14 @@
 A job writes every output table of one run under its own folder and writes a
 ``_committed`` marker last.  Readers open only committed folders, so a run that
 stops part-way is invisible; rerunning it on the same inputs rewrites the same
-folder with the same content.  Paths are never written while being read.
+folder with the same content.  Paths are never written while being read.  The
+warehouse, which readers use while it is loaded again, keeps each load in a folder
+of its own and a list of finished loads.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from tillcube import schemas
 
 MARKER = "_committed"
+VERSIONS = "_versions"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -57,14 +61,38 @@ def commit(spark: SparkSession, folder: str, tables: list[str]) -> None:
     marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
 
 
-def committed_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Tables of a committed folder; empty when the folder was never committed."""
+def current_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number and path of the newest finished version of the tables in ``folder``; ``(0, None)`` without one."""
     try:
-        return [r["table"] for r in spark.read.schema("table STRING").json(f"{folder}/{MARKER}").collect()]
+        newest = (spark.read.schema("number INT, version STRING").json(f"{folder}/{VERSIONS}")
+                  .agg(F.max(F.struct("number", "version"))).first()[0])
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
+        newest = None
+    return (newest["number"], f"{folder}/{newest['version']}") if newest else (0, None)
+
+
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a fresh folder below ``folder``, then make that the current version.
+
+    The switch adds one small file and rewrites none, so readers find the old version
+    or the new one at any moment, and a run that stops part-way changes nothing.
+    """
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    write(f"{folder}/{version}")
+    number = current_version(spark, folder)[0] + 1
+    row = spark.createDataFrame([(number, version)], "number INT, version STRING")
+    row.coalesce(1).write.mode("append").json(f"{folder}/{VERSIONS}")
+    return f"{folder}/{version}"
+
+
+def open_version(spark: SparkSession, folder: str) -> str:
+    """The path of the current version in ``folder``; an error if no run ever finished there."""
+    path = current_version(spark, folder)[1]
+    if path is None:
+        raise ValueError(f"no committed warehouse in {folder}")
+    return path
 
 
 def stager(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
