@@ -147,7 +147,8 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     found = staged(found.filter("repeated OR unsure"), "anchors")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["passage", "id", "size", "at", "known"]
+        # What changes from row to row comes first, side by side: shuffled rows compress better.
+        names = ["passage", "at", "id", "size", "known"]
         seen = set()  # copies of a text that this task has looked up
         rows, waiting = [], 0
         for batch in batches:
@@ -158,7 +159,7 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
                 at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
                 known = np.repeat([r["repeated"] for r in ranges], [r["last"] + 1 - r["first"] for r in ranges])
                 whole = Buckets(text, length).whole.view(np.int64)[at]
-                rows.append((whole, np.full(len(at), key), np.full(len(at), size), at, known))
+                rows.append((whole, at, np.full(len(at), key), np.full(len(at), size), known))
                 waiting += len(at)
                 if waiting > _ROWS_AT_ONCE:
                     yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
@@ -169,7 +170,7 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     ranges = (found.filter("unsure").groupBy("id", "size")
               .agg(F.collect_set(F.struct("first", "last", "repeated")).alias("ranges")))
     single = (texts.join(ranges, ["id", "size"]).select("id", "size", "text", "ranges")
-              .mapInPandas(passages, "passage long, id long, size long, at long, known boolean")
+              .mapInPandas(passages, "passage long, at long, id long, size long, known boolean")
               .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("passage")))
               .filter("n > 1 AND NOT known"))
     return found.filter("repeated").select("id", "size", "first", "last").union(
