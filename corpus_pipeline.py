@@ -8,6 +8,7 @@ return the columns of ``documents``; the last returns packed pieces with their i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcube.llm.common import staged
 from tillcube.llm.line_dedup import remove_boilerplate
@@ -34,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample of the documents with the target shares of sources, languages and topics."""
-    return mix_documents(docs).filter("sampled").select("document.*")
+    """A sample of the documents with the target shares of sources, languages and topics; scarce ones repeat."""
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return mix_documents(docs).filter("sampled").select("document", copies).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillcube.llm import (line_dedup, mixing, packing, passage_dedup, pii, quality_model, quality_rules,
                           simhash_dedup, url_filter, vector_dedup)
 
@@ -188,6 +189,31 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mix_repeats_scarce_values(spark):
+    rng = random.Random(10)
+    # Made-up endings that put a few texts in each topic.
+    endings = ["."] * 60 + [" All rights reserved", " a@b", " x | y"]
+    table = spark.createDataFrame([(i, words(rng, 50) + rng.choice(endings), rng.choice(["en"] * 17 + ["de", "fr", "es"]),
+                                    f"s{min(9, int(rng.expovariate(0.4)))}") for i in range(6000)],
+                                  "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix_documents(table).select("document.*", "topic", "tokens", "rate", "copies", "sampled").collect()
+    total = sum(r["tokens"] for r in mixed)
+    assert abs(sum(r["tokens"] * r["rate"] for r in mixed) / total - 0.7) < 0.001
+    assert all(abs(r["copies"] - r["rate"]) < 1 and r["sampled"] == (r["copies"] > 0) for r in mixed)
+    sizes = Counter()
+    for r in mixed:
+        sizes[r["source"]] += r["tokens"]
+    aims = {s: n ** mixing.SOURCE_POWER for s, n in sizes.items()}
+    wanted = mixing.TARGETS | {"source": {s: n / sum(aims.values()) for s, n in aims.items()}}
+    for kind, shares in wanted.items():
+        for value, share in shares.items():
+            of_value = [r for r in mixed if r[kind] == value]
+            assert abs(sum(r["tokens"] * r["rate"] for r in of_value) / total / 0.7 - share) < 0.002
+            assert abs(sum(r["tokens"] * r["copies"] for r in of_value) / total / 0.7 - share) < 0.02
+    sample = Counter(r["doc_id"] for r in corpus_pipeline.mix_sources(spark, table, "").collect())
+    assert sample == Counter({r["doc_id"]: r["copies"] for r in mixed if r["copies"]})
+
+
 def test_cascade_is_exact_and_rules_fit(spark):
     keys = spark.range(3000).select(F.concat(F.lit("host"), "id").alias("key"))
     listed = keys.filter(F.xxhash64("key") % 7 == 0)

@@ -104,43 +104,27 @@ def raked_cells(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] = T
     return raked.select("source", "lang", "topic", "tokens", "factor")
 
 
-def sampling_rates(cells: DataFrame, keep: float) -> DataFrame:
-    """Turn factors into probabilities ``rate`` that keep about the share ``keep`` of all tokens.
-
-    Rates are in proportion to the factors, up to 1; what cells at 1 cannot give is
-    made up by the others.
-    """
-    cells = staged(cells, "mixing-factors")
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    level = keep
-    for _ in range(30):
-        full = F.col("factor") * level >= 1
-        sums = cells.agg(F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("tokens") * F.col("factor")))).first()
-        at_one, below = sums[0] or 0, sums[1] or 0
-        better = (keep * total - at_one) / below if below else level
-        if better <= level * (1 + 1e-9):
-            break
-        level = better
-    return cells.select("source", "lang", "topic", F.least(F.lit(1.0), F.col("factor") * level).alias("rate"))
-
-
 def mix_documents(docs: DataFrame, keep: float = 0.7, targets: Mapping[str, Mapping[str, float]] = TARGETS,
                   source_power: float = SOURCE_POWER, seed: int = 11) -> DataFrame:
-    """All ``docs`` with their ``topic``, ``tokens``, sampling ``rate`` and whether they are ``sampled``.
-
-    A document is sampled if a hash of its id and text, as a fraction, lies below
-    its rate: the choice is the same on every run and for repeated rows.  Null
-    sources, languages and texts are values of their own.  The rows come as a struct
-    column ``document``, so that no column of theirs can clash.  An empty table gives
-    no rows.
+    """All ``docs`` with their ``topic``, ``tokens``, ``rate``, number of ``copies`` and whether they are ``sampled``.
+
+    The mix has about the share ``keep`` of all tokens.  ``rate`` says how often a
+    document should occur in it; where a source, language or topic has fewer tokens
+    than its target share needs, that is more than once.  ``copies`` is the rate
+    rounded down, or up if a hash of the document's id and text, as a fraction, lies
+    below what the rate has above a whole number: the choice is the same on every run
+    and for repeated rows.  A document with a copy is ``sampled``.  Null sources,
+    languages and texts are values of their own.  The rows come as a struct column
+    ``document``, so that no column of theirs can clash.  An empty table gives no rows.
     """
     rows = docs.select(F.struct("*").alias("document"), "source", "lang",
                        topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
                        token_weight(F.col("text")).alias("tokens"),
                        (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_STEPS)) / _STEPS).alias("draw"))
     cells = rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
-    rates = staged(sampling_rates(raked_cells(staged(cells, "mixing-sizes"), targets, source_power), keep), "mixing-rates")
-    rates = rates.select(F.struct("source", "lang", "topic").alias("cell"), "rate")
+    rates = staged(raked_cells(staged(cells, "mixing-sizes"), targets, source_power)
+                   .select(F.struct("source", "lang", "topic").alias("cell"), (F.col("factor") * keep).alias("rate")), "mixing-rates")
     rows = rows.withColumn("of", F.struct("source", "lang", "topic"))
+    copies = F.floor("rate") + (F.col("draw") < F.col("rate") - F.floor("rate")).cast("long")
     return (rows.join(rates, F.col("of").eqNullSafe(F.col("cell")))
-            .select("document", "topic", "tokens", "rate", (F.col("draw") < F.col("rate")).alias("sampled")))
+            .select("document", "topic", "tokens", "rate", copies.alias("copies"), (copies > 0).alias("sampled")))

@@ -43,9 +43,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's sampling rate for the target mix, and whether it is sampled."""
+    """How often every document should occur in the target mix, and how often it does."""
     return (mixing.mix_documents(_table(spark, folder, "documents"))
-            .select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "rate", "sampled"))
+            .select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "rate", "copies", "sampled"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
