@@ -242,3 +242,31 @@ def test_boilerplate_leaves_copies_and_own_lines(spark, docs, nothing):
         assert cleaned[doc_id]["text"] == want
     assert line_dedup.remove_boilerplate(docs).count() == docs.count()
     assert line_dedup.remove_boilerplate(nothing).count() == 0
+
+
+def test_boilerplate_leaves_short_pages_but_not_copies(spark):
+    rng = random.Random(11)
+    footer, article = [words(rng, 12) for _ in range(3)], [words(rng, 20) for _ in range(8)]
+    notice, letter = words(rng, 30), words(rng, 10)
+    table, want = [], {}
+
+    def add(lines, left):
+        want[len(table)] = "\n".join(left)
+        table.append((len(table), "\n".join(lines), f"s{rng.randrange(12)}"))
+
+    for _ in range(24):
+        long, short, title = words(rng, 90), words(rng, 4), words(rng, 3)
+        add([long, *footer], [long])
+        add([short, *footer], [short])
+        add([long, notice], [long])
+        add([short, notice, title], [short, title])
+        add([title, *article], [title, *article])
+        add([footer[0], letter, notice], [footer[0], letter, notice])
+        changed = [*article]
+        changed[rng.randrange(8)] = short
+        add(changed, changed)
+    add(footer, [])
+    cleaned = line_dedup.remove_boilerplate(spark.createDataFrame(table, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in cleaned} == want
+    assert all(r["removed_lines"] == len(table[r["doc_id"]][1].split("\n")) - len(want[r["doc_id"]].split("\n"))
+               for r in cleaned if want[r["doc_id"]])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcube.llm.common import text_key
+from tillcube.llm.common import staged, text_key
 
 # log2 of a sketch's buckets; its relative error is about 1.04 / sqrt(buckets).
 SKETCH_BITS = 12
@@ -50,31 +50,61 @@ def spread_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataF
     return spread.filter(clear).select("line").union(exact)
 
 
+def shared_lines(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row per distinct text of ``docs`` with any of the lines ``chosen``.
+
+    Returns the text's ``key`` and length ``chars``, and ``shared``: the ``pos``, hash
+    ``line`` and length ``size`` of every such line.
+    """
+    text = F.col("text")
+    sizes = F.transform(F.split(text, "\n"), lambda line: F.length(line) + 1)
+    lines = docs.select(text_key(text).alias("key"), F.length(text).alias("chars"),
+                        F.posexplode(F.arrays_zip(line_hashes(text).alias("line"), sizes.alias("size"))).alias("pos", "at"))
+    lines = lines.select("key", "chars", "pos", "at.line", "at.size").filter("line IS NOT NULL")
+    return among(lines, chosen).groupBy("key", "chars").agg(F.collect_set(F.struct("pos", "line", "size")).alias("shared"))
+
+
+def copied_texts(pages: DataFrame, min_pages: int, max_share: float) -> DataFrame:
+    """The ``key`` of each text in ``pages``, as from :func:`shared_lines`, that is a copy of a whole document.
+
+    A shared line is boilerplate for certain if ``min_pages`` different texts have it
+    beside enough of their own, that is, if shared lines are at most ``max_share`` of
+    them.  Copies, also slightly changed ones, do not count for it.  Any other shared
+    line may have come with its document.  A text is a copy if such lines make up more
+    than ``max_share`` of what it has besides certain boilerplate.
+    """
+    size = F.aggregate("shared", F.lit(0), lambda total, at: total + at["size"])
+    lines = (pages.select("key", "chars", size.alias("all"), F.explode("shared").alias("at"))
+             .select("key", "chars", "all", "at.line", "at.size"))
+    own = F.col("all") <= max_share * F.col("chars")
+    doubtful = (lines.groupBy("line").agg(F.count_distinct(F.when(own, F.col("key"))).alias("pages"))
+                .filter(F.col("pages") < min_pages).select("line"))
+    copied = among(lines, staged(doubtful, "doubtful-lines")).groupBy("key", "chars", "all").agg(F.sum("size").alias("copied"))
+    rest = F.col("chars") - F.col("all") + F.col("copied")
+    return copied.filter(F.least("copied", rest) > max_share * rest).select("key")
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5,
                        site: str = "source") -> DataFrame:
     """``docs`` with cross-site boilerplate lines taken out of ``text``, and ``removed_lines``.
 
-    A line is boilerplate if at least ``min_sites`` distinct sites carry it.  A
-    document whose lines are shared by more than ``max_share`` of its length is a
-    copy of a whole document rather than a page with boilerplate: it stays as it is,
-    for near-duplicate removal to choose one copy.  Other lines, their order and
-    every other column stay unchanged.  Null texts stay null; empty tables and texts
-    give themselves.  An own column named ``removed_lines`` is replaced.
+    A line is boilerplate if at least ``min_sites`` distinct sites carry it.  It goes
+    from every page, however little is left.  Only a copy of a whole document, as
+    :func:`copied_texts` finds them by ``max_share``, stays as it is, for
+    near-duplicate removal to choose one copy.  Other lines, their order
+    and every other column stay unchanged.  Null texts stay null; empty tables and
+    texts give themselves.  An own column named ``removed_lines`` is replaced.
     """
+    pages = staged(shared_lines(docs, staged(spread_lines(docs, min_sites, site), "spread-lines")), "shared-lines")
+    found = (pages.join(staged(copied_texts(pages, min_sites, max_share), "copied-texts"), "key", "left_anti")
+             .select("key", F.array_distinct("shared.line").alias("shared")))
     rows = docs.select(text_key(F.col("text")).alias("key"), F.struct("*").alias("row"))
-    hashed = docs.select(text_key(F.col("text")).alias("key"),
-                         F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-    found = (among(hashed.filter("line IS NOT NULL"), spread_lines(docs, min_sites, site))
-             .groupBy("key").agg(F.collect_set("line").alias("shared")))
     text = F.col("row.text")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("shared", F.xxhash64(F.trim(line))))
-    marked = (rows.join(found, "key", "left")
+    marked = (rows.join(staged(found, "boilerplate"), "key", "left")
               .withColumn("kept", F.when(F.col("shared").isNotNull(), kept)))
-    rest = F.array_join("kept", "\n")
-    marked = marked.withColumn("rest", F.when(F.length(rest) >= (1 - max_share) * F.length(text), rest))
     own = [c for c in docs.columns if c != "removed_lines"]
-    return marked.select(*[F.coalesce("rest", text).alias("text") if c == "text" else F.col("row")[c].alias(c)
+    return marked.select(*[F.coalesce(F.array_join("kept", "\n"), text).alias("text") if c == "text" else F.col("row")[c].alias(c)
                            for c in own],
-                         F.when(F.col("rest").isNotNull(), F.size(lines) - F.size("kept"))
-                         .otherwise(0).alias("removed_lines"))
+                         F.when(F.col("kept").isNotNull(), F.size(lines) - F.size("kept")).otherwise(0).alias("removed_lines"))
