@@ -231,7 +231,7 @@ def _ledger(spark, opening, events):
                                                 "customer_id BIGINT, ts TIMESTAMP_NTZ, kind INT, event_id BIGINT"))
     events_df = frames[0]
     for f in frames[1:]:
-        events_df = events_df.unionByName(loyalty._event_frame(f))
+        events_df = events_df.unionByName(loyalty.event_frame(f))
     return loyalty.loyalty_ledger(events_df).orderBy(F.col("seq")).collect()
 
 

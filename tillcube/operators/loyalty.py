@@ -1,165 +1,18 @@
-"""Loyalty balances: accrual, cancellation and the per-customer event ledger.
-
-A redemption depends on the balance, which depends on every earlier
-redemption, so a customer's events form a true recurrence and a running-sum
-window cannot express it.  Customers are independent, though: events are
-hash-partitioned by customer, sorted within partitions, and folded by
-``mapInPandas``, which streams each partition in Arrow batches and carries only
-the current customer's balance between rows.  Nothing is collected per group,
-so a very active customer costs time in one task but never memory beyond the
-orders still waiting for a cancellation.
-"""
+"""Loyalty balances: accrual, cancellation and the per-customer event ledger."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcube import schemas
 from tillcube.functions.frames import conform
 from tillcube.functions.money import points_earned
+from tillcube.operators.balances import CANCEL, ORDER, RESET, cents, event_frame, from_cents, opening_events, replay
 from tillcube.rules import RULES
 
-# Event kinds, in the order events of the same instant apply.
-OPEN, ORDER, CANCEL, RESET = -1, 0, 1, 2
 KIND_NAMES = {ORDER: "order", CANCEL: "cancel", RESET: "reset"}
 
-EVENT_COLUMNS = (
-    "customer_id BIGINT, ts TIMESTAMP_NTZ, kind INT, event_id BIGINT, order_id BIGINT, "
-    "subtotal_c BIGINT, redeem BOOLEAN, tracked BOOLEAN, hist_total_c BIGINT, "
-    "open_points BIGINT, open_spent_c BIGINT"
-)
-
-FOLD_COLUMNS = (
-    "row_kind STRING, customer_id BIGINT, seq BIGINT, kind STRING, order_id BIGINT, "
-    "known BOOLEAN, discount_c BIGINT, points_used BIGINT, total_c BIGINT, earned BIGINT, "
-    "points BIGINT, spent_c BIGINT"
-)
-
-
-def cents(col) -> F.Column:
-    """An exact decimal amount as whole centavos."""
-    return (col * 100).cast("bigint")
-
-
-def from_cents(col) -> F.Column:
-    return (col.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-
-
-def _event_frame(df: DataFrame) -> DataFrame:
-    """Fill in the columns of ``EVENT_COLUMNS`` a partial event frame lacks."""
-    cols = []
-    for f in schemas.struct(EVENT_COLUMNS).fields:
-        c = F.col(f.name) if f.name in df.columns else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
-def opening_events(patron: DataFrame, events: DataFrame | None = None) -> DataFrame:
-    """One opening row per customer carrying the balances the fold starts from.
-
-    With ``events``, only customers that have events get one: a semi join with
-    the events' distinct customers, so a batch that touches few customers does
-    not shuffle every customer into the fold.
-    """
-    if events is not None:
-        patron = patron.join(events.select("customer_id").distinct(), "customer_id", "left_semi")
-    return _event_frame(patron.select(
-        "customer_id", F.lit(OPEN).alias("kind"), F.col("customer_id").alias("event_id"),
-        F.col("loyalty_points").alias("open_points"),
-        cents(F.col("total_spent")).alias("open_spent_c")))
-
-
-def fold_events(events: DataFrame, emit_balances: bool = False, rules=RULES) -> DataFrame:
-    """Replay each customer's events in (ts, kind, event_id) order.
-
-    ``events`` has ``EVENT_COLUMNS`` and holds one OPEN row per known customer.
-    Emits one 'event' row per event (``known`` false when the customer has no
-    opening row) and, with ``emit_balances``, one 'balance' row per customer
-    that had events, with the closing balances.  Money is in centavos.
-    """
-    peso_c = rules.peso_per_point * 100           # centavos per point earned
-    block_pts = rules.points_per_block            # points per redemption block
-    block_c = rules.pesos_per_block * 100         # centavos per redemption block
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        known = False
-        points = spent = seq = 0
-        pending: dict[int, int] = {}
-        out: list[tuple] = []
-
-        def close():
-            if cur is not None and known and emit_balances and seq > 0:
-                out.append(("balance", cur, None, None, None, True, None, None, None, None, points, spent))
-
-        for pdf in batches:
-            rows = zip(pdf["customer_id"].tolist(), pdf["kind"].tolist(), pdf["order_id"].tolist(),
-                       pdf["subtotal_c"].tolist(), pdf["redeem"].tolist(), pdf["tracked"].tolist(),
-                       pdf["hist_total_c"].tolist(), pdf["open_points"].tolist(),
-                       pdf["open_spent_c"].tolist())
-            for cid, kind, oid, sub, redeem, tracked, hist, op, osp in rows:
-                if cid != cur:
-                    close()
-                    cur, known, points, spent, seq = cid, False, 0, 0, 0
-                    pending.clear()
-                if kind == OPEN:
-                    known, points, spent = True, int(op), int(osp)
-                    continue
-                if not known:
-                    out.append(("event", cid, None, KIND_NAMES[kind], int(oid), False,
-                                None, None, None, None, None, None))
-                    continue
-                seq += 1
-                if kind == ORDER:
-                    sub = int(sub)
-                    discount = 0
-                    if redeem and points >= block_pts:
-                        discount = min((points // block_pts) * block_c, sub)
-                    used = (discount // block_c) * block_pts
-                    total = sub - discount
-                    earned = total // peso_c
-                    points += earned - used
-                    spent += total
-                    if tracked:
-                        pending[int(oid)] = total
-                    out.append(("event", cid, seq, "order", int(oid), True, discount, used, total,
-                                earned, points, spent))
-                elif kind == CANCEL:
-                    total = pending.pop(int(oid), None)
-                    if total is None and hist >= 0:
-                        total = int(hist)
-                    if total is not None:
-                        points = max(0, points - total // peso_c)
-                        spent = max(0, spent - total)
-                    out.append(("event", cid, seq, "cancel", int(oid), True, None, None, None, None,
-                                points, spent))
-                else:
-                    points = 0
-                    out.append(("event", cid, seq, "reset", None, True, None, None, None, None,
-                                points, spent))
-            if out:
-                yield pd.DataFrame(out, columns=_FOLD_NAMES, dtype=object)
-                out = []
-        close()
-        if out:
-            yield pd.DataFrame(out, columns=_FOLD_NAMES, dtype=object)
-
-    # No NULLs reach pandas, so 64-bit columns stay integers there (and leave as
-    # objects, since a gap would turn them into floats); -1 marks
-    # a cancel of a stored order that gives nothing back.
-    filled = events.fillna({"order_id": 0, "subtotal_c": 0, "redeem": False, "tracked": False,
-                            "hist_total_c": -1, "open_points": 0, "open_spent_c": 0})
-    ordered = (filled.repartition("customer_id")
-               .sortWithinPartitions("customer_id", F.asc_nulls_first("ts"), "kind", "event_id"))
-    return ordered.mapInPandas(fold, FOLD_COLUMNS)
-
-
-_FOLD_NAMES = [c.strip().split(" ")[0] for c in FOLD_COLUMNS.split(",")]
-
 
 # ----------------------------------------------------------------- ledger
 
@@ -168,55 +21,56 @@ LEDGER_COLUMNS = ("customer_id BIGINT, seq BIGINT, kind STRING, order_id BIGINT,
                   "spent DECIMAL(18,2)")
 
 
-def ledger_events(priced: DataFrame, cancel_request: DataFrame, master_change: DataFrame,
-                  order_header: DataFrame, patron: DataFrame) -> DataFrame:
-    """Orders, cancellations and resets of every customer, plus opening rows.
+def order_and_cancel_events(orders: DataFrame, cancels: DataFrame, order_header: DataFrame,
+                            at: tuple[str, ...] = ("ts",)) -> DataFrame:
+    """Events of priced ``orders (order_id, customer_id, subtotal, redeem, ts)`` and of the ``cancels`` of their customers.
 
-    A cancel is attributed to the customer of the order it names: a priced
-    request or a stored order.  For a stored order only the first cancel can
-    change anything, and only if the order was completed; for a request order
-    the fold itself remembers the net total, but only for orders some cancel
-    names (``tracked``), so its memory stays small.
+    A cancel is attributed to the customer of the order it names: one of ``orders`` or
+    a stored one.  The first cancel of a stored order counts, and only if the order was
+    completed; of a new order, the first that does not come before the order by ``at``.  What it takes back is
+    known here, unless the order redeems points.
     """
+    when = F.struct(*at, "cancel_id")
+    placed = orders.select("order_id", "customer_id", F.when(~F.col("redeem"), cents(F.col("subtotal"))).alias("total_c"),
+                           F.col("redeem").alias("replayed"), F.struct(*at).alias("placed"))
+    stored = order_header.filter(F.col("customer_id").isNotNull()).select(
+        "order_id", "customer_id", F.when(F.col("status") == "completed", cents(F.col("total_amount"))).otherwise(0).alias("total_c"),
+        F.lit(False).alias("replayed"), F.lit(None).cast(placed.schema["placed"].dataType).alias("placed"))
+    named = (cancels.join(placed.unionByName(stored), "order_id")
+             .withColumn("counts", F.col("placed").isNull() | (F.struct(*at) >= F.col("placed"))))
+    first = named.filter("counts").groupBy("order_id").agg(F.min(when).alias("first"), F.bool_or("replayed").alias("tracked"))
+    acts = F.col("counts") & when.eqNullSafe(F.col("first"))
+    cancel_events = (named.join(first.drop("tracked"), "order_id", "left")
+                     .withColumn("hist_total_c", F.when(~acts | F.col("first").isNull(), 0).otherwise(F.col("total_c")))
+                     .withColumn("kind", F.lit(CANCEL)).withColumn("event_id", F.col("cancel_id")))
+    order_events = (orders.join(first.select("order_id", "tracked"), "order_id", "left")
+                    .withColumn("kind", F.lit(ORDER)).withColumn("event_id", F.col("order_id"))
+                    .withColumn("tracked", F.coalesce("tracked", F.lit(False)))
+                    .withColumn("subtotal_c", cents(F.col("subtotal"))))
+    return event_frame(order_events).unionByName(event_frame(cancel_events))
+
+
+def ledger_events(priced: DataFrame, cancel_request: DataFrame, master_change: DataFrame,
+                  order_header: DataFrame, patron: DataFrame) -> DataFrame:
+    """Orders, cancellations and resets of every customer, plus opening rows."""
     orders = priced.filter((F.col("outcome") == "priced") & F.col("customer_id").isNotNull())
-    cancels = cancel_request.dropDuplicates(["cancel_id"])
-    first = cancels.groupBy("order_id").agg(F.min(F.struct("ts", "cancel_id")).alias("_first"))
-    targets = first.select("order_id", F.lit(True).alias("tracked"))
-    order_events = (orders.join(targets, "order_id", "left")
-                    .select("customer_id", "ts", F.lit(ORDER).alias("kind"),
-                            F.col("order_id").alias("event_id"), "order_id",
-                            cents(F.col("subtotal")).alias("subtotal_c"), "redeem",
-                            F.coalesce("tracked", F.lit(False)).alias("tracked")))
-    owners_req = orders.select("order_id", "customer_id", F.lit(None).cast("bigint").alias("_hist"),
-                               F.lit(False).alias("_stored"))
-    owners_hist = order_header.filter(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id",
-        F.when(F.col("status") == "completed", cents(F.col("total_amount"))).alias("_hist"),
-        F.lit(True).alias("_stored"))
-    owners = owners_req.unionByName(owners_hist)
-    cancel_events = (cancels.join(owners, "order_id").join(first, "order_id")
-                     .select("customer_id", "ts", F.lit(CANCEL).alias("kind"),
-                             F.col("cancel_id").alias("event_id"), "order_id",
-                             F.when(F.col("_stored") & (F.struct("ts", "cancel_id") == F.col("_first")),
-                                    F.col("_hist")).alias("hist_total_c")))
     resets = (master_change.filter((F.col("entity") == "patron") & (F.col("op") == "reset"))
               .dropDuplicates(["change_id"])
               .select(F.col("target_id").alias("customer_id"), "ts", F.lit(RESET).alias("kind"),
                       F.col("change_id").alias("event_id")))
-    events = (_event_frame(order_events).unionByName(_event_frame(cancel_events))
-              .unionByName(_event_frame(resets)))
+    events = (order_and_cancel_events(orders, cancel_request.dropDuplicates(["cancel_id"]), order_header)
+              .unionByName(event_frame(resets)))
     return events.unionByName(opening_events(patron, events))
 
 
 def loyalty_ledger(events: DataFrame, rules=RULES) -> DataFrame:
     """Each event of each known customer with its effect and the balances after it."""
-    folded = fold_events(events, rules=rules).filter(F.col("known"))
-    out = folded.select(
-        "customer_id", "seq", "kind", "order_id",
-        from_cents(F.col("discount_c")).alias("discount"), "points_used",
-        from_cents(F.col("total_c")).alias("total"), "earned", "points",
-        from_cents(F.col("spent_c")).alias("spent"))
-    return conform(out, LEDGER_COLUMNS)
+    kind = F.create_map(*[F.lit(x) for pair in KIND_NAMES.items() for x in pair])
+    out = replay(events, rules=rules).each_event()
+    return conform(out.select(
+        "customer_id", "seq", kind[F.col("kind")].alias("kind"), "order_id", from_cents(F.col("discount_c")).alias("discount"),
+        "points_used", from_cents(F.col("total_c")).alias("total"), "earned", "points",
+        from_cents(F.col("spent_c")).alias("spent")), LEDGER_COLUMNS)
 
 
 # ----------------------------------------------------------------- batch rules

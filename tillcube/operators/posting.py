@@ -21,8 +21,7 @@ from tillcube import schemas
 from tillcube.functions.frames import conform, number_rows
 from tillcube.functions.money import points_earned
 from tillcube.operators import orders as O
-from tillcube.operators.loyalty import (ORDER, _event_frame, cents, fold_events, from_cents,
-                                        opening_events)
+from tillcube.operators.balances import ORDER, Replay, cents, event_frame, from_cents, opening_events, replay
 from tillcube.operators.operations import tier
 from tillcube.rules import RULES
 
@@ -64,15 +63,10 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
     member_orders = ok.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "ts", F.lit(ORDER).alias("kind"), F.col("order_id").alias("event_id"),
         "order_id", cents(F.col("subtotal")).alias("subtotal_c"), "redeem")
-    member_events = _event_frame(member_orders)
-    folded = stage(fold_events(member_events.unionByName(opening_events(patron, member_events)),
-                               emit_balances=True, rules=rules), "folded")
-    events = folded.filter(F.col("row_kind") == "event")
-    member = events.select(
-        "order_id", F.when(F.col("known"), "accepted").otherwise("rejected").alias("outcome"),
-        F.when(~F.col("known"), F.lit("unknown_customer")).alias("reason"), "customer_id",
-        from_cents(F.col("discount_c")).alias("discount"), "points_used",
-        from_cents(F.col("total_c")).alias("total"), "earned")
+    member_events = event_frame(member_orders)
+    replayed = replay(member_events.unionByName(opening_events(patron, member_events)), rules=rules)
+    replayed.runs = stage(replayed.runs, "replayed")
+    member = members_of(ok.filter(F.col("customer_id").isNotNull()), patron, replayed, rules)
 
     # Walk-ins start at zero points: nothing to redeem.
     walkin_ok = ok.filter(F.col("customer_id").isNull()).select(
@@ -116,7 +110,7 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
         F.col("total").alias("amount_paid")), schemas.PAYMENT)
 
     # Closing balances exist only for customers with requests in the batch.
-    balances = folded.filter(F.col("row_kind") == "balance").select(
+    balances = replayed.balances().select(
         "customer_id", F.col("points").alias("_points"), from_cents(F.col("spent_c")).alias("_spent"))
     members = (patron.join(balances, "customer_id", "left")
                .withColumn("loyalty_points", F.coalesce("_points", "loyalty_points"))
@@ -133,6 +127,25 @@ def post_orders(order_request: DataFrame, menu_item: DataFrame, patron: DataFram
                    conform(walkins, O.WALKIN_COLUMNS), rejects)
 
 
+def members_of(orders: DataFrame, patron: DataFrame, replayed: Replay, rules=RULES) -> DataFrame:
+    """Outcome of each priced order with a customer id: accepted if the customer exists.
+
+    Only redeeming orders take their amounts from the replay; others pay what they cost.
+    """
+    known = patron.select("customer_id", F.lit(True).alias("_known"))
+    chained = replayed.chained_orders()
+    found = orders.join(known, "customer_id", "left").join(chained, "order_id", "left")
+    accepted = F.col("_known").isNotNull()
+    amounts = {"discount": F.coalesce(from_cents(F.col("discount_c")), F.lit(0).cast("decimal(18,2)")),
+               "points_used": F.coalesce("points_used", F.lit(0)),
+               "total": F.coalesce(from_cents(F.col("total_c")), F.col("subtotal")),
+               "earned": F.coalesce("earned", points_earned(F.col("subtotal"), rules.peso_per_point))}
+    return found.select(
+        "order_id", F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
+        F.when(~accepted, F.lit("unknown_customer")).alias("reason"), "customer_id",
+        *[F.when(accepted, value).alias(name) for name, value in amounts.items()])
+
+
 def tier_changes(before: DataFrame, posted: Posting, vip: int = RULES.vip_points,
                  regular: int = RULES.regular_points) -> DataFrame:
     """Customers whose tier differs before and after a posting.
