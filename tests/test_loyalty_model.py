@@ -133,3 +133,43 @@ def test_ledger_matches_sequential_model(spark, scale):
         state[cid] = (points, spent, seq, live_totals, cancelled)
     got = sorted(tuple(r) for r in order_jobs.loyalty_ledger(spark, root).collect())
     assert got == sorted(want)
+
+
+def test_a_busy_customer_is_summed_up_by_day(spark):
+    """Made-up events, most of one customer: equal to a plain replay, with few rows left to replay in order."""
+    import datetime as dt
+    import random
+
+    from tillcube import schemas
+    from tillcube.operators import balances as B
+    rng = random.Random(2)
+    start = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(6000):
+        kind = rng.choice([B.ORDER] * 40 + [B.CANCEL] * 8 + [B.RESET])
+        redeem = kind == B.ORDER and rng.random() < 0.01
+        back = rng.choice([0, 700_000, 12_345]) if kind == B.CANCEL else None
+        rows.append((rng.choice([1, 1, 2, 3]), start + dt.timedelta(minutes=rng.randrange(30 * 1440)), kind, i, i,
+                     rng.randrange(50_000), redeem, False, back, None, None, None))
+    patron = spark.createDataFrame([(1, "A", "", 40, D(7)), (2, "B", "", 0, D(0))], schemas.PATRON)
+    events = spark.createDataFrame(rows, B.EVENT_COLUMNS)
+    replayed = B.replay(events.unionByName(B.opening_events(patron)))
+    want, state = [], {1: [40, 700, 0], 2: [0, 0, 0]}
+    for customer, _, kind, _, order_id, subtotal, redeem, _, back, *_ in sorted(rows, key=lambda r: r[:4]):
+        if customer not in state:
+            continue
+        points, spent, seq = state[customer]
+        if kind == B.ORDER:
+            discount = min(points // 100 * 1000, subtotal) if redeem else 0
+            points, spent = points + (subtotal - discount) // 1000 - discount // 1000 * 100, spent + subtotal - discount
+        elif kind == B.CANCEL:
+            points, spent = max(0, points - back // 1000), max(0, spent - back)
+        else:
+            points = 0
+        state[customer] = [points, spent, seq + 1]
+        want.append((customer, seq + 1, points, spent))
+    got = replayed.each_event().select("customer_id", "seq", "points", "spent_c").collect()
+    assert sorted(map(tuple, got)) == want
+    assert {r.customer_id: [r.points, r.spent_c] for r in replayed.balances().collect()} == {k: v[:2] for k, v in state.items()}
+    chained = sum(r[0] == 1 and (r[6] or r[2] == B.RESET) for r in rows)
+    assert replayed.runs.filter("customer_id = 1").count() <= 30 + chained < len(rows) / 10

@@ -29,10 +29,11 @@ def _of(changes: DataFrame, entity: str, op: str) -> DataFrame:
     return changes.filter((F.col("entity") == entity) & (F.col("op") == op))
 
 
-def latest_edits(changes: DataFrame, entity: str, columns: list[str]) -> DataFrame:
-    """Per target key, the values of the edit with the highest (seq, change_id)."""
+def latest_edits(changes: DataFrame, entity: str, columns: list[str],
+                 order: tuple[str, ...] = ("seq", "change_id")) -> DataFrame:
+    """Per target key, the values of the edit that is last in ``order``."""
     edits = _of(changes, entity, "edit")
-    best = F.max_by(F.struct(*columns), F.struct("seq", "change_id"))
+    best = F.max_by(F.struct(*columns), F.struct(*order))
     return (edits.groupBy("target_id").agg(best.alias("_v"))
             .select("target_id", *[F.col(f"_v.{c}").alias(c) for c in columns]))
 

@@ -80,22 +80,24 @@ def register_walkins(checked: DataFrame, patron: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- pricing
 
 def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_kept",
-                clamp: int | None = None) -> DataFrame:
+                clamp: int | None = None, day: str | None = None) -> DataFrame:
     """Add ``subtotal`` and ``all_available`` to each request from its ``lines`` array.
 
     ``all_available`` is false when any line names an unknown or unavailable
     item; the subtotal counts only lines with a positive quantity and a known,
     available item (a caller that rejects on ``all_available`` never uses it
-    otherwise).  ``clamp`` caps each quantity.  Lines join the menu by hash, so a
+    otherwise).  ``clamp`` caps each quantity.  With ``day``, a column of both tables,
+    each request takes the menu of its day.  Lines join the menu by hash, so a
     line costs the same whatever the menu's size.
     """
     def qty(x):
         q = _qty(x)
         return F.least(q, F.lit(clamp)) if clamp is not None else q
 
-    avail = menu_item.filter(F.col("is_available")).select("item_id", "price")
-    exploded = requests.select("order_id", F.posexplode_outer(lines).alias("pos", "x"))
-    per_line = (exploded.join(avail, F.col("x.item_id") == avail["item_id"], "left")
+    by_day = [day] if day else []
+    avail = menu_item.filter(F.col("is_available")).select("item_id", "price", *by_day)
+    exploded = requests.select("order_id", *by_day, F.posexplode_outer(lines).alias("pos", "x")).withColumn("item_id", F.col("x.item_id"))
+    per_line = (exploded.join(avail, ["item_id", *by_day], "left")
                 .groupBy("order_id")
                 .agg(F.bool_and(F.col("x").isNull() | F.col("price").isNotNull()).alias("all_available"),
                      F.sum(F.when((qty(F.col("x")) > 0) & F.col("price").isNotNull(),
