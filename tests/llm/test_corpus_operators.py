@@ -231,6 +231,39 @@ def test_cascade_is_exact_and_rules_fit(spark):
         (8, "notorg", "/", "", "allow"), (8, "notorg", "/", "", "allow")]
 
 
+def test_long_block_lists_are_matched_in_parts(spark, monkeypatch):
+    hosts = [f"{name}{i}.example" for i in range(300) for name in ("spam-", "alphabets", "uploads-x", "x.ads.")]
+    pages = spark.createDataFrame([(i, f"https://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    want = {i: "block" if h.startswith(("spam-", "x.ads.")) else "allow" for i, h in enumerate(hosts)}
+    for size in (url_filter.PART, 250):
+        monkeypatch.setattr(url_filter, "PART", size)
+        assert {r["page_id"]: r["verdict"] for r in url_filter.judge_pages(pages).collect()} == want
+    assert url_filter.judge_pages(pages.limit(0)).count() == 0
+
+
+def test_boilerplate_ignores_white_space_around_lines(spark):
+    """Made-up pages with Windows line ends, blank and tab-only lines: only the shared line with words goes."""
+    rng = random.Random(12)
+    table, want = [], {}
+    for i in range(36):
+        own, footer = words(rng, 30), ["Follow us", "Follow us\r", "\tFollow us\f\r"][i % 3]
+        table.append((i, f"{own}\r\n\r\n\t\n{footer}\n\v\r\n", f"s{i % 12}"))
+        want[i] = f"{own}\r\n\r\n\t\n\v\r\n"
+    cleaned = line_dedup.remove_boilerplate(spark.createDataFrame(table, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in cleaned} == want
+
+
+def test_spread_lines_equal_exact_counts(spark):
+    """Lines on just fewer and just more sites than the threshold, against a plain count of distinct sites."""
+    rng = random.Random(13)
+    sites = {f"line {n} {k}": rng.sample(range(60), n) for n in (1, 25, 28, 29, 30, 31, 32, 35, 60) for k in range(4)}
+    table = [(line, f"s{site}") for line, where in sites.items() for site in where for _ in range(rng.randint(1, 2))]
+    docs = spark.createDataFrame(table, "text string, source string")
+    hashed = {r["line"]: r["text"] for r in docs.distinct().select("text", F.xxhash64("text").alias("line")).collect()}
+    got = {hashed[r["line"]] for r in line_dedup.spread_lines(docs, 30).collect()}
+    assert got == {line for line, where in sites.items() if len(where) >= 30}
+
+
 def test_boilerplate_leaves_copies_and_own_lines(spark, docs, nothing):
     rng = random.Random(9)
     table = [(i, f"{words(rng, 30)}\n Follow us \n{words(rng, 30)}", f"s{i % 12}") for i in range(24)]

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tillcube.functions.frames import work_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, split_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared checkpoint folder and read it back.
 
+    A filter on ``split_by`` then reads only the rows it keeps.
+
     Cuts the lineage at files every executor can reach, so a lost executor costs
     only the tasks that were running, and gives Spark the true size for its joins.
     """
     path = work_dir(df.sparkSession, None, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*split_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,9 +15,14 @@ MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 SALTS = 32
 
 
+def bare(line: Column) -> Column:
+    """``line`` without outer white space, carriage returns of Windows line ends included."""
+    return F.btrim(line, F.lit(" \t\v\f\r"))
+
+
 def line_hashes(text: Column) -> Column:
     """A hash per line of ``text``; a line without a word gives null.  Outer white space is ignored."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
 def among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     rows = docs.select(text_key(F.col("text")).alias("key"), F.struct("*").alias("row"))
     text = F.col("row.text")
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("shared", F.xxhash64(F.trim(line))))
+    kept = F.filter(lines, lambda line: (bare(line) == "") | ~F.array_contains("shared", F.xxhash64(bare(line))))
     marked = (rows.join(staged(found, "boilerplate"), "key", "left")
               .withColumn("kept", F.when(F.col("shared").isNotNull(), kept)))
     own = [c for c in docs.columns if c != "removed_lines"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-# Words in a host's name that put it on the block list.
-UNWANTED = ("adult", "casino", "bets", "pills", "spam", "ads-")
-# Keys a list may hold for its filters, about ten bits a key, to be sent to every task.
-MAX_LISTED = 20_000_000
+# Words that put a host on the block list, as a whole part of its name between dots and hyphens.
+UNWANTED = ("adult", "casino", "bets", "pills", "spam", "ads")
+# Listed keys whose filters, at about ten bits a key, are sent to tasks together.
+PART = 20_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -99,8 +100,8 @@ class Cascade:
 
 
 def unwanted_hosts(hosts: DataFrame, words: Sequence[str] = UNWANTED) -> DataFrame:
-    """The hosts (column ``key``) with an unwanted word in their name."""
-    return hosts.filter(F.col("key").rlike("|".join(words)))
+    """The hosts (column ``key``) with an unwanted word as a part of their name: ``spam-4.example``, not ``spamalot.example``."""
+    return hosts.filter(F.col("key").rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
@@ -109,19 +110,29 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
 
     A page takes the verdict of its longest fitting rule.  Other pages are blocked if
     their host is in ``listed`` (column ``key``), by default the corpus's hosts with
-    an unwanted word in their name, and allowed if not.  The list is matched by a
-    filter cascade; one too long to send to every task is joined instead.  A null or
+    an unwanted word in their name, and allowed if not.  A null or
     malformed url has an empty host and path.  Repeated rows stay; an empty table
     gives no rows.
+
+    The list is matched by a filter cascade.  Pages are stored in parts by a hash of their host, one for every
+    ``PART`` listed hosts, and each part has a cascade of its own: filters of any list fit their tasks, and each
+    page is read once.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     hosts = staged(parts.select(F.col("host").alias("key")).distinct(), "hosts")
     listed = staged(hosts.join(listed, "key", "left_semi") if listed is not None else unwanted_hosts(hosts), "listed")
-    if listed.count() > MAX_LISTED:
-        parts = parts.join(listed.select(F.col("key").alias("host"), F.lit(True).alias("blocked")), "host", "left")
-        blocked = F.coalesce("blocked", F.lit(False))
-    else:
-        blocked = Cascade(hosts, listed).contains(F.col("host"))
-    return (parts.withColumn("fits", fitting_rule(F.col("host"), F.col("path"), rules))
+    count = max(1, -(-listed.count() // PART))
+
+    def part_of(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+    parts = staged(parts.withColumn("part", part_of("host")), "pages", split_by=("part",))
+
+    def blocked(part: int) -> DataFrame:
+        cascade = Cascade(*[keys.filter(part_of("key") == part) for keys in (hosts, listed)])
+        return parts.filter(F.col("part") == part).withColumn("blocked", cascade.contains(F.col("host")))
+
+    return (reduce(DataFrame.unionByName, map(blocked, range(count)))
+            .withColumn("fits", fitting_rule(F.col("host"), F.col("path"), rules))
             .select("page_id", "host", "path", F.col("fits.rule").alias("rule"),
-                    F.coalesce("fits.verdict", F.when(blocked, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict")))
+                    F.coalesce("fits.verdict", F.when(F.col("blocked"), F.lit("block")).otherwise(F.lit("allow"))).alias("verdict")))
