@@ -9,6 +9,8 @@ task.  Text is trimmed; an edit to an unknown key does nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from tillcube.functions.frames import conform
 from tillcube.functions.text import strip
 from tillcube.operators.orders import new_ids
 
+# The key of each request feed.
+FEEDS = {"order_request": "order_id", "cancel_request": "cancel_id", "restock_request": "restock_id",
+         "master_change": "change_id"}
+
 ENTITY_KEYS = {"patron": "customer_id", "menu_item": "item_id", "ingredient": "ingredient_id"}
 
 
@@ -29,6 +35,11 @@ def _of(changes: DataFrame, entity: str, op: str) -> DataFrame:
     return changes.filter((F.col("entity") == entity) & (F.col("op") == op))
 
 
+def _targets(changes: DataFrame, entity: str) -> tuple[DataFrame, str]:
+    """The keys that changes of ``entity`` name, for :func:`new_ids`."""
+    return changes.filter(F.col("entity") == entity), "target_id"
+
+
 def latest_edits(changes: DataFrame, entity: str, columns: list[str],
                  order: tuple[str, ...] = ("seq", "change_id")) -> DataFrame:
     """Per target key, the values of the edit that is last in ``order``."""
@@ -50,12 +61,16 @@ def _update(snapshot: DataFrame, key: str, edits: DataFrame, columns: list[str],
 
 # ----------------------------------------------------------------- customers
 
-def add_customers(changes: DataFrame, patron: DataFrame) -> DataFrame:
-    """New customers with zero balances; same names are not merged."""
+def add_customers(changes: DataFrame, patron: DataFrame, order_request: DataFrame | None = None) -> DataFrame:
+    """New customers with zero balances; same names are not merged.
+
+    Their keys are none that ``order_request``, if given, uses for customers nobody knows.
+    """
     adds = _of(changes, "patron", "add").select(
         "change_id", strip(F.col("name")).alias("name"), strip(F.col("contact")).alias("contact"),
         F.lit(0).alias("loyalty_points"), F.lit(0).alias("total_spent"))
-    return conform(new_ids(adds, "change_id", patron, "customer_id", "customer_id"),
+    taken = [(patron, "customer_id"), _targets(changes, "patron"), *([(order_request, "customer_id")] if order_request is not None else [])]
+    return conform(new_ids(adds, "change_id", taken, "customer_id"),
                    "change_id BIGINT, " + schemas.PATRON)
 
 
@@ -80,7 +95,7 @@ def add_menu_items(changes: DataFrame, menu_item: DataFrame) -> DataFrame:
     adds = _of(changes, "menu_item", "add").select(
         "change_id", strip(F.col("name")).alias("name"), "category_id", "price",
         F.lit(True).alias("is_available"))
-    return conform(new_ids(adds, "change_id", menu_item, "item_id", "item_id"),
+    return conform(new_ids(adds, "change_id", [(menu_item, "item_id"), _targets(changes, "menu_item")], "item_id"),
                    "change_id BIGINT, " + schemas.MENU_ITEM)
 
 
@@ -125,7 +140,7 @@ def add_ingredients(changes: DataFrame, ingredient: DataFrame) -> DataFrame:
     adds = _of(changes, "ingredient", "add").select(
         "change_id", strip(F.col("name")).alias("name"), strip(F.col("unit")).alias("unit"),
         "stock_qty", "reorder_level")
-    return conform(new_ids(adds, "change_id", ingredient, "ingredient_id", "ingredient_id"),
+    return conform(new_ids(adds, "change_id", [(ingredient, "ingredient_id"), _targets(changes, "ingredient")], "ingredient_id"),
                    "change_id BIGINT, " + schemas.INGREDIENT)
 
 
@@ -136,6 +151,20 @@ def edit_ingredients(changes: DataFrame, ingredient: DataFrame) -> DataFrame:
     return _update(ingredient, "ingredient_id", edits, ["name", "unit", "reorder_level"], schemas.INGREDIENT)
 
 
+# ----------------------------------------------------------------- applied requests
+
+def request_ids(feeds: dict[str, DataFrame]) -> DataFrame:
+    """``feed, id`` of every request in ``feeds``: the record by which a later run skips them."""
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("feed"), F.col(FEEDS[name]).alias("id")).distinct() for name, rows in feeds.items()])
+
+
+def waiting(rows: DataFrame, feed: str, applied: DataFrame) -> DataFrame:
+    """The requests of ``feed`` that no earlier run has applied."""
+    done = applied.filter(F.col("feed") == feed).select(F.col("id").alias(FEEDS[feed]))
+    return rows.join(done, FEEDS[feed], "left_anti")
+
+
 # ----------------------------------------------------------------- the whole feed
 
 def change_outcomes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame,
@@ -170,15 +199,15 @@ def change_outcomes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame,
                    "change_id BIGINT, entity STRING, op STRING, target_id BIGINT, outcome STRING")
 
 
-def apply_changes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame,
-                  ingredient: DataFrame, order_item: DataFrame) -> dict[str, DataFrame]:
+def apply_changes(changes: DataFrame, patron: DataFrame, menu_item: DataFrame, ingredient: DataFrame,
+                  order_item: DataFrame, order_request: DataFrame | None = None) -> dict[str, DataFrame]:
     """New patron, menu_item and ingredient snapshots after the whole feed.
 
     Edits, resets and toggles apply to existing rows, deletes remove the items
     they may remove, and adds append rows with new keys.
     """
     people = reset_points(changes, edit_customers(changes, patron))
-    people = people.unionByName(add_customers(changes, patron).drop("change_id"))
+    people = people.unionByName(add_customers(changes, patron, order_request).drop("change_id"))
     menu = toggle_availability(changes, edit_menu_items(changes, menu_item))
     menu = delete_menu_items(menu, delete_outcomes(changes, menu_item, order_item))
     menu = menu.unionByName(add_menu_items(changes, menu_item).drop("change_id"))

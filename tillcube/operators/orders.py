@@ -49,14 +49,15 @@ def validate_orders(order_request: DataFrame, max_qty: int = RULES.max_qty) -> D
                    f"order_id BIGINT, outcome STRING, reason STRING, lines_kept {LINES}")
 
 
-def new_ids(rows: DataFrame, source_id: str, existing: DataFrame, existing_id: str,
-            name: str) -> DataFrame:
-    """Give each row a new key above every key of ``existing``.
+def new_ids(rows: DataFrame, source_id: str, taken: list[tuple[DataFrame, str]], name: str) -> DataFrame:
+    """Give each row a new key above every key of ``taken``, pairs of a table and its column.
 
-    key = max(existing key) + (row's ``source_id`` - min ``source_id``) + 1, so
+    Requests name keys too, also such that do not exist yet: a new row must not get one of them.
+    key = max(taken key) + (row's ``source_id`` - min ``source_id``) + 1, so
     keys are distinct, stable on a rerun and need no global numbering pass.
     """
-    top = existing.agg(F.coalesce(F.max(existing_id), F.lit(0))).scalar()
+    tops = [df.agg(F.coalesce(F.max(column), F.lit(0))).scalar() for df, column in taken]
+    top = F.greatest(*tops) if len(tops) > 1 else tops[0]
     low = rows.agg(F.min(source_id)).scalar()
     return rows.withColumn(name, (top + F.col(source_id) - low + 1).cast("bigint"))
 
@@ -68,7 +69,7 @@ WALKIN_COLUMNS = ("order_id BIGINT, customer_id BIGINT, name STRING, contact STR
 def register_walkins(checked: DataFrame, patron: DataFrame) -> DataFrame:
     """A new customer for each valid request without a customer id (never merged by name)."""
     walkins = checked.filter((F.col("outcome") == "valid") & F.col("customer_id").isNull())
-    out = (new_ids(walkins.drop("customer_id"), "order_id", patron, "customer_id", "customer_id")
+    out = (new_ids(walkins.drop("customer_id"), "order_id", [(patron, "customer_id"), (checked, "customer_id")], "customer_id")
            .withColumn("name", walk_in_name(F.col("name_type"), F.col("surname"),
                                             F.col("firstname"), F.col("nickname")))
            .withColumn("contact", F.lit(NO_CONTACT))

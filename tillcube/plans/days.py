@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from tillcube.functions.frames import work_dir
 from tillcube.operators import days
 from tillcube.operators import inventory as I
-from tillcube.plans.warehouse import CHANGED, FEEDS, waiting_requests
-from tillcube.sources.sinks import read_state, save_state, saved_state, stager, write_table, write_tables
+from tillcube.operators.changes import request_ids
+from tillcube.plans.state import FEEDS, appended, open_state
+from tillcube.sources.sinks import save_state, stager, write_table, write_tables
 from tillcube.sources.tables import Tables
 
 
@@ -28,19 +28,13 @@ def business_days(spark: SparkSession, root: str, last_day: dt.date | str | None
     folder = work_dir(spark, out_dir, "business-days")
     stage = stager(spark, folder)
     start = Tables(spark, root)
-    paths = saved_state(spark, after) if after else {n: [start.path(n)] for n in CHANGED}
-    state = read_state(spark, paths)
-    applied = state.pop("applied_request", None)
-    t = start.replaced(**state)
+    t, paths = open_state(spark, root, after)
     limit = F.lit(True) if last_day is None else F.col("day") <= F.lit(str(last_day)).cast("date")
-    feeds = {name: stage(days.dated(rows.dropDuplicates([FEEDS[name]])).filter(limit), name)
-             for name, rows in waiting_requests(t, applied).items()}
+    feeds = {name: stage(days.dated(t.read(name).dropDuplicates([key])).filter(limit), name) for name, key in FEEDS.items()}
     restocks = stage(I.checked_restocks(feeds["restock_request"], t.ingredient, t.stock_supplier), "restocks")
     closed = days.close_days(feeds, {name: start.read(name) for name in FEEDS}, t, restocks, stage)
-    done = reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("feed"), F.col(FEEDS[name]).alias("id")) for name, rows in feeds.items()])
-    write_tables({**closed.tables, **closed.appended, "applied_request": done}, folder)
+    write_tables({**closed.tables, **closed.appended, "applied_request": request_ids(feeds)}, folder)
     write_table(closed.report.coalesce(1), f"{folder}/business_days")
-    save_state(spark, folder, {
-        **paths, **{name: [f"{folder}/{name}"] for name in closed.tables},
-        **{name: [*paths.get(name, []), f"{folder}/{name}"] for name in (*closed.appended, "applied_request")}})
+    save_state(spark, folder, appended({**paths, **{name: [f"{folder}/{name}"] for name in closed.tables}}, folder,
+                                       *closed.appended, "applied_request"))
     return spark.read.schema(days.REPORT).parquet(f"{folder}/business_days")

@@ -7,20 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcube.functions.frames import work_dir
 from tillcube.operators import changes as C
 from tillcube.operators import inventory as I
-from tillcube.sources.sinks import commit, stager, write_table, write_tables
+from tillcube.plans.state import appended, open_state
+from tillcube.sources.sinks import commit, save_state, stager, write_table, write_tables, write_version
 from tillcube.sources.tables import Tables
 
 
-def restock_posting(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Post restocks: new ingredient stock and restock-log rows are written together."""
-    t = Tables(spark, root)
+def restock_posting(spark: SparkSession, root: str, out_dir: str | None = None, after: str | None = None) -> DataFrame:
+    """Post restocks: new ingredient stock and restock-log rows are written together.
+
+    ``after`` is the folder of an earlier posting or close: this one continues from its
+    stock, adds to its log and skips restocks it applied.
+    """
     folder = work_dir(spark, out_dir, "restock")
+    t, paths = open_state(spark, root, after)
     checked = stager(spark, folder)(I.checked_restocks(t.restock_request, t.ingredient,
                                                        t.stock_supplier), "checked")
     write_tables({"ingredient": I.restocked_ingredients(t.ingredient, checked),
                   "restock_log": I.restock_log(checked),
-                  "restock_rejects": checked.filter("outcome = 'rejected'")}, folder)
+                  "restock_rejects": checked.filter("outcome = 'rejected'"),
+                  "applied_request": C.request_ids({"restock_request": checked})}, folder)
     commit(spark, folder, ["ingredient", "restock_log", "restock_rejects"])
+    save_state(spark, folder, appended({**paths, "ingredient": [f"{folder}/ingredient"]}, folder, "restock_log", "applied_request"))
     return I.restock_outcomes(checked)
 
 
@@ -88,7 +95,7 @@ def edit_ingredients(spark: SparkSession, root: str) -> DataFrame:
 def sync_master_data(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     """Apply the change feed; write the three snapshots, then commit them together."""
     ch = C.distinct_changes(t.master_change)
-    snaps = C.apply_changes(ch, t.patron, t.menu_item, t.ingredient, t.order_item)
+    snaps = C.apply_changes(ch, t.patron, t.menu_item, t.ingredient, t.order_item, t.order_request)
     snaps["change_outcomes"] = C.change_outcomes(ch, t.patron, t.menu_item, t.ingredient, t.order_item)
     write_tables(snaps, folder)
     commit(spark, folder, list(snaps))
@@ -96,4 +103,11 @@ def sync_master_data(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 
 
 def master_data_sync(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return sync_master_data(spark, Tables(spark, root), work_dir(spark, out_dir, "master-sync"))
+    """Apply the change feed and return what became of each change.
+
+    The three tables are written as a new version below ``out_dir``; readers who open it with
+    ``open_version`` find the old tables until all new ones are there.
+    """
+    t = Tables(spark, root)
+    version = write_version(spark, work_dir(spark, out_dir, "master-sync"), lambda place: sync_master_data(spark, t, place))
+    return spark.read.parquet(f"{version}/change_outcomes")

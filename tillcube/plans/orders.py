@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tillcube.functions.frames import work_dir
 from tillcube.operators import loyalty, orders, posting
-from tillcube.sources.sinks import commit, read_table, stager, write_table, write_tables
+from tillcube.operators.changes import request_ids
+from tillcube.plans.state import appended, open_state
+from tillcube.sources.sinks import commit, read_table, save_state, stager, write_table, write_tables
 from tillcube.sources.tables import Tables
 
 
@@ -73,10 +75,18 @@ def post_requests(spark: SparkSession, t: Tables, folder: str) -> posting.Postin
     return p
 
 
-def order_posting(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Post the order requests and return each request's outcome."""
+def order_posting(spark: SparkSession, root: str, out_dir: str | None = None, after: str | None = None) -> DataFrame:
+    """Post the order requests and return each request's outcome.
+
+    ``after`` is the folder of an earlier posting or close: this one continues from the
+    tables it left and skips requests it applied, so posting a batch onto its own result changes nothing.
+    """
     folder = work_dir(spark, out_dir, "posting")
-    p = post_requests(spark, Tables(spark, root), folder)
+    t, paths = open_state(spark, root, after)
+    p = post_requests(spark, t, folder)
+    write_table(request_ids({"order_request": t.order_request}), f"{folder}/applied_request")
+    save_state(spark, folder, appended({**paths, "patron": [f"{folder}/patron"]}, folder,
+                                       "order_header", "order_item", "payment", "applied_request"))
     return p.outcomes
 
 

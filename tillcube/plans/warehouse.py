@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,13 @@ from tillcube.operators import cube, dashboard, reports, warehouse
 from tillcube.plans.analytics import facts_for
 from tillcube.plans.maintenance import sync_master_data
 from tillcube.plans.orders import post_requests
+from tillcube.plans.state import FEEDS, appended, open_state
 from tillcube.operators import inventory as I
 from tillcube.operators import loyalty
+from tillcube.operators.changes import request_ids
 from tillcube.sources import ingest
-from tillcube.sources.sinks import (commit, open_version, read_state, read_table, save_state, saved_state, stager,
-                                    write_lines, write_table, write_tables, write_version)
+from tillcube.sources.sinks import (commit, open_version, read_state, read_table, save_state, stager, write_lines,
+                                    write_table, write_tables, write_version)
 from tillcube.sources.tables import Tables
 
 DIMENSIONS = ("dim_category", "dim_menu_item", "dim_customer", "dim_payment_method", "dim_time")
@@ -167,21 +168,6 @@ def report_export(spark: SparkSession, root: str, report_type: str = "revenue",
     return staged
 
 
-# Tables a close changes, and the key of each request feed it applies.
-CHANGED = ("patron", "menu_item", "ingredient", "order_header", "order_item", "payment")
-FEEDS = {"order_request": "order_id", "cancel_request": "cancel_id", "restock_request": "restock_id",
-         "master_change": "change_id"}
-
-
-def waiting_requests(t: Tables, applied: DataFrame | None) -> dict[str, DataFrame]:
-    """Each feed's requests that no earlier run has applied."""
-    feeds = {feed: t.read(feed) for feed in FEEDS}
-    if applied is None:
-        return feeds
-    return {feed: rows.join(applied.filter(F.col("feed") == feed).select(F.col("id").alias(FEEDS[feed])),
-                            FEEDS[feed], "left_anti") for feed, rows in feeds.items()}
-
-
 def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
                      existing_warehouse: str | None = None, after: str | None = None) -> DataFrame:
     """Nightly run: master data, then orders, cancellations and restocks, then a
@@ -193,16 +179,9 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     it committed; the list of each table's files is written last.
     """
     folder = work_dir(spark, out_dir, "close")
-    t = Tables(spark, root)
-    paths = saved_state(spark, after) if after else {n: [t.path(n)] for n in CHANGED}
-    state = read_state(spark, paths)
-    applied = state.pop("applied_request", None)
-    t = t.replaced(**state)
-    t = t.replaced(**waiting_requests(t, applied))
-    write_table(reduce(DataFrame.unionByName, [
-        t.read(feed).select(F.lit(feed).alias("feed"), F.col(key).alias("id")).distinct()
-        for feed, key in FEEDS.items()]), f"{folder}/applied_request")
-    paths["applied_request"] = [*paths.get("applied_request", []), f"{folder}/applied_request"]
+    t, paths = open_state(spark, root, after)
+    write_table(request_ids({feed: t.read(feed) for feed in FEEDS}), f"{folder}/applied_request")
+    paths = appended(paths, folder, "applied_request")
 
     def now(**places: list[str]) -> Tables:
         paths.update(places)
@@ -228,6 +207,7 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     write_table(I.restock_log(checked), f"{restock}/restock_log")
     commit(spark, restock, ["ingredient", "restock_log"])
     t = now(ingredient=[f"{restock}/ingredient"])
+    paths = appended(paths, restock, "restock_log")
     load_warehouse(spark, t, f"{folder}/warehouse", existing_warehouse or (f"{after}/warehouse" if after else None))
     save_state(spark, folder, paths)
     star = open_version(spark, f"{folder}/warehouse")
