@@ -113,7 +113,7 @@ def test_posting_rerun_writes_the_same_tables(spark, scratch_dir):
         assert a == b, name
 
 
-def test_large_menu_prices_in_batches_and_in_place(spark):
+def test_large_menu_prices(spark):
     from tillcube.operators import orders as O
     menu = spark.range(60_000).selectExpr("id AS item_id", "CAST(id % 90 + 1 AS DECIMAL(12,2)) AS price", "id % 7 <> 0 AS is_available")
     requests = spark.range(300).selectExpr(
@@ -123,9 +123,8 @@ def test_large_menu_prices_in_batches_and_in_place(spark):
     for i in range(300):
         items = (i * 190 + 1, i * 3 + 1)
         want[i] = None if any(x % 7 == 0 for x in items) else 2 * (items[0] % 90 + 1) + items[1] % 90 + 1
-    for price in (O.price_lines, O.price_lines_in_place):
-        got = O.priced_requests(requests, menu, price).select("order_id", "subtotal").collect()
-        assert {r[0]: r[1] if r[1] is None else int(r[1]) for r in got} == want
+    got = O.priced_requests(requests, menu).select("order_id", "subtotal").collect()
+    assert {r[0]: r[1] if r[1] is None else int(r[1]) for r in got} == want
 
 
 def test_posting_keeps_large_ids_and_long_orders_apart(spark):

@@ -139,3 +139,49 @@ def test_live_loyalty_in_time_slices_equals_batch_ledger(spark, feed, scale):
     want = _final_balances(order_jobs.loyalty_ledger(spark, root).collect(),
                            pq.read_table(f"{root}/patron.parquet").to_pylist())
     assert got == want
+
+
+def test_a_cancel_counts_once_after_its_order_was_stored(spark, feed):
+    """Made-up case: the stream stops, its orders reach the stored table, and then a cancel arrives."""
+    import datetime as dt
+    import decimal
+
+    import pyarrow as pa
+    root, stored = data_dir("sf0.01"), feed + "-stored"
+    shutil.copytree(root, stored)
+    pq.write_table(pq.read_table(f"{root}/cancel_request.parquet").slice(0, 0), f"{feed}/cancel_request-0.parquet")
+    pq.write_table(pq.read_table(f"{root}/master_change.parquet").slice(0, 0), f"{feed}/master_change-0.parquet")
+    item = next(m for m in pq.read_table(f"{root}/menu_item.parquet").to_pylist() if m["is_available"] and m["price"] > 20)
+    patron = next(p for p in pq.read_table(f"{root}/patron.parquet").to_pylist() if p["loyalty_points"] > 50)
+    requests = pq.read_table(f"{root}/order_request.parquet")
+    ts = dt.datetime(2026, 4, 1, 9)
+    order = requests.to_pylist()[0] | {"order_id": 5 * 10 ** 9, "ts": ts, "customer_id": patron["customer_id"], "redeem": False,
+                                       "lines": [{"item_id": item["item_id"], "quantity": 2}, {"item_id": item["item_id"], "quantity": 1}]}
+    pq.write_table(pa.Table.from_pylist([order], requests.schema), f"{feed}/order_request-0.parquet")
+
+    def balance():
+        return loyalty.stream_loyalty(spark, feed, outputs(feed), root=stored).filter(f"customer_id = {patron['customer_id']}").first()
+    total = 3 * item["price"]
+    assert balance()["loyalty_points"] == patron["loyalty_points"] + total // 10
+
+    headers = pq.read_table(f"{root}/order_header.parquet")
+    row = {"order_id": order["order_id"], "customer_id": patron["customer_id"], "order_date": ts,
+           "total_amount": decimal.Decimal(total), "status": "completed"}
+    os.chmod(f"{stored}/order_header.parquet", 0o644)
+    pq.write_table(pa.concat_tables([headers, pa.Table.from_pylist([row], headers.schema)]), f"{stored}/order_header.parquet")
+    cancel = {"cancel_id": 1, "order_id": order["order_id"], "ts": ts + dt.timedelta(hours=1)}
+    pq.write_table(pa.Table.from_pylist([cancel], pq.read_table(f"{root}/cancel_request.parquet").schema), f"{feed}/cancel_request-1.parquet")
+    assert balance()["loyalty_points"] == patron["loyalty_points"]
+    ledger = spark.read.parquet(f"{outputs(feed)}/ledger").filter(f"customer_id = {patron['customer_id']}").collect()
+    assert sorted(r["kind"] for r in ledger) == ["cancel", "order"]
+
+
+def test_a_running_stream_can_be_read_and_stopped(spark, feed):
+    root = data_dir("sf0.01")
+    for name in ("order_header", "cancel_request"):
+        cut(root, feed, name, 1)
+    query = live.stream_daily_kpis(spark, feed, outputs(feed), available_now=False)
+    assert query.isActive
+    query.processAllAvailable()
+    assert_same(live.live_daily_kpis(spark, outputs(feed)), duck(root), live.STREAM_DAILY_KPIS_SQL)
+    query.stop()

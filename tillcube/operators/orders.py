@@ -108,25 +108,6 @@ def price_lines(requests: DataFrame, menu_item: DataFrame, lines: str = "lines_k
             .withColumn("all_available", F.coalesce("all_available", F.lit(True))))
 
 
-def price_lines_in_place(requests: DataFrame, menu_item: DataFrame) -> DataFrame:
-    """:func:`price_lines` without a join back, for a stream that feeds stateful operators.
-
-    There an aggregation per order is not possible, so each row looks its lines up
-    in one map of the menu's prices; a line costs a search through that map.
-    """
-    avail = menu_item.filter(F.col("is_available"))
-    prices = avail.agg(F.map_from_entries(F.collect_list(F.struct("item_id", "price")))).scalar()
-
-    def price(x):
-        return F.element_at(F.col("_prices"), x["item_id"])
-
-    subtotal = F.aggregate(F.filter("lines_kept", lambda x: price(x).isNotNull()), F.lit(0).cast("decimal(18,2)"),
-                           lambda total, x: (total + _qty(x) * price(x)).cast("decimal(18,2)"))
-    known = F.forall("lines_kept", lambda x: price(x).isNotNull())
-    return (requests.withColumn("_prices", prices).withColumn("subtotal", subtotal)
-            .withColumn("all_available", F.coalesce(known, F.lit(True))).drop("_prices"))
-
-
 def priced_requests(checked: DataFrame, menu_item: DataFrame, price=price_lines) -> DataFrame:
     """Valid requests priced at current menu prices; an unknown or unavailable item
     rejects the order ('item_unavailable')."""

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcube import schemas
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def read_feed(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A streaming scan of the ``name`` files in ``folder``, with the table's fixed schema."""
@@ -26,9 +28,9 @@ def read_feed(spark: SparkSession, folder: str, name: str, max_files: int | None
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, split_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows; a replay of the batch overwrites them."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    df.write.mode("overwrite").partitionBy(*split_by).parquet(f"{folder}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
@@ -44,7 +46,7 @@ def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
         available_now: bool = True, name: str | None = None,
-        state_partitions: int | None = None) -> StreamingQuery:
+        state_partitions: int | None = None, state_on_disk: bool = False) -> StreamingQuery:
     """Start a micro-batch query that hands each batch to ``on_batch``.
 
     Progress (offsets and operator state) lives in ``checkpoint``; restarting
@@ -53,7 +55,8 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
 
     Stateful operators keep ``state_partitions`` partitions of state (default:
     the cluster's total cores).  Spark fixes the number when the query first
-    starts and keeps it in the checkpoint; the session's own shuffle setting is
+    starts and keeps it in the checkpoint.  ``state_on_disk`` keeps the state in RocksDB rather than
+    in memory, which keyed maps need.  The session's own settings are
     restored as soon as the query has started.
     """
     spark = stream.sparkSession
@@ -61,10 +64,14 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if state_on_disk:
+        settings[STATE_STORE] = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
