@@ -81,3 +81,20 @@ def test_tier_changes_follow_the_posted_balances(spark, scratch_dir):
                    FROM after a LEFT JOIN patron p USING (customer_id) LEFT JOIN walkins w USING (customer_id))
         SELECT customer_id, order_id, tier(old_points), tier(new_points), old_points, new_points
         FROM c WHERE tier(old_points) <> tier(new_points)""")
+
+
+def test_sampled_top_items_are_close_and_join_less(spark):
+    """Estimates from a tenth of the lines stay within five standard errors; the sample is chosen in every scan."""
+    from tillcube.plans import analytics
+    root = data_dir("sf0.1")
+    exact = {r["item_name"]: r["total_sold"] for r in analytics.top_items(spark, root, k=1000).collect()}
+    lines = spark.read.parquet(f"{root}/order_item.parquet").count()
+    sampled = analytics.approx_top_items(spark, root, k=1000, sample_lines=lines // 10)
+    found = {r["item_name"]: r["est_sold"] for r in sampled.collect()}
+    assert set(found) <= set(exact) and len(found) > 0.9 * len(exact)
+    # An order has at most a few dozen units of an item, so its variance is at most 40 a unit.
+    assert all(abs(found[name] - exact[name]) <= 5 * (10 * 40 * exact[name]) ** 0.5 for name in found)
+    assert found != exact
+    plan = sampled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(order_id") >= 3
+    assert {r["item_name"]: r["est_sold"] for r in analytics.approx_top_items(spark, root, k=1000).collect()} == exact

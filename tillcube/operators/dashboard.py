@@ -42,17 +42,24 @@ def best_seller(facts: DataFrame) -> DataFrame:
     return conform(out.withColumnRenamed("total_sold", "total"), "item_name STRING, total BIGINT")
 
 
-def approx_top_items(facts: DataFrame, k: int = 5) -> DataFrame:
-    """Top item names by units for a fast dashboard.
+# A hash of an order's id falls into one of so many slots; a sample takes the first ones.
+_SLOTS = 1 << 30
 
-    One pass over the fact sums units per item (the name is a function of the
-    item id, so grouping by both adds no groups and the partial aggregate keys
-    on the item); the per-item totals, one row per menu item, are then merged
-    by name.  The estimate is exact, so it meets any error allowance.
+
+def order_sample(tables: dict[str, DataFrame], share: float) -> tuple[dict[str, DataFrame], float]:
+    """About ``share`` of all orders, with everything each of ``tables`` has of them, and the exact share of slots.
+
+    The same orders are chosen in every table, before any join, so joins of the samples give
+    the joined rows of these orders in full.
     """
-    per_item = facts.groupBy("item_id", "item_name").agg(units_sum().alias("units"))
-    out = (per_item.groupBy("item_name")
-           .agg(F.sum("units").cast("bigint").alias("est_sold"))
+    slots = max(1, round(min(1.0, share) * _SLOTS))
+    chosen = F.pmod(F.xxhash64("order_id"), F.lit(_SLOTS)) < slots
+    return {name: df.filter(chosen) for name, df in tables.items()}, slots / _SLOTS
+
+
+def approx_top_items(facts: DataFrame, k: int = 5, share: float = 1.0) -> DataFrame:
+    """Estimated top item names by units, from the facts of a ``share`` of all orders."""
+    out = (facts.groupBy("item_name").agg(F.round(units_sum() / share).cast("bigint").alias("est_sold"))
            .orderBy(F.desc("est_sold"), "item_name").limit(k))
     return conform(out, "item_name STRING, est_sold BIGINT")
 

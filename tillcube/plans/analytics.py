@@ -98,9 +98,21 @@ def top_items(spark: SparkSession, root: str, k: int = 5,
     return dashboard.top_items(facts_for(spark, root, star)[1], k)
 
 
-def approx_top_items(spark: SparkSession, root: str, k: int = 5,
-                     star: str | None = None) -> DataFrame:
-    return dashboard.approx_top_items(facts_for(spark, root, star)[1], k)
+def approx_top_items(spark: SparkSession, root: str, k: int = 5, star: str | None = None,
+                     sample_lines: int = 100_000_000) -> DataFrame:
+    """Top item names by units, estimated from about ``sample_lines`` order lines.
+
+    The error depends on the size of the sample, not on that of the history: with the default, a
+    thousandth of all units is at least four standard errors while orders have a handful of lines.  Orders are chosen
+    before the joins, so only the sample is shuffled.  A shorter history is counted whole, as is the stored fact
+    of ``star``, which needs no join.
+    """
+    if star:
+        return dashboard.approx_top_items(facts_for(spark, root, star)[1], k)
+    t = Tables(spark, root)
+    share = sample_lines / max(1, t.order_item.count())
+    sample, share = dashboard.order_sample({name: t.read(name) for name in ("order_item", "order_header", "payment")}, share)
+    return dashboard.approx_top_items(warehouse.build_facts(t.replaced(**sample)), k, share)
 
 
 def revenue_by_month(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
