@@ -132,6 +132,23 @@ def test_vectors_equal_brute_force(spark):
         assert all(got[j][1] == got[i][1] for j in near)
 
 
+def test_vectors_with_many_projections_equal_brute_force(spark, monkeypatch):
+    """Planted pairs among made-up vectors of one label, hashed by several projections in many tables."""
+    monkeypatch.setattr(vector_dedup, "CROWD", 2)
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((600, 24))
+    planted = [base[i % 150] + rng.standard_normal(24) * rng.choice([0.05, 0.3, 0.4]) for i in range(600)]
+    rows = np.concatenate([base, planted]).astype(np.float32)
+    assert vector_dedup.table_sizes(len(rows), 0.93)[1] >= 5
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = {r["vec_id"]: r for r in vector_dedup.near_duplicate_vectors(table.repartition(4)).collect()}
+    assert {i: got[i]["n_links"] for i in got} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+    assert all(got[i]["component_id"] == got[j]["component_id"] <= i for i, j in np.argwhere(near).tolist())
+    assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_personal_data_formats():
     texts = ["@x.y.z@q.example.org a@b a@b.c", "1.2.3.4.5.6.7.8 256.1.1.1 007.0.0.001", "4111 1111-1111 1111 4111111111111112",
              "+1 (555) 010-9999) +12345678 ++49-30-1234567.", "9" * 20_000, "", "a@" * 500 + "b.c"]
@@ -178,6 +195,21 @@ def test_statistics_rules_and_scores(spark, docs, nothing):
     assert quality_rules.judge_documents(nothing, labels).count() == 0
 
 
+def test_statistics_equal_plain_counts(docs, rows):
+    got = Counter((r["document"]["doc_id"], *(r["stats"][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")))
+                  for r in quality_rules.text_statistics(docs).collect())
+    want = Counter()
+    for doc_id, text, *_ in rows:
+        text = text or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
+        seen = Counter(windows)
+        repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
+        want[doc_id, len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)] += 1
+    assert got == want
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rng = random.Random(8)
     table = spark.createDataFrame([(i, words(rng, 50), rng.choice(["en"] * 6 + ["de", "fr", "es"]), f"s{min(9, int(rng.expovariate(0.4)))}")

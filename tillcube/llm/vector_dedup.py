@@ -48,41 +48,48 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def bucket_codes(unit: np.ndarray, tables: int, projections: int, width: float) -> np.ndarray:
+    """One hash per row and table, of the quantised random projections of the unit vectors."""
+    rng = np.random.default_rng([SEED, unit.shape[1]])
+    # Table by table, so that the first tables are the same whatever their number.
+    lines = rng.standard_normal((tables, projections, unit.shape[1])).reshape(-1, unit.shape[1]).T
+    rng = np.random.default_rng([SEED, unit.shape[1], 1])
+    mix = rng.integers(1, 1 << 62, projections) | 1
+    shift = rng.uniform(0, width, tables * projections)
+    steps = np.floor((unit @ lines + shift) / width).astype(np.int64)
+    return (steps.reshape(len(unit), tables, projections) * mix).sum(axis=2)
+
+
 def hashed(nodes: DataFrame, tables: int, projections: int, width: float) -> DataFrame:
-    """Add ``buckets``: one hash per table, of the quantised random projections of the unit vector."""
+    """Add ``buckets``, the :func:`bucket_codes` of ``embedding``."""
     @F.pandas_udf("array<long>")
     def buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for vectors in batches:
             out = np.empty(len(vectors), object)
             size = vectors.map(len).to_numpy()
             for d in np.unique(size):
-                rng = np.random.default_rng([SEED, int(d)])
-                lines = rng.standard_normal((int(d), tables * projections))
-                shift = rng.uniform(0, width, tables * projections)
-                mix = rng.integers(1, 1 << 62, projections) | 1
                 at = np.flatnonzero(size == d)
-                steps = np.floor((unit_rows(vectors.iloc[at]) @ lines + shift) / width).astype(np.int64)
-                codes = (steps.reshape(len(at), tables, projections) * mix).sum(axis=2)
-                for i, row in zip(at, codes):
+                for i, row in zip(at, bucket_codes(unit_rows(vectors.iloc[at]), tables, projections, width)):
                     out[i] = row
             yield pd.Series(out)
     return nodes.withColumn("buckets", buckets("embedding"))
 
 
-def block_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def block_links(rows: pd.DataFrame, threshold: float, projections: int, width: float) -> pd.DataFrame:
     """Links within blocks of one table's buckets: per vector its number of links and a joined vector.
 
     In each bucket, rows of part ``low`` meet rows of part ``high``; a pair that shares
-    a bucket in an earlier table was counted there.  Only one row per vector leaves,
+    a bucket in an earlier table was counted there.  Earlier buckets are worked out again, for
+    linked vectors alone, rather than sent along with every vector.  Only one row per vector leaves,
     whatever the number of pairs.
     """
     table, low, high = (int(rows[c].iloc[0]) for c in ("table", "low", "high"))
     unit, part = unit_rows(rows["embedding"]), rows["part"].to_numpy()
-    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    codes = np.stack(rows["buckets"].to_numpy())
-    order = np.argsort(codes[:, table], kind="stable")
-    ends = np.flatnonzero(np.diff(codes[order, table])) + 1
-    codes = codes[:, :table]
+    node, copies, bucket_of = (rows[c].to_numpy() for c in ("node", "copies", "bucket"))
+    order = np.argsort(bucket_of, kind="stable")
+    ends = np.flatnonzero(np.diff(bucket_of[order])) + 1
+    codes = np.empty((len(rows), table), np.int64)
+    coded = np.full(len(rows), table == 0)
     pairs = []
     for bucket in np.split(order, ends):
         left, right = bucket[part[bucket] == low], bucket[part[bucket] == high]
@@ -90,8 +97,14 @@ def block_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
             some = left[start:start + 256]
             i, j = np.nonzero(unit[some] @ unit[right].T >= threshold)
             i, j = some[i], right[j]
-            fresh = (i < j) if low == high else np.ones(len(i), bool)
-            fresh[fresh] = ~(codes[i[fresh]] == codes[j[fresh]]).any(axis=1)
+            if low == high:
+                i, j = i[i < j], j[i < j]
+            new = np.unique(np.concatenate([i, j]))
+            new = new[~coded[new]]
+            if len(new):
+                codes[new] = bucket_codes(unit[new], table, projections, width)
+                coded[new] = True
+            fresh = ~(codes[i] == codes[j]).any(axis=1)
             pairs.append((i[fresh], j[fresh]))
     i, j = (np.concatenate(x) for x in zip(*pairs))
     links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
@@ -122,26 +135,30 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
         F.col("label").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    # Adding 0.0 turns -0.0 into 0.0, so that equal vectors are equal as group keys.
-    keyed = rows.withColumn("key", F.when(sound, F.struct("label", F.transform("embedding", lambda x: x + F.lit(0.0)).alias("vector"))))
+    # Adding 0.0 turns -0.0 into 0.0, so that equal vectors have equal keys: two hashes, 128 bits together.
+    vector = F.transform("embedding", lambda x: x + F.lit(0.0)).cast(rows.schema["embedding"].dataType)
+    rows = rows.withColumn("embedding", vector)
+    keyed = rows.withColumn("key", F.when(sound, F.struct(*[F.xxhash64(F.lit(i), "label", "embedding").alias(f"h{i}") for i in (1, 2)])))
     nodes = staged(keyed.filter("key IS NOT NULL").groupBy("key")
-                   .agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"))
-                   .select(F.monotonically_increasing_id().alias("node"), "key", "copies", "first_id",
-                           F.col("key.label").alias("label"), F.col("key.vector").alias("embedding")), "vectors")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"),
+                        F.any_value("label").alias("label"), F.any_value("embedding").alias("embedding"))
+                   .select(F.monotonically_increasing_id().alias("node"), "*"), "vectors")
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     tables, projections, width = table_sizes(largest, threshold)
 
-    spots = (hashed(nodes.select("node", "copies", "label", "embedding"), tables, projections, width)
-             .select("*", F.size("embedding").alias("dims"), F.posexplode("buckets").alias("table", "bucket")))
+    # Vectors are joined on last: only those that share a bucket travel, and once for each such bucket.
+    spots = (hashed(nodes.select("node", "label", "embedding"), tables, projections, width)
+             .select("node", "label", F.size("embedding").alias("dims"), F.posexplode("buckets").alias("table", "bucket")))
     spot = ["label", "dims", "table", "bucket"]
     sizes = spots.groupBy(*spot).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     parts = F.ceil(F.col("size") / _BLOCK).cast("int")
     blocks = (spots.join(sizes, spot).withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    blocks = blocks.withColumn("batch", F.pmod("bucket", F.lit(math.ceil(largest / _BLOCK) or 1)))
+              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+              .withColumn("batch", F.pmod("bucket", F.lit(math.ceil(largest / _BLOCK) or 1)))
+              .drop("size", "other").join(nodes.select("node", "copies", "embedding"), "node"))
     found = staged(blocks.groupBy("label", "dims", "table", "batch", "low", "high")
-                   .applyInPandas(lambda block: block_links(block, threshold), "node long, links long, joined long"),
+                   .applyInPandas(lambda block: block_links(block, threshold, projections, width), "node long, links long, joined long"),
                    "vector-links")
 
     joined = components(found.select(F.col("node").alias("a"), F.col("joined").alias("b")))
