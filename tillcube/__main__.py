@@ -15,10 +15,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tillcube.plans import analytics, maintenance, operations, orders, warehouse
+from tillcube.plans import analysis, analytics, days, maintenance, operations, orders, warehouse
 from tillcube.streaming import live, loyalty
 
-MODULES = (analytics, operations, orders, maintenance, warehouse, live, loyalty)
+MODULES = (analytics, operations, orders, maintenance, warehouse, days, analysis, live, loyalty)
 
 
 def jobs() -> dict:
@@ -29,8 +29,8 @@ def jobs() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 params = list(fn.__code__.co_varnames[:2]) if hasattr(fn, "__code__") else []
-                returns = getattr(fn, "__annotations__", {}).get("return")
-                if params in (["spark", "root"], ["spark", "feed"]) and returns == "DataFrame":
+                returns = str(getattr(fn, "__annotations__", {}).get("return"))
+                if params in (["spark", "root"], ["spark", "feed"]) and returns.startswith("DataFrame"):
                     found[name] = fn
     return found
 

@@ -50,8 +50,11 @@ def accrue_points(spark: SparkSession, root: str) -> DataFrame:
 
 def loyalty_ledger(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    priced = orders.priced_requests(orders.checked_requests(t.order_request), t.menu_item)
-    events = loyalty.ledger_events(priced, t.cancel_request, t.master_change, t.order_header, t.patron)
+    # Priced orders and events each feed several joins, so they are written once.
+    stage = stager(spark, work_dir(spark, None, "ledger"))
+    priced = stage(orders.priced_requests(orders.checked_requests(t.order_request), t.menu_item)
+                   .select("order_id", "customer_id", "ts", "redeem", "subtotal", "outcome"), "priced")
+    events = stage(loyalty.ledger_events(priced, t.cancel_request, t.master_change, t.order_header, t.patron), "events")
     return loyalty.loyalty_ledger(events)
 
 
