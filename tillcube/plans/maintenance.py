@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcube.functions.frames import work_dir
 from tillcube.operators import changes as C
+from tillcube.operators import customer_merge as M
 from tillcube.operators import inventory as I
+from tillcube.operators import menu_history as H
 from tillcube.plans.state import appended, open_state
 from tillcube.sources.sinks import commit, save_state, stager, write_table, write_tables, write_version
 from tillcube.sources.tables import Tables
@@ -92,6 +94,24 @@ def edit_ingredients(spark: SparkSession, root: str) -> DataFrame:
     return C.edit_ingredients(ch, t.ingredient)
 
 
+def customer_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge customers registered more than once; write customers, orders and replaced ids as one new version."""
+    t = Tables(spark, root)
+
+    def write(version: str) -> None:
+        merged = stager(spark, version)(M.merged_customers(t.patron), "merged")
+        write_tables(M.merged_tables(t.patron, t.order_header, merged), version)
+
+    version = write_version(spark, work_dir(spark, out_dir, "customer-merge"), write)
+    return spark.read.parquet(f"{version}/_stage/merged")
+
+
+def menu_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of the menu, with the time from and to which it held."""
+    t, ch = _changes(spark, root)
+    return H.menu_history(t.menu_item, ch, t.order_item)
+
+
 def sync_master_data(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     """Apply the change feed; write the three snapshots, then commit them together."""
     ch = C.distinct_changes(t.master_change)
