@@ -183,6 +183,38 @@ def fact_sales(extract: DataFrame, cost_ratio: str = RULES.cost_ratio) -> DataFr
     return conform(sales_facts(extract, cost_ratio), schemas.FACT_SALES)
 
 
+def changed_sales(stored: DataFrame, posted: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Orders whose facts a batch removes or adds, with ``added`` telling which.
+
+    ``stored`` and ``posted`` are the orders before the batch and its own, ``cancelled`` the
+    orders that its cancellations name.  An order posted and cancelled in one batch is neither.
+    """
+    named = cancelled.select("order_id").distinct()
+    removed = stored.filter(F.col("status") == "completed").join(named, "order_id", "left_semi")
+    added = posted.join(named, "order_id", "left_anti")
+    return (removed.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+            .withColumn("status", F.lit("completed")))
+
+
+def fact_changes(extract: DataFrame, changed: DataFrame) -> DataFrame:
+    """Facts removed and added per day, from the extract of the orders in :func:`changed_sales`."""
+    facts = (extract.filter(method_key(F.col("method")).isNotNull())
+             .join(changed.select("order_id", "added"), "order_id"))
+    out = facts.groupBy(F.to_date("order_date").alias("day")).agg(
+        F.count_if(~F.col("added")).alias("facts_removed"), F.count_if("added").alias("facts_added"),
+        F.sum(F.when(F.col("added"), F.col("revenue")).otherwise(-F.col("revenue"))).alias("revenue_change"))
+    return conform(out, "day DATE, facts_removed BIGINT, facts_added BIGINT, revenue_change DECIMAL(18,2)")
+
+
+def orders_of_days(order_header: DataFrame, days: list) -> DataFrame:
+    """Orders dated on one of ``days``; the scan skips what lies outside their range."""
+    if not days:
+        return order_header.filter(F.lit(False))
+    when = F.col("order_date")
+    between = (when >= F.lit(min(days)).cast("timestamp_ntz")) & (when < F.date_add(F.lit(max(days)), 1).cast("timestamp_ntz"))
+    return order_header.filter(between & F.to_date(when).isin(*days))
+
+
 def stored_facts(fact: DataFrame, dim_menu_item: DataFrame) -> DataFrame:
     """Analysis-ready facts from a loaded warehouse: the stored fact with its sale
     date (from the time key) and the item's current name (from the item

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcube.functions.frames import work_dir
-from tillcube.operators import analysis, inventory, posting
+from tillcube.operators import analysis, inventory, next_orders, posting
 from tillcube.rules import RULES
 from tillcube.sources.sinks import stager
 from tillcube.sources.tables import Tables
@@ -41,6 +41,23 @@ def demand_forecast(spark: SparkSession, root: str, first_day: dt.date | str | N
     return analysis.demand_forecast(daily, t.menu_item, first_day)
 
 
+def return_forecast(spark: SparkSession, root: str, first_day: dt.date | str | None = None) -> DataFrame:
+    """How likely each customer is to order again within 28 days."""
+    t = Tables(spark, root)
+    stage = stager(spark, work_dir(spark, None, "returns"))
+    days = next_orders.customer_days(t.order_header, t.patron)
+    return next_orders.return_forecast(stage(next_orders.order_periods(days, first_day), "periods"))
+
+
+def suggested_items(spark: SparkSession, root: str, k: int = 5, first_day: dt.date | str | None = None) -> DataFrame:
+    """The k menu items each customer is most likely to buy next."""
+    t = Tables(spark, root)
+    stage = stager(spark, work_dir(spark, None, "suggestions"))
+    days = next_orders.customer_days(t.order_header, t.patron)
+    return next_orders.suggested_items(stage(next_orders.item_purchases(t.order_item, days, first_day), "purchases"),
+                                       t.menu_item, k)
+
+
 def stock_movements(spark: SparkSession, root: str) -> DataFrame:
     """Opening stock, accepted restocks and closing stock per ingredient and day."""
     t = Tables(spark, root)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcube.operators import cube, dashboard, reports, warehouse
-from tillcube.sources.sinks import open_version, read_table
+from tillcube.sources.sinks import open_version, read_facts, read_table
 from tillcube.sources.tables import Tables
 
 
@@ -24,8 +24,7 @@ def facts_for(spark: SparkSession, root: str, wh: str | None = None) -> tuple[Ta
         return t, warehouse.build_facts(t)
     wh = open_version(spark, wh)
     category = read_table(spark, f"{wh}/dim_category", "dim_category").withColumnRenamed("category_name", "name")
-    facts = warehouse.stored_facts(read_table(spark, f"{wh}/fact_sales", "fact_sales"),
-                                   read_table(spark, f"{wh}/dim_menu_item", "dim_menu_item"))
+    facts = warehouse.stored_facts(read_facts(spark, wh), read_table(spark, f"{wh}/dim_menu_item", "dim_menu_item"))
     return t.replaced(category=category), facts
 
 

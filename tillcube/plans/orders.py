@@ -95,8 +95,11 @@ def order_posting(spark: SparkSession, root: str, out_dir: str | None = None, af
 
 def order_cancellation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cancel the orders named in cancel requests; write the new order and customer tables."""
-    t = Tables(spark, root)
-    folder = work_dir(spark, out_dir, "cancellation")
+    return cancel_orders(spark, Tables(spark, root), work_dir(spark, out_dir, "cancellation"))
+
+
+def cancel_orders(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
+    """Apply ``t``'s cancel requests; write orders, balances and what was cancelled under ``folder`` and commit."""
     cancelled = loyalty.cancellations(t.cancel_request, t.order_header)
     write_table(cancelled, f"{folder}/cancellations")
     cancelled = read_table(spark, f"{folder}/cancellations")

@@ -14,13 +14,12 @@ from tillcube.functions.frames import conform, work_dir
 from tillcube.operators import cube, dashboard, reports, warehouse
 from tillcube.plans.analytics import facts_for
 from tillcube.plans.maintenance import sync_master_data
-from tillcube.plans.orders import post_requests
+from tillcube.plans.orders import cancel_orders, post_requests
 from tillcube.plans.state import FEEDS, appended, open_state
 from tillcube.operators import inventory as I
-from tillcube.operators import loyalty
 from tillcube.operators.changes import request_ids
 from tillcube.sources import ingest
-from tillcube.sources.sinks import (commit, open_version, read_state, read_table, save_state, stager, write_lines,
+from tillcube.sources.sinks import (commit, open_version, read_facts, read_state, read_table, save_state, stager, write_lines,
                                     write_table, write_tables, write_version)
 from tillcube.sources.tables import Tables
 
@@ -193,12 +192,7 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     t = now(patron=[f"{folder}/posting/patron"],
             **{n: [*paths[n], f"{folder}/posting/{n}"] for n in ("order_header", "order_item", "payment")})
     cancel = f"{folder}/cancel"
-    cancelled = loyalty.cancellations(t.cancel_request, t.order_header)
-    write_table(cancelled, f"{cancel}/cancellations")
-    cancelled = read_table(spark, f"{cancel}/cancellations")
-    write_table(loyalty.cancelled_orders(t.order_header, cancelled), f"{cancel}/order_header")
-    write_table(loyalty.reversed_balances(t.patron, cancelled), f"{cancel}/patron")
-    commit(spark, cancel, ["cancellations", "order_header", "patron"])
+    cancel_orders(spark, t, cancel)
     t = now(order_header=[f"{cancel}/order_header"], patron=[f"{cancel}/patron"])
     restock = f"{folder}/restock"
     checked = stager(spark, restock)(I.checked_restocks(t.restock_request, t.ingredient, t.stock_supplier),
@@ -211,6 +205,6 @@ def end_of_day_close(spark: SparkSession, root: str, out_dir: str | None = None,
     load_warehouse(spark, t, f"{folder}/warehouse", existing_warehouse or (f"{after}/warehouse" if after else None))
     save_state(spark, folder, paths)
     star = open_version(spark, f"{folder}/warehouse")
-    facts = warehouse.stored_facts(read_table(spark, f"{star}/fact_sales", "fact_sales"),
+    facts = warehouse.stored_facts(read_facts(spark, star),
                                    read_table(spark, f"{star}/dim_menu_item", "dim_menu_item"))
     return warehouse.sync_status(t.order_header, facts)

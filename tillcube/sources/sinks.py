@@ -5,7 +5,8 @@ A job writes every output table of one run under its own folder and writes a
 stops part-way is invisible; rerunning it on the same inputs rewrites the same
 folder with the same content.  Paths are never written while being read.  The
 warehouse, which readers use while it is loaded again, keeps each load in a folder
-of its own and a list of finished loads.
+of its own and a list of finished loads.  An update of single days adds a layer to the
+sales fact: readers take every day from the newest layer that holds it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from tillcube import schemas
 
 MARKER = "_committed"
 VERSIONS = "_versions"
+VERSION_COLUMNS = "number INT, version STRING, layers ARRAY<STRUCT<path: STRING, days: ARRAY<INT>>>"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -73,16 +76,16 @@ def current_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
     return (newest["number"], f"{folder}/{newest['version']}") if newest else (0, None)
 
 
-def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], list | None]) -> str:
     """Let ``write`` fill a fresh folder below ``folder``, then make that the current version.
 
-    The switch adds one small file and rewrites none, so readers find the old version
+    ``write`` may return the layers of the version's sales fact.  The switch adds one small file and rewrites none, so readers find the old version
     or the new one at any moment, and a run that stops part-way changes nothing.
     """
     version = f"version-{uuid.uuid4().hex[:12]}"
-    write(f"{folder}/{version}")
+    layers = write(f"{folder}/{version}")
     number = current_version(spark, folder)[0] + 1
-    row = spark.createDataFrame([(number, version)], "number INT, version STRING")
+    row = spark.createDataFrame([(number, version, layers)], VERSION_COLUMNS)
     row.coalesce(1).write.mode("append").json(f"{folder}/{VERSIONS}")
     return f"{folder}/{version}"
 
@@ -95,6 +98,35 @@ def open_version(spark: SparkSession, folder: str) -> str:
     return path
 
 
+def fact_layers(spark: SparkSession, version: str) -> list[tuple[str, list[int] | None]]:
+    """Where the sales fact of a warehouse version lies, oldest first: ``(path below the warehouse, days)``.
+
+    The first layer holds all days of the last full load, later ones the days they replace.
+    """
+    folder, name = version.rsplit("/", 1)
+    row = (spark.read.schema(VERSION_COLUMNS).json(f"{folder}/{VERSIONS}")
+           .filter(F.col("version") == name).select("layers").first())
+    if row is None or row["layers"] is None:
+        return [(f"{name}/fact_sales", None)]
+    return [(layer["path"], layer["days"]) for layer in row["layers"]]
+
+
+def read_facts(spark: SparkSession, version: str) -> DataFrame:
+    """The sales fact of a warehouse version, each day from the newest layer that holds it.
+
+    Lists of days are bounded by the calendar.
+    """
+    folder = version.rsplit("/", 1)[0]
+    replaced: set[int] = set()
+    parts = []
+    for path, days in reversed(fact_layers(spark, version)):
+        if days is None or set(days) - replaced:
+            layer = read_table(spark, f"{folder}/{path}", "fact_sales")
+            parts.append(layer.filter(~F.col("time_id").isin(*sorted(replaced))) if replaced else layer)
+        replaced |= set(days or ())
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stager(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
     """A ``stage(df, name)`` that writes ``df`` under ``folder`` and reads it back.
 
