@@ -77,7 +77,7 @@ def test_a_stopped_update_can_run_again(spark, scratch_dir, monkeypatch):
     def stop(*_):
         raise OSError("stopped before the end")
     with monkeypatch.context() as patch:
-        patch.setattr(updates, "fact_layers", stop)
+        patch.setattr(updates.warehouse, "dim_time", stop)
         with pytest.raises(OSError):
             updates.warehouse_update(spark, root, f"{scratch_dir}/update-stopped", star)
     assert open_version(spark, star) == loaded

@@ -52,19 +52,16 @@ def warehouse_update(spark: SparkSession, root: str, out_dir: str | None = None,
     days = sorted(row["day"] for row in changes.select("day").collect())  # bounded by the calendar
     current = open_version(spark, star)
 
-    def write(version: str) -> list:
+    def write(version: str) -> None:
         dims = {name: read_table(spark, f"{current}/{name}", name) for name in DIMENSIONS}
         dims["dim_customer"] = warehouse.dim_customer(t.patron, dims["dim_customer"])
         dims["dim_time"] = warehouse.dim_time(posted, dims["dim_time"])
         write_tables(dims, version)
-        layers = fact_layers(spark, current)
         if days:
             renewed = warehouse.sales_extract(t.order_item, warehouse.orders_of_days(t.order_header, days),
                                               t.menu_item, t.payment)
             write_table(warehouse.fact_sales(renewed), f"{version}/fact_sales", partition_by=["year"])
-            layers.append((f"{version.rsplit('/', 1)[1]}/fact_sales", [int(f"{day:%Y%m%d}") for day in days]))
-        return layers
 
-    write_version(spark, star, write)
+    write_version(spark, star, write, fact_layers(spark, current), [int(f"{day:%Y%m%d}") for day in days])
     save_state(spark, folder, paths)
     return changes

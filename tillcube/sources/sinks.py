@@ -76,14 +76,18 @@ def current_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
     return (newest["number"], f"{folder}/{newest['version']}") if newest else (0, None)
 
 
-def write_version(spark: SparkSession, folder: str, write: Callable[[str], list | None]) -> str:
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], object],
+                  layers: list | None = None, days: list[int] | None = None) -> str:
     """Let ``write`` fill a fresh folder below ``folder``, then make that the current version.
 
-    ``write`` may return the layers of the version's sales fact.  The switch adds one small file and rewrites none, so readers find the old version
+    A version that renews only some ``days`` of the sales fact continues the ``layers`` of an
+    earlier one.  The switch adds one small file and rewrites none, so readers find the old version
     or the new one at any moment, and a run that stops part-way changes nothing.
     """
     version = f"version-{uuid.uuid4().hex[:12]}"
-    layers = write(f"{folder}/{version}")
+    write(f"{folder}/{version}")
+    if days:
+        layers = [*layers, (f"{version}/fact_sales", days)]
     number = current_version(spark, folder)[0] + 1
     row = spark.createDataFrame([(number, version, layers)], VERSION_COLUMNS)
     row.coalesce(1).write.mode("append").json(f"{folder}/{VERSIONS}")
