@@ -15,10 +15,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tillcube.plans import analysis, analytics, days, maintenance, operations, orders, updates, warehouse
+from tillcube.plans import analysis, analytics, archive, days, maintenance, operations, orders, updates, warehouse
 from tillcube.streaming import live, loyalty
 
-MODULES = (analytics, operations, orders, maintenance, warehouse, updates, days, analysis, live, loyalty)
+MODULES = (analytics, operations, orders, maintenance, warehouse, updates, archive, days, analysis, live, loyalty)
 
 
 def jobs() -> dict:
