@@ -10,7 +10,7 @@ dimension holds every order date by construction and the method list is fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcube import schemas
@@ -96,23 +96,41 @@ def dim_time(order_header: DataFrame, existing: DataFrame | None = None,
 
 # ----------------------------------------------------------------- the fact
 
-def distinct_lines(order_item: DataFrame) -> DataFrame:
+# Order lines that one task joins, so that its memory does not grow with the history.
+LINES_PER_TASK = 1_000_000
+
+
+def join_parts(order_item: DataFrame, lines: int | None = None) -> int | None:
+    """Partitions that ``order_item`` needs in the order joins, or None where one per core is enough.
+
+    ``lines`` is the number of its rows, which are counted unless it is given.
+    """
+    parts = -(-(order_item.count() if lines is None else lines) // LINES_PER_TASK)
+    return parts if parts > order_item.sparkSession.sparkContext.defaultParallelism else None
+
+
+def distinct_lines(order_item: DataFrame, parts: int | None = None) -> DataFrame:
     """Order lines with exact copies removed, hash-partitioned on ``order_id``.
 
     Copies share ``order_item_id`` and therefore ``order_id``, so the dedup runs
-    inside the same partitioning the order joins need: one shuffle, not two.
+    inside the same partitioning the order joins need: one shuffle, not two.  It
+    also runs on the rows as those joins sort them, so no task holds a table of
+    all its keys.  Without ``parts``, Spark chooses the number of partitions.
     """
-    return order_item.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    lines = order_item.repartition(*([parts] if parts else []), "order_id")
+    copies = Window.partitionBy("order_id", "order_item_id").orderBy("order_item_id")
+    return lines.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").drop("copy")
 
 
 def sales_extract(order_item: DataFrame, order_header: DataFrame, menu_item: DataFrame,
-                  payment: DataFrame) -> DataFrame:
+                  payment: DataFrame, parts: int | None = None) -> DataFrame:
     """Completed-order lines joined with their payments and current menu data.
 
     One row per (line, payment) pair; a line of an unpaid order, or of an item
     not on the menu, gives no row.  Revenue uses the line's own unit price.
+    :func:`join_parts` gives the ``parts`` that a long history needs.
     """
-    lines = distinct_lines(order_item)
+    lines = distinct_lines(order_item, parts)
     orders = (order_header.filter(F.col("status") == "completed")
               .select("order_id", "customer_id", "order_date"))
     pays = payment.select("payment_id", "order_id", "method")
@@ -225,9 +243,10 @@ def stored_facts(fact: DataFrame, dim_menu_item: DataFrame) -> DataFrame:
     return fact.withColumn("sale_date", day).join(names, "item_id")
 
 
-def build_facts(tables, cost_ratio: str = RULES.cost_ratio) -> DataFrame:
-    """Analysis-ready fact rows straight from the operational tables."""
-    extract = sales_extract(tables.order_item, tables.order_header, tables.menu_item, tables.payment)
+def build_facts(tables, cost_ratio: str = RULES.cost_ratio, lines: int | None = None) -> DataFrame:
+    """Analysis-ready fact rows straight from the operational tables; ``lines``: their order lines, if counted before."""
+    extract = sales_extract(tables.order_item, tables.order_header, tables.menu_item, tables.payment,
+                            join_parts(tables.order_item, lines))
     return sales_facts(extract, cost_ratio)
 
 

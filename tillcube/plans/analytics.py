@@ -30,7 +30,7 @@ def facts_for(spark: SparkSession, root: str, wh: str | None = None) -> tuple[Ta
 
 def sales_extract(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment)
+    return warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment, warehouse.join_parts(t.order_item))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +109,10 @@ def approx_top_items(spark: SparkSession, root: str, k: int = 5, star: str | Non
     if star:
         return dashboard.approx_top_items(facts_for(spark, root, star)[1], k)
     t = Tables(spark, root)
-    share = sample_lines / max(1, t.order_item.count())
+    lines = t.order_item.count()
+    share = sample_lines / max(1, lines)
     sample, share = dashboard.order_sample({name: t.read(name) for name in ("order_item", "order_header", "payment")}, share)
-    return dashboard.approx_top_items(warehouse.build_facts(t.replaced(**sample)), k, share)
+    return dashboard.approx_top_items(warehouse.build_facts(t.replaced(**sample), lines=min(lines, sample_lines)), k, share)
 
 
 def revenue_by_month(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:

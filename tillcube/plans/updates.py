@@ -47,7 +47,8 @@ def warehouse_update(spark: SparkSession, root: str, out_dir: str | None = None,
 
     stage = stager(spark, folder)
     changed = stage(warehouse.changed_sales(before, posted, cancelled), "changed_sales")
-    extract = warehouse.sales_extract(t.order_item, changed, t.menu_item, t.payment)
+    parts = warehouse.join_parts(t.order_item)
+    extract = warehouse.sales_extract(t.order_item, changed, t.menu_item, t.payment, parts)
     changes = stage(warehouse.fact_changes(extract, changed), "fact_changes")
     days = sorted(row["day"] for row in changes.select("day").collect())  # bounded by the calendar
     current = open_version(spark, star)
@@ -59,7 +60,7 @@ def warehouse_update(spark: SparkSession, root: str, out_dir: str | None = None,
         write_tables(dims, version)
         if days:
             renewed = warehouse.sales_extract(t.order_item, warehouse.orders_of_days(t.order_header, days),
-                                              t.menu_item, t.payment)
+                                              t.menu_item, t.payment, parts)
             write_table(warehouse.fact_sales(renewed), f"{version}/fact_sales", partition_by=["year"])
 
     write_version(spark, star, write, fact_layers(spark, current), [int(f"{day:%Y%m%d}") for day in days])

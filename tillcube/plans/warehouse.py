@@ -69,13 +69,14 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
     if existing:
         current = open_version(spark, existing)
         old = {d: read_table(spark, f"{current}/{d}", d) for d in DIMENSIONS}
-    # Row counts for the log are observed while the tables are written: no
-    # extra pass over any input.
+    # Row counts for the log are observed while the tables are written, without
+    # another pass over the input.
     seen = {k: Observation(k) for k in ("menu", "patron", "days", "fact")}
 
     def counted(df: DataFrame, key: str) -> DataFrame:
         return df.observe(seen[key], F.count(F.lit(1)).alias("rows"))
 
+    parts = warehouse.join_parts(t.order_item)
     days = counted(warehouse.order_days(t.order_header), "days")
     dims = {
         "dim_category": warehouse.dim_category(t.category, old.get("dim_category")),
@@ -88,7 +89,7 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str, existing: str |
     def write(version: str) -> None:
         write_tables(dims, version)
         extract = stager(spark, version)(
-            warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment), "extract")
+            warehouse.sales_extract(t.order_item, t.order_header, t.menu_item, t.payment, parts), "extract")
         write_table(counted(warehouse.fact_sales(extract), "fact"), f"{version}/fact_sales", partition_by=["year"])
         write_table(warehouse.fact_rejects(extract), f"{version}/fact_rejects")
 
