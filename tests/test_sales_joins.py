@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcube import schemas
@@ -31,3 +32,8 @@ def test_longer_histories_take_more_tasks(spark, monkeypatch):
     assert sum(t[1] for t in tasks) == 3 * ORDERS
     assert sum(t[2] for t in tasks) == 6 * ORDERS
     assert max(t[1] for t in tasks) < 250
+
+
+@pytest.mark.parametrize("millions, parts", [(1, None), (150, 150), (228, 200), (800, 200), (2000, 500)])
+def test_partitions_stay_few_enough_to_write_directly(spark, millions, parts):
+    assert warehouse.join_parts(spark.range(1), millions * 1_000_000) == parts

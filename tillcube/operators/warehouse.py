@@ -99,14 +99,20 @@ def dim_time(order_header: DataFrame, existing: DataFrame | None = None,
 # Order lines that one task joins, so that its memory does not grow with the history.
 LINES_PER_TASK = 1_000_000
 
+# Up to so many partitions, Spark writes shuffled rows straight to disk; for more, each
+# writing task first gathers its rows in memory.  Tasks therefore take up to four times
+# the lines before a history gets more partitions than this.
+DIRECT_PARTS = 200
+
 
 def join_parts(order_item: DataFrame, lines: int | None = None) -> int | None:
     """Partitions that ``order_item`` needs in the order joins, or None where one per core is enough.
 
     ``lines`` is the number of its rows, which are counted unless it is given.
     """
-    parts = -(-(order_item.count() if lines is None else lines) // LINES_PER_TASK)
-    return parts if parts > order_item.sparkSession.sparkContext.defaultParallelism else None
+    needed = -(-(order_item.count() if lines is None else lines) // LINES_PER_TASK)
+    cores = order_item.sparkSession.sparkContext.defaultParallelism
+    return max(min(needed, DIRECT_PARTS), -(-needed // 4), cores) if needed > cores else None
 
 
 def distinct_lines(order_item: DataFrame, parts: int | None = None) -> DataFrame:
