@@ -34,6 +34,15 @@ def test_longer_histories_take_more_tasks(spark, monkeypatch):
     assert max(t[1] for t in tasks) < 250
 
 
+def test_long_histories_broadcast_no_orders_or_payments(spark, monkeypatch, capsys):
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 100)
+    facts = warehouse.build_facts(_tables(spark)).groupBy("item_name").agg(F.sum("quantity_sold"))
+    assert facts.collect() == [("Rice", 6 * ORDERS)]
+    facts.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [order_id#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("millions, parts", [(1, None), (150, 150), (228, 200), (800, 200), (2000, 500)])
 def test_partitions_stay_few_enough_to_write_directly(spark, millions, parts):
     assert warehouse.join_parts(spark.range(1), millions * 1_000_000) == parts

@@ -134,12 +134,16 @@ def sales_extract(order_item: DataFrame, order_header: DataFrame, menu_item: Dat
 
     One row per (line, payment) pair; a line of an unpaid order, or of an item
     not on the menu, gives no row.  Revenue uses the line's own unit price.
-    :func:`join_parts` gives the ``parts`` that a long history needs.
+    :func:`join_parts` gives the ``parts`` that a long history needs.  Its orders
+    and payments are joined part by part as well: well-compressed files can look
+    small enough to broadcast while holding millions of rows.
     """
     lines = distinct_lines(order_item, parts)
     orders = (order_header.filter(F.col("status") == "completed")
               .select("order_id", "customer_id", "order_date"))
     pays = payment.select("payment_id", "order_id", "method")
+    if parts:
+        orders, pays = orders.hint("merge"), pays.hint("merge")
     items = menu_item.select("item_id", F.col("name").alias("item_name"), "category_id")
     joined = lines.join(orders, "order_id").join(pays, "order_id").join(items, "item_id")
     return joined.select(
